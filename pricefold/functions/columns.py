@@ -31,9 +31,13 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def month_name(month_num: Column | str) -> Column:
-    """Full English month name for a month number 1..12, locale independent."""
+    """Full English month name for a month number 1..12 (null stays null), locale independent.
+
+    ``get`` is zero-based and gives null for a null index; ``element_at``
+    would not.
+    """
     names = F.array(*[F.lit(m) for m in MONTH_NAMES])
-    return F.element_at(names, _col(month_num))
+    return F.get(names, _col(month_num) - 1)
 
 
 def calendar_columns(df: DataFrame, date_col: str = "date") -> DataFrame:

@@ -63,3 +63,33 @@ def reduce_to_master(df: DataFrame) -> DataFrame:
     and streaming maintenance rely on this.
     """
     return master_table(df.select(*QUOTE_COLUMNS))
+
+
+# Reference SQL (DuckDB dialect, over a ``price_quotes`` view) stating the same
+# results independently of this module's Spark plans; tests compare the two.
+
+DEDUPE_QUOTES_SQL = """
+SELECT name_original, name, type, color, location, date, unit, maximum, minimum, average
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY name_original, date, location
+    ORDER BY name ASC NULLS LAST, type ASC NULLS LAST, color ASC NULLS LAST,
+             unit ASC NULLS LAST, maximum ASC NULLS LAST, minimum ASC NULLS LAST,
+             average ASC NULLS LAST) AS rn
+  FROM price_quotes
+) ranked
+WHERE rn = 1
+"""
+
+MASTER_SQL = f"""
+SELECT * FROM ({DEDUPE_QUOTES_SQL}) deduped WHERE name_original IS NOT NULL
+"""
+
+DROP_NULL_KEYS_SQL = """
+SELECT * FROM price_quotes WHERE name_original IS NOT NULL
+"""
+
+
+def with_master(body: str) -> str:
+    """Prefix reference SQL with the ``master`` common table expression."""
+    return f"WITH master AS ({MASTER_SQL})\n{body}"

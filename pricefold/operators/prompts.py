@@ -73,3 +73,11 @@ def recipe_suggestions(prompts: DataFrame,
     return prompts.select("request_id", "prompt").mapInPandas(
         call, "request_id long, recommendation string"
     )
+
+
+# Reference SQL (DuckDB dialect, over a ``budget_requests`` view).
+
+BUDGET_REJECTS_SQL = """
+SELECT request_id, requested_at, CASE WHEN budget IS NULL THEN 'missing' ELSE 'empty' END AS reason
+FROM budget_requests WHERE budget IS NULL OR budget = ''
+"""

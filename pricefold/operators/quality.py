@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefold.functions import delay_days
+from pricefold.operators.cleaning import with_master
 from pricefold.schema import DEDUPE_ORDER, LISTING_KEY, RAW_QUOTE_COLUMNS
 
 
@@ -109,3 +110,65 @@ def late_quote_report(raw: DataFrame, days: int = 7) -> DataFrame:
         F.count(F.when(F.col("__pf_delay") > days, True)).alias("n_late"),
         F.max("__pf_delay").alias("max_delay_days"),
     )
+
+
+# Reference SQL (DuckDB dialect, over a ``price_quotes`` view).
+
+LATE_QUOTE_REPORT_SQL = """
+SELECT name, count(*) AS n_rows, count(*) FILTER (WHERE delay > 7) AS n_late,
+       CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM (
+  SELECT name, floor((epoch_us(received_at) - epoch_us(CAST(date AS TIMESTAMP)))
+                     / 86400000000.0) AS delay
+  FROM price_quotes WHERE date IS NOT NULL)
+GROUP BY name
+"""
+
+REPEATED_DELIVERIES_SQL = """
+SELECT name_original, name, type, color, location, date, unit, maximum, minimum, average,
+       received_at, count(*) AS copies
+FROM price_quotes
+GROUP BY name_original, name, type, color, location, date, unit, maximum, minimum, average,
+         received_at
+HAVING count(*) > 1
+"""
+
+CONFLICTING_QUOTE_KEYS_SQL = """
+SELECT name_original, date, location, sum(n) AS n_rows, count(*) AS n_variants
+FROM (
+  SELECT name_original, date, location, name, type, color, unit, maximum, minimum, average,
+         count(*) AS n
+  FROM price_quotes WHERE name_original IS NOT NULL
+  GROUP BY ALL)
+GROUP BY name_original, date, location
+HAVING count(*) >= 2
+"""
+
+PRICE_RANGE_VIOLATIONS_SQL = with_master("""
+SELECT * FROM (
+  SELECT name_original, date, location,
+    maximum IS NULL OR minimum IS NULL OR average IS NULL AS missing_price,
+    coalesce(isnan(maximum) OR isnan(minimum) OR isnan(average), false) AS nan_price,
+    coalesce(NOT isnan(minimum) AND NOT isnan(maximum) AND minimum > maximum, false)
+      AS min_above_max,
+    coalesce(NOT isnan(average) AND NOT isnan(minimum) AND NOT isnan(maximum)
+             AND (average < minimum OR average > maximum), false) AS average_outside
+  FROM master)
+WHERE missing_price OR nan_price OR min_above_max OR average_outside
+""")
+
+MULTI_UNIT_LABELS_SQL = with_master("""
+SELECT name_original, CAST(count(*) AS INTEGER) AS n_units, list_sort(list(unit)) AS units
+FROM (SELECT DISTINCT name_original, unit FROM master
+      WHERE name_original IS NOT NULL AND unit IS NOT NULL)
+GROUP BY name_original
+HAVING count(*) >= 2
+""")
+
+NAME_CASE_VARIANTS_SQL = with_master("""
+SELECT regexp_replace(lower(name), '^[ \\t]+|[ \\t]+$', '', 'g') AS name_key,
+       list_sort(list(name)) AS variants, sum(n) AS n_rows
+FROM (SELECT name, count(*) AS n FROM master WHERE name IS NOT NULL GROUP BY name)
+GROUP BY 1
+HAVING count(*) >= 2
+""")

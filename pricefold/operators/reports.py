@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricefold.functions import month_name, nan_to_null
 from pricefold.operators.ranking import global_rank
-from pricefold.operators.selection import catalog_names
+from pricefold.operators.selection import catalog_names, with_master, with_watchlist
 
 
 def yearly_trends(watch_rows: DataFrame) -> DataFrame:
@@ -109,3 +109,88 @@ def status_rows(reports: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("is_empty", F.col("n_rows") == 0)
+
+
+# Reference SQL (DuckDB dialect) of the reports, built on the watchlist CTEs.
+
+REPORT_CTES = """,
+trends AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, name,
+         avg(CASE WHEN isnan(average) THEN NULL ELSE average END) AS average,
+         avg(CASE WHEN isnan(maximum) THEN NULL ELSE maximum END) AS maximum,
+         avg(CASE WHEN isnan(minimum) THEN NULL ELSE minimum END) AS minimum
+  FROM watch_rows WHERE date IS NOT NULL GROUP BY 1, 2),
+spread AS (SELECT *, maximum - minimum AS spread FROM trends),
+volatility AS (SELECT name, avg(spread) AS spread FROM spread GROUP BY name),
+season AS (
+  SELECT CAST(month(date) AS INTEGER) AS month_num, monthname(date) AS month, name,
+         avg(CASE WHEN isnan(average) THEN NULL ELSE average END) AS average
+  FROM latest_rows GROUP BY 1, 2, 3),
+lookup AS (SELECT * FROM master WHERE lower(name) = lower('Tomato'))
+"""
+
+
+def with_reports(body: str) -> str:
+    return with_watchlist(REPORT_CTES + body)
+
+
+YEARLY_TRENDS_SQL = with_reports("SELECT * FROM trends")
+
+YEARLY_SPREAD_SQL = with_reports("SELECT * FROM spread")
+
+PRICE_VOLATILITY_SQL = with_reports("SELECT * FROM volatility")
+
+VOLATILITY_RANKING_SQL = with_reports("""
+SELECT name, spread,
+       CAST(row_number() OVER (ORDER BY spread DESC NULLS LAST, name) AS INTEGER) AS rank
+FROM volatility
+""")
+
+MONTHLY_SEASONALITY_SQL = with_reports("SELECT * FROM season")
+
+SEASONALITY_ORDER_SQL = with_reports("""
+SELECT *, CAST(row_number() OVER (ORDER BY month_num, name) AS INTEGER) AS rank FROM season
+""")
+
+LEADING_SERIES_TRENDS_SQL = with_reports("""
+SELECT t.*, r.series_rank, r.series_rank <= 3 AS visible
+FROM trends t JOIN (
+  SELECT name, CAST(row_number() OVER (ORDER BY min(year), name) AS INTEGER) AS series_rank
+  FROM trends GROUP BY name) r USING (name)
+""")
+
+LEADING_SERIES_SEASONALITY_SQL = with_reports("""
+SELECT s.*, r.series_rank, r.series_rank <= 3 AS visible
+FROM season s JOIN (
+  SELECT name, CAST(row_number() OVER (ORDER BY min(month_num), name) AS INTEGER) AS series_rank
+  FROM season GROUP BY name) r USING (name)
+""")
+
+COMMODITY_CATALOG_SQL = with_watchlist("""
+SELECT name, CAST(row_number() OVER (ORDER BY name) AS INTEGER) AS rank FROM names
+""")
+
+COMMODITY_HISTORY_SQL = with_reports("""
+SELECT CAST(year(date) AS INTEGER) AS year,
+       avg(CASE WHEN isnan(average) THEN NULL ELSE average END) AS average
+FROM lookup WHERE date IS NOT NULL GROUP BY 1
+""")
+
+WATCHLIST_SUMMARY_SQL = with_reports("""
+SELECT coalesce(string_agg(name, ', ' ORDER BY name), '') AS commodities FROM watch
+""")
+
+REPORT_NOTICES_SQL = with_reports("""
+SELECT report, n_rows, n_rows = 0 AS is_empty FROM (
+  SELECT 'watchlist' AS report, count(*) AS n_rows FROM watch
+  UNION ALL SELECT 'yearly_trends', count(*) FROM trends
+  UNION ALL SELECT 'price_volatility', count(*) FROM volatility
+  UNION ALL SELECT 'monthly_seasonality', count(*) FROM season
+  UNION ALL SELECT 'commodity_search', count(*) FROM lookup)
+""")
+
+CALENDAR_COLUMNS_SQL = with_master("""
+SELECT *, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month_num,
+       monthname(date) AS month
+FROM master
+""")

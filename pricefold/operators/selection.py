@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricefold.operators.cleaning import with_master
 from pricefold.operators.ranking import global_rank
 from pricefold.schema import QUOTE_COLUMNS
 
@@ -136,3 +137,48 @@ def commodity_lookup(master: DataFrame, term: str | None) -> DataFrame:
 def unnamed_quotes(master: DataFrame) -> DataFrame:
     """Master rows with a label but no commodity name, which reports leave out."""
     return master.where(F.col("name").isNull())
+
+
+# Reference SQL (DuckDB dialect, over ``price_quotes`` and ``watch_keywords``
+# views) of the watchlist selections.
+
+WATCH_CTES = """,
+kw AS (SELECT DISTINCT lower(keyword) AS k FROM watch_keywords
+       WHERE keyword IS NOT NULL AND keyword <> ''),
+names AS (SELECT DISTINCT name FROM master WHERE name IS NOT NULL),
+watch AS (SELECT name FROM names
+          WHERE EXISTS (SELECT 1 FROM kw WHERE contains(lower(names.name), kw.k))),
+watch_rows AS (SELECT * FROM master WHERE name IN (SELECT name FROM watch)),
+latest AS (SELECT max(year(date)) AS y FROM master),
+latest_rows AS (SELECT * FROM watch_rows WHERE year(date) = (SELECT y FROM latest))
+"""
+
+
+def with_watchlist(body: str) -> str:
+    """Prefix reference SQL with master, the watchlist and its row sets."""
+    return with_master(WATCH_CTES + body)
+
+
+KEYWORD_MATCH_SQL = with_watchlist("""
+SELECT name, CAST(row_number() OVER (ORDER BY name) AS INTEGER) AS rank FROM watch
+""")
+
+KEYWORD_PAIRS_SQL = with_watchlist("""
+SELECT DISTINCT w.keyword, n.name
+FROM (SELECT DISTINCT keyword FROM watch_keywords WHERE keyword IS NOT NULL AND keyword <> '') w
+JOIN names n ON contains(lower(n.name), lower(w.keyword))
+""")
+
+WATCHLIST_ROWS_SQL = with_watchlist("SELECT * FROM watch_rows")
+
+LATEST_YEAR_SQL = with_master("""
+SELECT CAST(max(year(date)) AS INTEGER) AS latest_year FROM master
+""")
+
+LATEST_YEAR_ROWS_SQL = with_watchlist("SELECT * FROM latest_rows")
+
+COMMODITY_LOOKUP_SQL = with_master("""
+SELECT * FROM master WHERE lower(name) = lower('Tomato')
+""")
+
+UNNAMED_QUOTES_SQL = with_master("SELECT * FROM master WHERE name IS NULL")

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricefold.operators.cleaning import with_master
 from pricefold.operators.reports import status_rows
 from pricefold.operators.rollups import prices_by_date, prices_by_location, product_metadata
 from pricefold.plans.pipelines import staged_path
@@ -68,3 +69,15 @@ def stage_consistency(spark: SparkSession, staged_root: str) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, rows)
+
+
+# Reference SQL (DuckDB dialect): a correct transform job gives consistent rollups.
+
+STAGE_CONSISTENCY_SQL = with_master("""
+SELECT 'prices_by_date' AS dataset, count(*) AS n_rows, true AS consistent
+  FROM (SELECT DISTINCT date, name FROM master)
+UNION ALL SELECT 'prices_by_location', count(*), true
+  FROM (SELECT DISTINCT location, name FROM master)
+UNION ALL SELECT 'metadata', count(*), true
+  FROM (SELECT DISTINCT name_original, name, type, color, unit FROM master)
+""")

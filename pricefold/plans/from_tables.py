@@ -430,3 +430,23 @@ def streaming_watchlist_trends(spark, tables_dir):
     location, rollup_root = _maintained(spark, tables_dir)
     return streams.current_watchlist_trends(spark, location, rollup_root, keywords(spark, tables_dir))
 
+
+
+# Reference SQL (DuckDB dialect) of the database round trips: the database
+# used here cannot store NaN, so NaN prices come back as null.
+
+MASTER_WITHOUT_NAN_SQL = cleaning.with_master("""
+SELECT name_original, name, type, color, location, date, unit,
+       CASE WHEN isnan(maximum) THEN NULL ELSE maximum END AS maximum,
+       CASE WHEN isnan(minimum) THEN NULL ELSE minimum END AS minimum,
+       CASE WHEN isnan(average) THEN NULL ELSE average END AS average
+FROM master
+""")
+
+PRICES_BY_DATE_WITHOUT_NAN_SQL = f"""
+SELECT date, name,
+       CASE WHEN isnan(avg_price) THEN NULL ELSE avg_price END AS avg_price,
+       CASE WHEN isnan(avg_max) THEN NULL ELSE avg_max END AS avg_max,
+       CASE WHEN isnan(avg_min) THEN NULL ELSE avg_min END AS avg_min
+FROM ({rollups.PRICES_BY_DATE_SQL}) daily
+"""

@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefold.operators.cleaning import reduce_to_master
+from pricefold.operators.cleaning import reduce_to_master, with_master
 from pricefold.schema import LISTING_KEY, QUOTE_COLUMNS
 from pricefold.sources.files import write_dataset
 
@@ -100,3 +100,33 @@ def year_filter(years: list):
 def touched_years_of(df: DataFrame) -> list:
     """Calendar years present in a set of quote rows (null for undated rows)."""
     return _touched_years(df.select(F.year("date").alias(YEAR)))
+
+
+# Reference SQL (DuckDB dialect, over a ``price_quotes`` view).
+
+MASTER_BY_YEAR_COUNTS_SQL = with_master("""
+SELECT CAST(year(date) AS INTEGER) AS year, count(*) AS n_rows FROM master GROUP BY 1
+""")
+
+# Master of rows received before 2025-07-01 UTC, merged with the master of the
+# rows received since, the newer row replacing the older one per key.
+MERGE_UPSERT_SQL = """
+WITH ranked AS (
+  SELECT *, received_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00' AS newer,
+    row_number() OVER (
+      PARTITION BY received_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00',
+                   name_original, date, location
+      ORDER BY name ASC NULLS LAST, type ASC NULLS LAST, color ASC NULLS LAST,
+               unit ASC NULLS LAST, maximum ASC NULLS LAST, minimum ASC NULLS LAST,
+               average ASC NULLS LAST) AS rn
+  FROM price_quotes WHERE name_original IS NOT NULL),
+old AS (SELECT * FROM ranked WHERE rn = 1 AND NOT newer),
+new AS (SELECT * FROM ranked WHERE rn = 1 AND newer)
+SELECT name_original, name, type, color, location, date, unit, maximum, minimum, average FROM new
+UNION ALL
+SELECT name_original, name, type, color, location, date, unit, maximum, minimum, average FROM old o
+WHERE NOT EXISTS (
+  SELECT 1 FROM new n
+  WHERE n.name_original IS NOT DISTINCT FROM o.name_original
+    AND n.date IS NOT DISTINCT FROM o.date AND n.location IS NOT DISTINCT FROM o.location)
+"""

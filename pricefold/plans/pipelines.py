@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefold.operators.cleaning import master_table
+from pricefold.operators.cleaning import master_table, with_master
 from pricefold.operators.reports import (
     commodity_catalog,
     monthly_seasonality,
     price_volatility,
     status_rows,
     watchlist_summary,
+    with_reports,
     yearly_spread,
     yearly_trends,
 )
@@ -185,3 +186,26 @@ def run_refresh(spark: SparkSession, archives: DataFrame, keywords: DataFrame,
         .unionByName(report.select(F.lit("report").alias("stage"),
                                    F.col("report").alias("output"), "n_rows"))
     )
+
+
+# Reference SQL (DuckDB dialect) of what the jobs return.
+
+TRANSFORM_JOB_SQL = with_master("SELECT * FROM master")
+
+PUBLISH_JOB_SQL = with_master("""
+SELECT 'master' AS dataset, count(*) AS n_rows FROM master
+UNION ALL SELECT 'prices_by_date', count(*) FROM (SELECT DISTINCT date, name FROM master)
+UNION ALL SELECT 'prices_by_location', count(*) FROM (SELECT DISTINCT location, name FROM master)
+UNION ALL SELECT 'metadata', count(*)
+  FROM (SELECT DISTINCT name_original, name, type, color, unit FROM master)
+""")
+
+REPORT_JOB_SQL = with_reports("""
+SELECT report, n_rows, n_rows = 0 AS is_empty FROM (
+  SELECT 'watchlist' AS report, count(*) AS n_rows FROM watch
+  UNION ALL SELECT 'yearly_trends', count(*) FROM trends
+  UNION ALL SELECT 'price_volatility', count(*) FROM volatility
+  UNION ALL SELECT 'monthly_seasonality', count(*) FROM season
+  UNION ALL SELECT 'commodity_catalog', count(*) FROM names
+  UNION ALL SELECT 'watchlist_summary', 1)
+""")
