@@ -72,7 +72,7 @@ def keyword_pairs(master: DataFrame, keywords: DataFrame,
         ).select("keyword", "name")
     else:
         pairs = _substring_pairs(names, kw)
-    return pairs.distinct()
+    return pairs.select("keyword", "name").distinct()
 
 
 def matched_names(master: DataFrame, keywords: DataFrame,
