@@ -338,8 +338,11 @@ def master_merge_upsert(spark, tables_dir):
 
 
 def report_job(spark, tables_dir):
+    staged = scratch_location(spark, "master")
+    files.write_dataset(master(spark, tables_dir), staged)
     return pipelines.run_reports(
-        spark, master(spark, tables_dir), keywords(spark, tables_dir), scratch_location(spark, "reports")
+        spark, files.read_dataset(spark, staged), keywords(spark, tables_dir),
+        scratch_location(spark, "reports"),
     )
 
 
