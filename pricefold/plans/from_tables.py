@@ -48,6 +48,20 @@ def master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.master_table(raw_quotes(spark, tables_dir))
 
 
+def stored_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Master computed once and written to a fresh folder, then scanned.
+
+    Jobs that read master in several branches (names and rows, the latest
+    year and rows, several reports) would otherwise repeat the dedupe in
+    each branch, as the branches push different filters into it.  Reading
+    the written table, as the reports do after the transform job, costs one
+    dedupe and cheap, column-pruned scans.
+    """
+    location = scratch_location(spark, "master")
+    files.write_dataset(master(spark, tables_dir), location)
+    return files.read_dataset(spark, location)
+
+
 def keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "watch_keywords")
 
@@ -67,12 +81,12 @@ def _watch_rows(m: DataFrame, kw: DataFrame) -> DataFrame:
 
 
 def _trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = master(spark, tables_dir)
+    m = stored_master(spark, tables_dir)
     return reports.yearly_trends(_watch_rows(m, keywords(spark, tables_dir)))
 
 
 def _seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = master(spark, tables_dir)
+    m = stored_master(spark, tables_dir)
     rows = _watch_rows(m, keywords(spark, tables_dir))
     return reports.monthly_seasonality(selection.latest_year_rows(rows, selection.latest_year(m)))
 
@@ -114,7 +128,7 @@ def keyword_match_pairs(spark, tables_dir):
 
 
 def watchlist_rows(spark, tables_dir):
-    return _watch_rows(master(spark, tables_dir), keywords(spark, tables_dir))
+    return _watch_rows(stored_master(spark, tables_dir), keywords(spark, tables_dir))
 
 
 def latest_year(spark, tables_dir):
@@ -122,7 +136,7 @@ def latest_year(spark, tables_dir):
 
 
 def latest_year_rows(spark, tables_dir):
-    m = master(spark, tables_dir)
+    m = stored_master(spark, tables_dir)
     rows = _watch_rows(m, keywords(spark, tables_dir))
     return selection.latest_year_rows(rows, selection.latest_year(m))
 
@@ -181,7 +195,7 @@ def watchlist_summary(spark, tables_dir):
 
 
 def report_notices(spark, tables_dir):
-    m = master(spark, tables_dir)
+    m = stored_master(spark, tables_dir)
     kw = keywords(spark, tables_dir)
     watch = selection.matched_names(m, kw)
     rows = selection.watchlist_rows(m, watch)
@@ -269,7 +283,7 @@ def approx_distinct_places(spark, tables_dir):
 
 
 def approx_yearly_price_quantiles(spark, tables_dir):
-    m = master(spark, tables_dir)
+    m = stored_master(spark, tables_dir)
     return approx.approx_yearly_price_quantiles(_watch_rows(m, keywords(spark, tables_dir)))
 
 
@@ -338,10 +352,8 @@ def master_merge_upsert(spark, tables_dir):
 
 
 def report_job(spark, tables_dir):
-    staged = scratch_location(spark, "master")
-    files.write_dataset(master(spark, tables_dir), staged)
     return pipelines.run_reports(
-        spark, files.read_dataset(spark, staged), keywords(spark, tables_dir),
+        spark, stored_master(spark, tables_dir), keywords(spark, tables_dir),
         scratch_location(spark, "reports"),
     )
 
