@@ -22,6 +22,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from pricefold.operators.cleaning import reduce_to_master, with_master
 from pricefold.schema import LISTING_KEY, QUOTE_COLUMNS
@@ -34,11 +35,12 @@ def with_year(df: DataFrame) -> DataFrame:
     return df.select(*QUOTE_COLUMNS).withColumn(YEAR, F.year("date"))
 
 
-def _stored_exists(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(location.rstrip("/") + "/_SUCCESS"))
+def _stored_master(spark: SparkSession, location: str) -> DataFrame | None:
+    """The stored master with its ``year`` column, or None when nothing is stored yet."""
+    try:
+        return spark.read.parquet(location)
+    except AnalysisException:
+        return None
 
 
 def read_master(spark: SparkSession, location: str) -> DataFrame:
@@ -72,10 +74,11 @@ def merge_into_master(spark: SparkSession, batch: DataFrame, location: str,
     years = _touched_years(incoming)
     if not years:
         return []
-    if not _stored_exists(spark, location):
+    stored = _stored_master(spark, location)
+    if stored is None:
         write_master(incoming.drop(YEAR), location)
         return years
-    existing = spark.read.parquet(location).where(year_filter(years)).select(*QUOTE_COLUMNS, YEAR)
+    existing = stored.where(year_filter(years)).select(*QUOTE_COLUMNS, YEAR)
     if rule == "replace":
         keys = incoming.select(*LISTING_KEY)
         kept = existing.join(keys, _key_match(existing, keys), "left_anti")
