@@ -8,7 +8,7 @@ never converted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefold.functions import month_name, nan_to_null
@@ -97,6 +97,51 @@ def watchlist_summary(names: DataFrame) -> DataFrame:
     )
 
 
+def price_movers(trends: DataFrame) -> DataFrame:
+    """Each yearly trend row beside the same name's previous year present.
+
+    ``change`` is the difference of the yearly mean average prices and
+    ``change_ratio`` that difference over the previous mean; both are null
+    for a name's first year.  The window is partitioned by name over yearly
+    rows, so each group holds one row per year.
+    """
+    w = Window.partitionBy("name").orderBy("year")
+    prev_year = F.lag("year").over(w)
+    prev_avg = F.lag("average").over(w)
+    return trends.select(
+        "year", "name", "average",
+        prev_year.alias("previous_year"),
+        prev_avg.alias("previous_average"),
+    ).withColumns({
+        "change": F.col("average") - F.col("previous_average"),
+        "change_ratio": F.try_divide(
+            F.col("average") - F.col("previous_average"), F.col("previous_average")
+        ),
+    })
+
+
+def place_price_spread(master: DataFrame) -> DataFrame:
+    """Per quote day and name, how far the places' mean prices lie apart.
+
+    Each place's mean average price (NaN as missing) is taken first, then
+    the day's lowest and highest place means, their spread and the number
+    of places with a mean.  Both steps aggregate partially before their
+    shuffles, so a busy commodity or day never lands whole on one task.
+    """
+    per_place = (
+        master.where(F.col("date").isNotNull() & F.col("name").isNotNull()
+                     & F.col("location").isNotNull())
+        .groupBy("date", "name", "location")
+        .agg(F.avg(nan_to_null("average")).alias("__pf_place_avg"))
+        .where(F.col("__pf_place_avg").isNotNull())
+    )
+    return per_place.groupBy("date", "name").agg(
+        F.count(F.lit(1)).alias("n_places"),
+        F.min("__pf_place_avg").alias("lowest"),
+        F.max("__pf_place_avg").alias("highest"),
+    ).withColumn("spread", F.col("highest") - F.col("lowest"))
+
+
 def status_rows(reports: dict[str, DataFrame]) -> DataFrame:
     """One ``(report, n_rows, is_empty)`` row per named report, in one query."""
     parts = [
@@ -194,3 +239,27 @@ SELECT *, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS m
        monthname(date) AS month
 FROM master
 """)
+
+PRICE_MOVERS_SQL = with_reports("""
+SELECT year, name, average,
+       CAST(lag(year) OVER (PARTITION BY name ORDER BY year) AS INTEGER) AS previous_year,
+       lag(average) OVER (PARTITION BY name ORDER BY year) AS previous_average,
+       average - lag(average) OVER (PARTITION BY name ORDER BY year) AS change,
+       CASE WHEN lag(average) OVER (PARTITION BY name ORDER BY year) = 0 THEN NULL
+            ELSE (average - lag(average) OVER (PARTITION BY name ORDER BY year))
+                 / lag(average) OVER (PARTITION BY name ORDER BY year) END AS change_ratio
+FROM trends
+""")
+
+PLACE_PRICE_SPREAD_SQL = with_master("""
+SELECT date, name, count(*) AS n_places, min(place_avg) AS lowest, max(place_avg) AS highest,
+       max(place_avg) - min(place_avg) AS spread
+FROM (
+  SELECT date, name, location,
+         avg(CASE WHEN isnan(average) THEN NULL ELSE average END) AS place_avg
+  FROM master
+  WHERE date IS NOT NULL AND name IS NOT NULL AND location IS NOT NULL
+  GROUP BY date, name, location)
+WHERE place_avg IS NOT NULL
+GROUP BY date, name
+""")

@@ -177,6 +177,14 @@ def leading_series_seasonality(spark, tables_dir):
     )
 
 
+def watchlist_price_movers(spark, tables_dir):
+    return reports.price_movers(_trends(spark, tables_dir))
+
+
+def place_price_spread(spark, tables_dir):
+    return reports.place_price_spread(master(spark, tables_dir))
+
+
 def commodity_catalog(spark, tables_dir):
     return reports.commodity_catalog(master(spark, tables_dir))
 
