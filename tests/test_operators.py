@@ -107,3 +107,18 @@ def test_parallel_read_covers_every_row(spark, master):
                                num_partitions=parts, lower_bound="2018-01-01",
                                upper_bound="2019-01-01")
         assert back.count() == master.count()
+
+
+def test_replacing_load_and_publish_rerun_leave_one_copy(spark, master, tmp_path):
+    url, props = q.private_database()
+    for _ in range(2):
+        jdbc.write_table(master, url, "m", props, nan_to_null=True)
+    assert jdbc.read_table(spark, url, "m", props).count() == master.count()
+
+    from pricefold.plans import pipelines
+
+    staged = str(tmp_path / "staged")
+    pipelines.run_transform(spark, q.raw_quotes(spark, tables("sf0.001")), staged)
+    first = sorted(pipelines.run_publish(spark, staged, url, props, "p_", True).collect())
+    second = sorted(pipelines.run_publish(spark, staged, url, props, "p_", True).collect())
+    assert first == second
