@@ -67,13 +67,16 @@ def merge_into_master(spark: SparkSession, batch: DataFrame, location: str,
     """Merge quote rows into the stored master at ``location`` by listing key.
 
     ``batch`` is reduced by the master rule first (labelled rows only, one
-    row per key).  Only the year partitions the batch touches are rewritten;
-    returns those years (null standing for undated rows).
+    row per key).  Only the year partitions the batch's rows fall in are
+    rewritten; returns those years (null standing for undated rows).  The
+    years come from a label-and-date scan of the batch: the key holds the
+    date, so labelled rows give exactly the years of the reduced batch, and
+    the batch's dedupe runs once, inside the write.
     """
-    incoming = with_year(reduce_to_master(batch))
-    years = _touched_years(incoming)
+    years = touched_years_of(batch.where(F.col("name_original").isNotNull()))
     if not years:
         return []
+    incoming = with_year(reduce_to_master(batch))
     stored = _stored_master(spark, location)
     if stored is None:
         write_master(incoming.drop(YEAR), location)
