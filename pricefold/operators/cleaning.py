@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from pricefold.schema import DEDUPE_ORDER, LISTING_KEY, QUOTE_COLUMNS
 
+# The listing key in the order the dedupe window sorts by (same columns).
+SORT_FRIENDLY_KEY = ["date", "name_original", "location"]
+
 
 def drop_null_keys(df: DataFrame) -> DataFrame:
     """Keep exactly the rows that carry a listing label; nothing else is filtered."""
@@ -34,8 +37,12 @@ def dedupe_quotes(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     at most one row per key: repeated deliveries and hot keys are collapsed
     map-side, and the shuffle carries at most one row per key per task.
     Null key parts compare equal, as window partitioning groups nulls.
+
+    The key columns are given to the window date first: the window sorts by
+    them in that order, and a date prefix separates rows far better than a
+    label prefix (one label can hold a tenth of all quotes).
     """
-    key = key or LISTING_KEY
+    key = key or SORT_FRIENDLY_KEY
     rn = "__pf_rn"
     w = Window.partitionBy(*key).orderBy(*dedupe_order())
     return (

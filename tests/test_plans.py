@@ -19,7 +19,7 @@ def test_dedupe_limits_rows_before_the_shuffle(spark):
     partial = plan.find("WindowGroupLimit")
     assert "Partial" in plan and partial >= 0
     lines = plan.splitlines()
-    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(name_original" in line)
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(date" in line)
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange:])
     assert "PushedFilters: [IsNotNull(name_original)]" in plan
 
