@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricefold.schema import DEDUPE_ORDER, LISTING_KEY, QUOTE_COLUMNS
+from pricefold.schema import DEDUPE_ORDER, QUOTE_COLUMNS
 
 # The listing key in the order the dedupe window sorts by (same columns).
 SORT_FRIENDLY_KEY = ["date", "name_original", "location"]

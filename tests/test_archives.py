@@ -13,7 +13,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from support import data_dir, tables
+from support import data_dir
 
 from pricefold.operators import cleaning
 from pricefold.plans import pipelines
