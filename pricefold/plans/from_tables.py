@@ -11,6 +11,7 @@ Database jobs use an in-process Derby memory database private to the job.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,8 @@ from pricefold.streaming import jobs as streams
 SEARCH_TERM = "Tomato"
 LATE_AFTER_DAYS = 7
 VISIBLE_SERIES = 3
-MERGE_CUTOFF = "2025-07-01 00:00:00"
+# Quotes received from this instant on form the newer batch of the merge job.
+MERGE_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
@@ -351,7 +353,7 @@ def partitioned_master_write(spark, tables_dir):
 
 def master_merge_upsert(spark, tables_dir):
     raw = raw_quotes(spark, tables_dir)
-    cutoff = F.to_timestamp(F.lit(MERGE_CUTOFF))
+    cutoff = F.timestamp_seconds(F.lit(int(MERGE_CUTOFF.timestamp())))
     location = scratch_location(spark, "master")
     merge.write_master(cleaning.master_table(raw.where(F.col("received_at") < cutoff)), location)
     batch = raw.where(F.col("received_at") >= cutoff)
