@@ -23,3 +23,36 @@ def test_transform_publish_reports(spark, tmp_path, capsys):
     master_rows = q.master(spark, tables("sf0.001")).count()
     assert int(counts["master"]) == master_rows
     assert {"cleaned", "prices_by_date", "metadata", "watchlist", "commodity_catalog"} <= set(counts)
+
+
+def test_empty_reports_are_written_with_schema(spark, tmp_path):
+    from pricefold.plans import pipelines
+    from pricefold.sources.files import read_dataset
+
+    m = q.master(spark, tables("sf0.001"))
+    nothing = spark.createDataFrame([("no commodity has this in its name",)], "keyword string")
+    status = {r.report: (r.n_rows, r.is_empty)
+              for r in pipelines.run_reports(spark, m, nothing, str(tmp_path)).collect()}
+    assert status["watchlist"] == (0, True)
+    assert status["watchlist_summary"] == (1, False)
+    assert status["commodity_catalog"][0] > 0
+    trends = read_dataset(spark, str(tmp_path / "yearly_trends"))
+    assert trends.columns == ["year", "name", "average", "maximum", "minimum"]
+    assert read_dataset(spark, str(tmp_path / "watchlist_summary")).first()[0] == ""
+
+
+def test_partitioned_master_reads_one_year(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from pricefold.plans import merge
+
+    m = q.master(spark, tables("sf0.001"))
+    location = str(tmp_path / "by_year")
+    merge.write_master(m, location)
+    merge.write_master(m, location)
+    back = spark.read.parquet(location)
+    assert back.count() == m.count()
+    one = back.where(F.col("year") == 2020).drop("year")
+    want = m.where(F.year("date") == 2020)
+    assert one.exceptAll(want).count() == 0 and want.exceptAll(one).count() == 0
+    assert back.where(F.col("year").isNull()).count() == m.where(F.col("date").isNull()).count()
