@@ -196,3 +196,18 @@ def test_plain_csv_files(spark, tmp_path):
     df = csv_source.read_quote_csv(spark, str(Path(tmp_path)))
     got = sorted((r.name_original, str(r.date), r.minimum) for r in df.collect())
     assert got == [("A", "2020-01-02", 2.0), ("C", "2020-01-03", None)]
+
+
+def test_csv_round_trip_keeps_master(spark, tmp_path):
+    """Master written as CSV (one header per file) and scanned back is unchanged."""
+    from support import tables
+
+    m = cleaning.master_table(spark.read.parquet(f"{tables('sf0.01')}/price_quotes.parquet"))
+    out = str(tmp_path / "csv")
+    # The CSV writer trims spaces by default; labels and units carry meaningful ones.
+    (m.repartition(4).write.option("header", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(out))
+    back = csv_source.read_quote_csv(spark, out)
+    assert back.count() == m.count()
+    assert m.exceptAll(back).count() == 0 and back.exceptAll(m).count() == 0
