@@ -72,7 +72,7 @@ def reduce_to_master(df: DataFrame) -> DataFrame:
     return master_table(df.select(*QUOTE_COLUMNS))
 
 
-# Reference SQL (DuckDB dialect, over a ``price_quotes`` view) stating the same
+# Equivalent SQL (DuckDB dialect, over a ``price_quotes`` view) stating the same
 # results independently of this module's Spark plans; tests compare the two.
 
 DEDUPE_QUOTES_SQL = """
@@ -98,5 +98,5 @@ SELECT * FROM price_quotes WHERE name_original IS NOT NULL
 
 
 def with_master(body: str) -> str:
-    """Prefix reference SQL with the ``master`` common table expression."""
+    """Prefix equivalent SQL with the ``master`` common table expression."""
     return f"WITH master AS ({MASTER_SQL})\n{body}"

@@ -75,7 +75,7 @@ def recipe_suggestions(prompts: DataFrame,
     )
 
 
-# Reference SQL (DuckDB dialect, over a ``budget_requests`` view).
+# Equivalent SQL (DuckDB dialect, over a ``budget_requests`` view).
 
 BUDGET_REJECTS_SQL = """
 SELECT request_id, requested_at, CASE WHEN budget IS NULL THEN 'missing' ELSE 'empty' END AS reason

@@ -112,7 +112,7 @@ def late_quote_report(raw: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, over a ``price_quotes`` view).
+# Equivalent SQL (DuckDB dialect, over a ``price_quotes`` view).
 
 LATE_QUOTE_REPORT_SQL = """
 SELECT name, count(*) AS n_rows, count(*) FILTER (WHERE delay > 7) AS n_late,

@@ -156,7 +156,7 @@ def status_rows(reports: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("is_empty", F.col("n_rows") == 0)
 
 
-# Reference SQL (DuckDB dialect) of the reports, built on the watchlist CTEs.
+# Equivalent SQL (DuckDB dialect) of the reports, built on the watchlist CTEs.
 
 REPORT_CTES = """,
 trends AS (

@@ -139,7 +139,7 @@ def unnamed_quotes(master: DataFrame) -> DataFrame:
     return master.where(F.col("name").isNull())
 
 
-# Reference SQL (DuckDB dialect, over ``price_quotes`` and ``watch_keywords``
+# Equivalent SQL (DuckDB dialect, over ``price_quotes`` and ``watch_keywords``
 # views) of the watchlist selections.
 
 WATCH_CTES = """,
@@ -155,7 +155,7 @@ latest_rows AS (SELECT * FROM watch_rows WHERE year(date) = (SELECT y FROM lates
 
 
 def with_watchlist(body: str) -> str:
-    """Prefix reference SQL with master, the watchlist and its row sets."""
+    """Prefix equivalent SQL with master, the watchlist and its row sets."""
     return with_master(WATCH_CTES + body)
 
 

@@ -71,7 +71,7 @@ def stage_consistency(spark: SparkSession, staged_root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
-# Reference SQL (DuckDB dialect): a correct transform job gives consistent rollups.
+# Equivalent SQL (DuckDB dialect): a correct transform job gives consistent rollups.
 
 STAGE_CONSISTENCY_SQL = with_master("""
 SELECT 'prices_by_date' AS dataset, count(*) AS n_rows, true AS consistent

@@ -454,7 +454,7 @@ def streaming_watchlist_trends(spark, tables_dir):
 
 
 
-# Reference SQL (DuckDB dialect) of the database round trips: the database
+# Equivalent SQL (DuckDB dialect) of the database round trips: the database
 # used here cannot store NaN, so NaN prices come back as null.
 
 MASTER_WITHOUT_NAN_SQL = cleaning.with_master("""

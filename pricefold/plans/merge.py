@@ -110,7 +110,7 @@ def touched_years_of(df: DataFrame) -> list:
     return _touched_years(df.select(F.year("date").alias(YEAR)))
 
 
-# Reference SQL (DuckDB dialect, over a ``price_quotes`` view).
+# Equivalent SQL (DuckDB dialect, over a ``price_quotes`` view).
 
 MASTER_BY_YEAR_COUNTS_SQL = with_master("""
 SELECT CAST(year(date) AS INTEGER) AS year, count(*) AS n_rows FROM master GROUP BY 1

@@ -188,7 +188,7 @@ def run_refresh(spark: SparkSession, archives: DataFrame, keywords: DataFrame,
     )
 
 
-# Reference SQL (DuckDB dialect) of what the jobs return.
+# Equivalent SQL (DuckDB dialect) of what the jobs return.
 
 TRANSFORM_JOB_SQL = with_master("SELECT * FROM master")
 

@@ -23,7 +23,7 @@ def tables(scale: str) -> str:
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
-    """Run reference SQL with each source table registered as a view under its name."""
+    """Run equivalent SQL with each source table registered as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in SOURCE_TABLES:
