@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: table folders, DuckDB reference runs and row comparison."""
+"""Helpers shared by the tests: table folders, DuckDB runs of equivalent SQL and row comparison."""
 
 from __future__ import annotations
 
