@@ -8,6 +8,8 @@ raw input is scanned and shuffled only once.  Reruns overwrite.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +64,19 @@ REPORTS = [
 ]
 
 
+def write_many(outputs: dict[str, DataFrame], max_parallel: int = 4) -> None:
+    """Write independent datasets as concurrent Spark jobs; the first error is raised.
+
+    Each output is a small job of its own (a rollup, a report); submitting
+    them together lets their tasks share the cluster instead of waiting for
+    one another.  Locations are the keys.
+    """
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = [pool.submit(write_dataset, df, location) for location, df in outputs.items()]
+        for f in futures:
+            f.result()
+
+
 def staged_path(root: str, dataset: str) -> str:
     return f"{root.rstrip('/')}/{STAGED_DATASETS[dataset]}"
 
@@ -72,9 +87,11 @@ def write_staged(spark: SparkSession, raw: DataFrame, output: str) -> DataFrame:
     cleaned = read_dataset(spark, staged_path(output, "cleaned"))
     write_dataset(cleaned.select(*QUOTE_COLUMNS), staged_path(output, "master"))
     master = read_dataset(spark, staged_path(output, "master"))
-    write_dataset(prices_by_date(master), staged_path(output, "prices_by_date"))
-    write_dataset(prices_by_location(master), staged_path(output, "prices_by_location"))
-    write_dataset(product_metadata(master), staged_path(output, "metadata"))
+    write_many({
+        staged_path(output, "prices_by_date"): prices_by_date(master),
+        staged_path(output, "prices_by_location"): prices_by_location(master),
+        staged_path(output, "metadata"): product_metadata(master),
+    })
     return master
 
 
@@ -156,8 +173,7 @@ def run_reports(spark: SparkSession, master: DataFrame, keywords: DataFrame,
         "commodity_catalog": commodity_catalog(master),
         "watchlist_summary": watchlist_summary(watch),
     }
-    for name, df in reports.items():
-        write_dataset(df, f"{root}/{name}")
+    write_many({f"{root}/{name}": df for name, df in reports.items()})
     written = {name: read_dataset(spark, f"{root}/{name}") for name in REPORTS}
     return status_rows(written)
 
