@@ -337,7 +337,7 @@ def stage_consistency_check(spark, tables_dir):
 
 def parquet_sink(spark, tables_dir):
     out = scratch_location(spark, "master")
-    m = master(spark, tables_dir)
+    m = stored_master(spark, tables_dir)
     files.write_dataset(m, out)
     files.write_dataset(m, out)
     return files.read_dataset(spark, out)
@@ -376,7 +376,7 @@ def jdbc_sink(spark, tables_dir):
 
 def jdbc_typed_sink(spark, tables_dir):
     url, props = private_database()
-    daily = rollups.prices_by_date(master(spark, tables_dir))
+    daily = rollups.prices_by_date(stored_master(spark, tables_dir))
     types = pipelines.PUBLISHED_TABLES["prices_by_date"][1]
     for _ in range(2):
         jdbc.write_table(daily, url, "prices_by_date", props, column_types=types,
