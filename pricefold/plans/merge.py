@@ -26,7 +26,7 @@ from pyspark.errors import AnalysisException
 
 from pricefold.operators.cleaning import reduce_to_master, with_master
 from pricefold.schema import LISTING_KEY, QUOTE_COLUMNS
-from pricefold.session import checkpoint_root
+from pricefold.session import materialize
 from pricefold.sources.files import write_dataset
 
 YEAR = "year"
@@ -91,8 +91,7 @@ def merge_into_master(spark: SparkSession, batch: DataFrame, location: str,
         merged = with_year(reduce_to_master(existing.drop(YEAR).unionByName(incoming.drop(YEAR))))
     else:
         raise ValueError(f"unknown merge rule {rule!r}")
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged)
     write_dataset(merged, location, partition_by=[YEAR], only_present_partitions=True)
     return years
 

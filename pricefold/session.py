@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for dates, AQE for runtime re-planning
 # (partition coalescing and skew-join splitting), Arrow for pandas batches.
@@ -59,3 +60,20 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint directory for one run."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/pricefold-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, save it under the checkpoint folder and return it read back.
+
+    A reliable checkpoint computes its input once to count it and again to
+    write it; persisting first makes both passes read the same computed
+    blocks.  The result depends only on the saved files, so later stages
+    neither recompute the lineage nor read the inputs again (which matters
+    when those inputs are about to be overwritten).
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

@@ -30,7 +30,7 @@ def test_distributed_rank_equals_window_rank(spark, master):
     hist = q.history_all_commodities(spark, tables("sf0.01"))
     order = [F.col("average").desc_nulls_last(), F.col("name_key"), F.col("year")]
     a = ranking.global_rank(hist, order)
-    b = ranking.global_rank(hist.repartition(5), order, distributed=True)
+    b = ranking.global_rank(hist.repartition(5), order, max_single_task_rows=0)
     assert sorted(a.collect()) == sorted(b.collect())
 
 
