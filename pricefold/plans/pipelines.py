@@ -138,7 +138,11 @@ def run_publish(spark: SparkSession, staged_root: str, url: str,
 
 
 def build_reports(master: DataFrame, keywords: DataFrame) -> dict[str, DataFrame]:
-    """The six dashboard reports as lazy frames over one master and keyword table."""
+    """The six dashboard reports as frames over one master and keyword table.
+
+    Ranked reports (watchlist, catalog) are computed and saved when built,
+    since their size is checked before ranking; the others stay lazy.
+    """
     watch = keyword_match(master, keywords)
     rows = watchlist_rows(master, watch)
     trends = yearly_trends(rows)
