@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pricefold.operators.reports import yearly_trends
 from pricefold.operators.rollups import prices_by_date
@@ -52,15 +53,17 @@ def stream_archive_table_files(spark: SparkSession, location: str, pattern: str
     return reader.parquet(location)
 
 
-def _run(writer, once: bool) -> None:
+def _run(writer, once: bool) -> StreamingQuery:
+    """Start the stream; with ``once`` process everything available, then stop."""
     writer = writer.trigger(availableNow=True) if once else writer
     query = writer.start()
     if once:
         query.awaitTermination()
+    return query
 
 
 def ingest_archives(archives: DataFrame, sink: str, checkpoint: str,
-                    csv_options: dict[str, str] | None = None, once: bool = True) -> None:
+                    csv_options: dict[str, str] | None = None, once: bool = True) -> StreamingQuery:
     """Append the parsed quote rows of each newly landed archive to a Parquet sink.
 
     The file sink commits each micro-batch atomically through its metadata
@@ -74,7 +77,7 @@ def ingest_archives(archives: DataFrame, sink: str, checkpoint: str,
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    _run(writer, once)
+    return _run(writer, once)
 
 
 def refresh_year_rollups(spark: SparkSession, master_location: str, rollup_root: str,
@@ -95,7 +98,8 @@ def refresh_year_rollups(spark: SparkSession, master_location: str, rollup_root:
 
 
 def maintain_master(spark: SparkSession, quotes: DataFrame, master_location: str,
-                    checkpoint: str, rollup_root: str | None = None, once: bool = True) -> None:
+                    checkpoint: str, rollup_root: str | None = None,
+                    once: bool = True) -> StreamingQuery:
     """Keyed upsert of a quote stream into the stored master (and its rollups).
 
     Each micro-batch is reduced by the master rule and merged with the
@@ -113,15 +117,15 @@ def maintain_master(spark: SparkSession, quotes: DataFrame, master_location: str
             batch.unpersist()
 
     writer = quotes.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    _run(writer, once)
+    return _run(writer, once)
 
 
 def maintain_master_from_archives(spark: SparkSession, archives: DataFrame, master_location: str,
                                   checkpoint: str, csv_options: dict[str, str] | None = None,
-                                  once: bool = True) -> None:
+                                  once: bool = True) -> StreamingQuery:
     """Keep master current as archives land: unzip, parse and upsert each batch."""
     rows = parse_archives(archives, csv_options).select(*QUOTE_COLUMNS)
-    maintain_master(spark, rows, master_location, checkpoint, once=once)
+    return maintain_master(spark, rows, master_location, checkpoint, once=once)
 
 
 def current_prices_by_date(spark: SparkSession, rollup_root: str) -> DataFrame:
