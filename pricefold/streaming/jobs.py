@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricefold.operators.reports import yearly_trends
 from pricefold.operators.rollups import prices_by_date
-from pricefold.operators.selection import keyword_match
+from pricefold.operators.selection import matched_names
 from pricefold.plans.merge import YEAR, merge_into_master, read_master, year_filter
 from pricefold.plans.pipelines import parse_archives
 from pricefold.schema import ARCHIVE_SCHEMA, QUOTE_COLUMNS, RAW_QUOTE_SCHEMA
@@ -141,7 +141,7 @@ def current_watchlist_trends(spark: SparkSession, master_location: str, rollup_r
     matching later shows all its years at once.
     """
     stats = spark.read.parquet(f"{rollup_root}/{YEARLY_STATS}")
-    names = keyword_match(read_master(spark, master_location), keywords)
+    names = matched_names(read_master(spark, master_location), keywords)
     return stats.join(names.select("name"), "name", "left_semi").select(
         YEAR, "name", "average", "maximum", "minimum"
     )
