@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from support import tables
 
 from pricefold.operators import cleaning, reports, selection
@@ -9,13 +12,17 @@ from pricefold.plans import from_tables as q
 
 
 def executed_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it after the query ran (final AQE plan)."""
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_dedupe_limits_rows_before_the_shuffle(spark):
     raw = q.raw_quotes(spark, tables("sf0.001"))
-    plan = cleaning.master_table(raw)._jdf.queryExecution().executedPlan().toString()
+    plan = executed_plan(cleaning.master_table(raw))
     partial = plan.find("WindowGroupLimit")
     assert "Partial" in plan and partial >= 0
     lines = plan.splitlines()
@@ -41,9 +48,9 @@ def test_reports_stay_in_the_jvm(spark):
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_catalog_reads_only_the_name_column(spark):
+def test_catalog_names_read_only_the_name_column(spark):
     m = q.stored_master(spark, tables("sf0.001"))
-    plan = executed_plan(reports.commodity_catalog(m))
+    plan = executed_plan(selection.catalog_names(m))
     assert "ReadSchema: struct<name:string>" in plan
 
 
