@@ -84,15 +84,16 @@ def staged_path(root: str, dataset: str) -> str:
 def write_staged(spark: SparkSession, raw: DataFrame, output: str) -> DataFrame:
     """Clean ``raw`` quotes and write the five staged datasets; returns master as written."""
     write_dataset(master_table(raw), staged_path(output, "cleaned"))
-    cleaned = read_dataset(spark, staged_path(output, "cleaned"))
-    write_dataset(cleaned.select(*QUOTE_COLUMNS), staged_path(output, "master"))
-    master = read_dataset(spark, staged_path(output, "master"))
+    # Master holds exactly the cleaned rows, so it and the rollups are all
+    # derived from the written cleaned table, as concurrent jobs.
+    cleaned = read_dataset(spark, staged_path(output, "cleaned")).select(*QUOTE_COLUMNS)
     write_many({
-        staged_path(output, "prices_by_date"): prices_by_date(master),
-        staged_path(output, "prices_by_location"): prices_by_location(master),
-        staged_path(output, "metadata"): product_metadata(master),
+        staged_path(output, "master"): cleaned,
+        staged_path(output, "prices_by_date"): prices_by_date(cleaned),
+        staged_path(output, "prices_by_location"): prices_by_location(cleaned),
+        staged_path(output, "metadata"): product_metadata(cleaned),
     })
-    return master
+    return read_dataset(spark, staged_path(output, "master"))
 
 
 def staged_status(spark: SparkSession, output: str) -> DataFrame:
