@@ -1,4 +1,4 @@
-"""Command-line entry points for the batch jobs (``python -m pricefold <job> ...``).
+"""Command-line entry points for the batch and streaming jobs (``python -m pricefold <job> ...``).
 
 Each job takes storage locations and, where it loads a database, JDBC
 connection settings; it builds (or reuses) a session with the library's
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pricefold.plans import pipelines
 from pricefold.schema import DEFAULT_KEYWORDS, RAW_QUOTE_COLUMNS
 from pricefold.session import build_session
-from pricefold.sources.archives import read_archive_files
+from pricefold.sources.archives import read_archive_files, stream_archive_files
 from pricefold.sources.csv import read_quote_csv
 from pricefold.sources.files import read_dataset
+from pricefold.streaming import jobs as streams
 
 
 def _raw_quotes(spark: SparkSession, location: str, fmt: str) -> DataFrame:
@@ -84,6 +85,24 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("output")
     r.add_argument("--keywords", help="Parquet dataset with a keyword column")
 
+    si = sub.add_parser("stream-archives",
+                        help="append parsed rows of newly landed archives to a Parquet sink")
+    si.add_argument("landing")
+    si.add_argument("sink")
+    si.add_argument("checkpoint")
+    si.add_argument("--continuous", action="store_true",
+                    help="keep running instead of stopping once the landed files are done")
+
+    sm = sub.add_parser("stream-master",
+                        help="keep master (and per-year rollups) current from landed quote files")
+    sm.add_argument("landing")
+    sm.add_argument("master")
+    sm.add_argument("checkpoint")
+    sm.add_argument("--rollups", help="folder for the per-year daily and yearly rollups")
+    sm.add_argument("--archives", action="store_true",
+                    help="the landing folder holds zip archives rather than Parquet quotes")
+    sm.add_argument("--continuous", action="store_true")
+
     e = sub.add_parser("refresh", help="archives -> staged datasets, database tables, reports")
     e.add_argument("archives")
     e.add_argument("staged")
@@ -108,6 +127,21 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.job == "reports":
         _print(pipelines.run_reports(spark, read_dataset(spark, args.master),
                                      _keywords(spark, args.keywords), args.output))
+    elif args.job == "stream-archives":
+        query = streams.ingest_archives(stream_archive_files(spark, args.landing), args.sink,
+                                        args.checkpoint, once=not args.continuous)
+        query.awaitTermination()
+    elif args.job == "stream-master":
+        once = not args.continuous
+        if args.archives:
+            query = streams.maintain_master_from_archives(
+                spark, stream_archive_files(spark, args.landing), args.master, args.checkpoint,
+                once=once)
+        else:
+            query = streams.maintain_master(
+                spark, streams.stream_quote_files(spark, args.landing), args.master,
+                args.checkpoint, args.rollups, once=once)
+        query.awaitTermination()
     elif args.job == "refresh":
         _print(pipelines.run_refresh(spark, read_archive_files(spark, args.archives),
                                      _keywords(spark, args.keywords), args.staged, args.reports,

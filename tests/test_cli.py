@@ -56,3 +56,19 @@ def test_partitioned_master_reads_one_year(spark, tmp_path):
     want = m.where(F.year("date") == 2020)
     assert one.exceptAll(want).count() == 0 and want.exceptAll(one).count() == 0
     assert back.where(F.col("year").isNull()).count() == m.where(F.col("date").isNull()).count()
+
+
+def test_stream_master_command(spark, tmp_path):
+    from pricefold.operators import cleaning
+    from pricefold.plans import merge
+
+    landing = tmp_path / "landing"
+    q.raw_quotes(spark, tables("sf0.001")).repartition(3).write.parquet(str(landing))
+    master_loc = str(tmp_path / "master")
+    args = ["stream-master", str(landing), master_loc, str(tmp_path / "ckpt"),
+            "--rollups", str(tmp_path / "rollups")]
+    assert cli.main(args, spark) == 0
+    assert cli.main(args, spark) == 0
+    want = cleaning.master_table(q.raw_quotes(spark, tables("sf0.001")))
+    got = merge.read_master(spark, master_loc)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
