@@ -1,8 +1,9 @@
 """Approximate aggregates with bounded memory per group.
 
-Both use Spark's mergeable sketches (HyperLogLog++ and the Greenwald-Khanna
-quantile summary), so partial aggregation happens map-side and a hot
-commodity never sends all its rows to one task.
+Quantiles use Spark's mergeable Greenwald-Khanna summary; place counts are
+exact by default (cheap here) with a HyperLogLog++ sketch on request.  All
+aggregate partially map-side, so a hot commodity never sends all its rows
+to one task.
 """
 
 from __future__ import annotations
@@ -11,15 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefold.functions import nan_to_null
+from pricefold.operators.cleaning import with_master
 
 
-def approx_distinct_places(master: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null places per non-null name (0 when none)."""
-    return (
-        master.where(F.col("name").isNotNull())
-        .groupBy("name")
-        .agg(F.approx_count_distinct("location", rsd).cast("double").alias("places"))
-    )
+def approx_distinct_places(master: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct non-null places per non-null name (0 when none), as a double.
+
+    By default the count is exact, in two aggregations: distinct
+    ``(name, location)`` pairs, then pairs per name.  Both combine map-side,
+    and the pairs number at most names times places, so this stays cheap
+    and always within any error bound.  Given ``rsd``, a HyperLogLog++
+    sketch per name is used instead (fixed memory per name, relative error
+    about ``rsd``; small counts can collide, so it is meant for very high
+    place counts).
+    """
+    named = master.where(F.col("name").isNotNull())
+    if rsd is not None:
+        return named.groupBy("name").agg(
+            F.approx_count_distinct("location", rsd).cast("double").alias("places")
+        )
+    pairs = named.select("name", "location").distinct()
+    return pairs.groupBy("name").agg(F.count("location").cast("double").alias("places"))
 
 
 def approx_yearly_price_quantiles(watch_rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -39,3 +52,11 @@ def approx_yearly_price_quantiles(watch_rows: DataFrame, accuracy: int = 10_000)
         F.col("__pf_q")[1].cast("double").alias("p50"),
         F.col("__pf_q")[2].cast("double").alias("p90"),
     )
+
+
+# Equivalent SQL (DuckDB dialect) of the default, exact place count.
+
+DISTINCT_PLACES_SQL = with_master("""
+SELECT name, CAST(count(DISTINCT location) AS DOUBLE) AS places
+FROM master WHERE name IS NOT NULL GROUP BY name
+""")

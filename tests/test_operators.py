@@ -122,3 +122,31 @@ def test_replacing_load_and_publish_rerun_leave_one_copy(spark, master, tmp_path
     first = sorted(pipelines.run_publish(spark, staged, url, props, "p_", True).collect())
     second = sorted(pipelines.run_publish(spark, staged, url, props, "p_", True).collect())
     assert first == second
+
+
+def test_approximate_aggregates_within_their_bounds(spark, master, keywords):
+    import math
+
+    from pricefold.operators import approx
+
+    exact = {r.name: r.n for r in master.where(F.col("name").isNotNull()).groupBy("name")
+             .agg(F.countDistinct("location").alias("n")).collect()}
+    for r in approx.approx_distinct_places(master).collect():
+        assert abs(r.places - exact[r.name]) <= 0.05 * exact[r.name], r
+
+    rows = selection.watchlist_rows(master, selection.matched_names(master, keywords))
+    values = {}
+    for r in rows.where(F.col("date").isNotNull()).select(
+            F.year("date").alias("y"), "name", "average").collect():
+        if r.average is not None and not math.isnan(r.average):
+            values.setdefault((r.y, r.name), []).append(r.average)
+    got = {(r.year, r.name): r for r in approx.approx_yearly_price_quantiles(rows).collect()}
+    assert set(got) == set(values)
+    for key, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        for q_, v in ((0.1, got[key].p10), (0.5, got[key].p50), (0.9, got[key].p90)):
+            target = math.ceil(q_ * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(r_ - target) for r_ in ranks) <= max(0.01 * n, 0), (key, q_)
+        assert got[key].p10 <= got[key].p50 <= got[key].p90
