@@ -211,3 +211,26 @@ def test_csv_round_trip_keeps_master(spark, tmp_path):
     back = csv_source.read_quote_csv(spark, out)
     assert back.count() == m.count()
     assert m.exceptAll(back).count() == 0 and back.exceptAll(m).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_matches_plain_python(spark, scale):
+    if not (data_dir() / scale).exists():
+        pytest.skip("no such table folder")
+    table = _archive_table(spark, scale)
+    want = {}
+    for r in table.select("path", "content").toLocalIterator():
+        for path, member, number, line in brute_lines(r.path, bytes(r.content)):
+            fields = next(csv.reader([line]))
+            padded = (fields + [None] * 10)[:10]
+            present = [f is not None and f != "" for f in padded]
+            bad_date = present[5] and _date(padded[5]) is None
+            bad_number = any(present[i] and _price(padded[i]) is None for i in (7, 8, 9))
+            bad_count = len(fields) != 10
+            if bad_count or bad_date or bad_number:
+                want[(path, member, number)] = (len(fields), bad_count, bad_date, bad_number, line)
+    lines = archives.archive_lines(archives.spread_archives(table))
+    got = {(r.path, r.member, r.line_number): (r.field_count, r.bad_count, r.bad_date,
+                                               r.bad_number, r.line)
+           for r in csv_source.malformed_lines(lines).collect()}
+    assert got == want

@@ -150,3 +150,42 @@ def test_approximate_aggregates_within_their_bounds(spark, master, keywords):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(r_ - target) for r_ in ranks) <= max(0.01 * n, 0), (key, q_)
         assert got[key].p10 <= got[key].p50 <= got[key].p90
+
+
+def test_search_labels_and_reports_match_python(spark):
+    from support import duckdb_rows
+
+    from pricefold.operators import search as search_ops
+
+    d = tables("sf0.01")
+    labels = {r.term: r.label for r in q.display_labels(spark, d).collect()}
+    terms = {r.term for r in q.searches(spark, d).collect() if r.term}
+    assert labels == {t: t.title() for t in terms}
+
+    cols, hist = duckdb_rows(search_ops.HISTORY_ALL_COMMODITIES_SQL, d)
+    by_key = {}
+    for name_key, year, average in hist:
+        by_key.setdefault(name_key, {})[year] = average
+    want = {}
+    for r in q.searches(spark, d).collect():
+        if r.term:
+            for year, average in by_key.get(r.term.lower(), {}).items():
+                want[(r.search_id, year)] = (r.term.title(), average)
+    got = {(r.search_id, r.year): (r.label, r.average)
+           for r in q.search_report_batch(spark, d).collect()}
+    assert got.keys() == want.keys()
+    for k, (label, average) in want.items():
+        assert got[k][0] == label
+        assert (got[k][1] is None and average is None) or got[k][1] == pytest.approx(average, rel=1e-9)
+
+
+def test_budget_prompts_on_logged_requests(spark):
+    d = tables("sf0.01")
+    summary = q.watchlist_summary(spark, d).first()[0]
+    requests = q.table(spark, d, "budget_requests").collect()
+    kept = {r.request_id: r.budget for r in requests if r.budget is not None and r.budget != ""}
+    rows = q.budget_prompts(spark, d).collect()
+    assert {r.request_id for r in rows} == set(kept)
+    for r in rows:
+        assert r.budget == kept[r.request_id] and r.commodities == summary
+        assert r.budget in r.prompt and summary in r.prompt
