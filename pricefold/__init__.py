@@ -1,0 +1 @@
+"""Daily commodity price analytics on Spark: ingest, cleaning, rollups, reports and streams."""

@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, rollups, watchlist selection, reports, search, quality checks."""

@@ -1,0 +1 @@
+"""Sources and sinks: zip archives, quote CSV, Parquet datasets and JDBC tables."""

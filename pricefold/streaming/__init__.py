@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep master and its rollups current."""
