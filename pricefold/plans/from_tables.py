@@ -345,7 +345,7 @@ def parquet_sink(spark, tables_dir):
 
 def partitioned_master_write(spark, tables_dir):
     out = scratch_location(spark, "master-by-year")
-    merge.write_master(master(spark, tables_dir), out)
+    merge.write_master_by_year(master(spark, tables_dir), out)
     return files.read_dataset(spark, out).groupBy(F.col("year").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("n_rows")
     )

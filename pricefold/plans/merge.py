@@ -1,11 +1,13 @@
-"""Keyed merges into a stored master table laid out by quote year.
+"""Keyed merges into a stored master table laid out by quote month.
 
-The stored master is Parquet partitioned by ``year`` (the calendar year of
+The stored master is Parquet partitioned by ``quote_month`` (``yyyymm`` of
 ``date``; null dates form their own partition).  A merge touches only the
-years present in the incoming batch: those partitions are read, combined
+months present in the incoming batch: those partitions are read, combined
 with the batch, and replaced with dynamic partition overwrite, so the cost
-follows the batch, not the whole table.  The combined rows are checkpointed
-first, which cuts their lineage from the files being replaced.
+follows the batch, not the whole table.  Most quotes arrive the day after
+their date, so a batch mostly rewrites the current month.  The combined
+rows are checkpointed first, which cuts their lineage from the files being
+replaced.
 
 Two merge rules exist:
 
@@ -27,17 +29,23 @@ from pyspark.errors import AnalysisException
 from pricefold.operators.cleaning import reduce_to_master, with_master
 from pricefold.schema import LISTING_KEY, QUOTE_COLUMNS
 from pricefold.session import materialize
-from pricefold.sources.files import write_dataset
+from pricefold.sources.files import cluster_by_partition, write_dataset
 
+MONTH = "quote_month"
 YEAR = "year"
 
 
-def with_year(df: DataFrame) -> DataFrame:
-    return df.select(*QUOTE_COLUMNS).withColumn(YEAR, F.year("date"))
+def quote_month(date_col: str = "date"):
+    """``yyyymm`` of a date as an integer (null for null dates)."""
+    return F.year(date_col) * 100 + F.month(date_col)
+
+
+def with_month(df: DataFrame) -> DataFrame:
+    return df.select(*QUOTE_COLUMNS).withColumn(MONTH, quote_month())
 
 
 def _stored_master(spark: SparkSession, location: str) -> DataFrame | None:
-    """The stored master with its ``year`` column, or None when nothing is stored yet."""
+    """The stored master with its ``quote_month`` column, or None when nothing is stored yet."""
     try:
         return spark.read.parquet(location)
     except AnalysisException:
@@ -50,13 +58,19 @@ def read_master(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_master(df: DataFrame, location: str) -> None:
-    """Replace the whole stored master (all year partitions)."""
-    write_dataset(with_year(df), location, partition_by=[YEAR])
+    """Replace the whole stored master (all month partitions)."""
+    write_dataset(cluster_by_partition(with_month(df), MONTH), location, partition_by=[MONTH])
+
+
+def write_master_by_year(df: DataFrame, location: str) -> None:
+    """Write master partitioned by calendar year of ``date`` (null dates on their own)."""
+    by_year = df.select(*QUOTE_COLUMNS).withColumn(YEAR, F.year("date"))
+    write_dataset(cluster_by_partition(by_year, YEAR), location, partition_by=[YEAR])
 
 
-def _touched_years(batch: DataFrame) -> list:
-    # One value per calendar year in the batch: a few dozen at most.
-    return [r[0] for r in batch.select(YEAR).distinct().collect()]
+def _distinct_values(df: DataFrame, column: str) -> list:
+    # One value per calendar month in the batch: bounded by the calendar.
+    return [r[0] for r in df.select(column).distinct().collect()]
 
 
 def _key_match(left: DataFrame, right: DataFrame):
@@ -68,45 +82,47 @@ def merge_into_master(spark: SparkSession, batch: DataFrame, location: str,
     """Merge quote rows into the stored master at ``location`` by listing key.
 
     ``batch`` is reduced by the master rule first (labelled rows only, one
-    row per key).  Only the year partitions the batch's rows fall in are
-    rewritten; returns those years (null standing for undated rows).  The
-    years come from a label-and-date scan of the batch: the key holds the
-    date, so labelled rows give exactly the years of the reduced batch, and
-    the batch's dedupe runs once, inside the write.
+    row per key).  Only the month partitions the batch's rows fall in are
+    rewritten; returns those months (``yyyymm``, null standing for undated
+    rows).  The months come from a label-and-date scan of the batch: the
+    key holds the date, so labelled rows give exactly the months of the
+    reduced batch, and the batch's dedupe runs once, inside the write.
     """
-    years = touched_years_of(batch.where(F.col("name_original").isNotNull()))
-    if not years:
+    months = touched_months_of(batch.where(F.col("name_original").isNotNull()))
+    if not months:
         return []
-    incoming = with_year(reduce_to_master(batch))
+    incoming = with_month(reduce_to_master(batch))
     stored = _stored_master(spark, location)
     if stored is None:
-        write_master(incoming.drop(YEAR), location)
-        return years
-    existing = stored.where(year_filter(years)).select(*QUOTE_COLUMNS, YEAR)
+        write_dataset(cluster_by_partition(incoming, MONTH), location, partition_by=[MONTH])
+        return months
+    existing = stored.where(partition_filter(MONTH, months)).select(*QUOTE_COLUMNS, MONTH)
     if rule == "replace":
         keys = incoming.select(*LISTING_KEY)
         kept = existing.join(keys, _key_match(existing, keys), "left_anti")
         merged = kept.unionByName(incoming)
     elif rule == "keep_first":
-        merged = with_year(reduce_to_master(existing.drop(YEAR).unionByName(incoming.drop(YEAR))))
+        merged = with_month(
+            reduce_to_master(existing.drop(MONTH).unionByName(incoming.drop(MONTH)))
+        )
     else:
         raise ValueError(f"unknown merge rule {rule!r}")
-    merged = materialize(merged)
-    write_dataset(merged, location, partition_by=[YEAR], only_present_partitions=True)
-    return years
+    merged = materialize(cluster_by_partition(merged, MONTH))
+    write_dataset(merged, location, partition_by=[MONTH], only_present_partitions=True)
+    return months
 
 
-def year_filter(years: list):
-    """Predicate on the ``year`` partition column selecting ``years`` (None = null)."""
-    cond = F.col(YEAR).isin([y for y in years if y is not None])
-    if None in years:
-        cond = cond | F.col(YEAR).isNull()
+def partition_filter(column: str, values: list):
+    """Predicate on a partition column selecting ``values`` (None selects null)."""
+    cond = F.col(column).isin([v for v in values if v is not None])
+    if None in values:
+        cond = cond | F.col(column).isNull()
     return cond
 
 
-def touched_years_of(df: DataFrame) -> list:
-    """Calendar years present in a set of quote rows (null for undated rows)."""
-    return _touched_years(df.select(F.year("date").alias(YEAR)))
+def touched_months_of(df: DataFrame) -> list:
+    """Quote months (``yyyymm``) present in a set of quote rows (null for undated rows)."""
+    return _distinct_values(df.select(quote_month().alias(MONTH)), MONTH)
 
 
 # Equivalent SQL (DuckDB dialect, over a ``price_quotes`` view).

@@ -34,3 +34,15 @@ def read_dataset(spark: SparkSession, location: str, schema=None) -> DataFrame:
 def with_quote_year(df: DataFrame, column: str = "year") -> DataFrame:
     """Add the calendar year of ``date`` as a partition column (null for null dates)."""
     return df.withColumn(column, F.year("date"))
+
+
+def cluster_by_partition(df: DataFrame, column: str) -> DataFrame:
+    """Group rows by a partition column before a partitioned write.
+
+    Written straight from an unrelated shuffle, every task would write one
+    file per partition value it holds (tasks times values files).  The
+    ``rebalance`` hint shuffles by the column and lets AQE size the result:
+    a hot value is split over several tasks, small values share one, so
+    files come out near the advisory partition size.
+    """
+    return df.hint("rebalance", column)

@@ -9,8 +9,9 @@ point without losing or repeating input.
 No watermark is used: a quote is never dropped for arriving late.  The
 master rule keeps the first row per key under a fixed order, which makes
 every merge independent of arrival order; a restated quote simply competes
-with the stored row.  Rollups are recomputed for the quote years a batch
-touched, from the merged master, so they always equal a full rebuild.
+with the stored row.  Rollups are recomputed from the merged master for
+what a batch touched (daily rollups for its quote months, yearly statistics
+for their years), so they always equal a full rebuild.
 """
 
 from __future__ import annotations
@@ -22,10 +23,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pricefold.operators.reports import yearly_trends
 from pricefold.operators.rollups import prices_by_date
 from pricefold.operators.selection import matched_names
-from pricefold.plans.merge import YEAR, merge_into_master, read_master, year_filter
+from pricefold.plans.merge import (
+    MONTH,
+    YEAR,
+    merge_into_master,
+    partition_filter,
+    quote_month,
+    read_master,
+)
 from pricefold.plans.pipelines import parse_archives
 from pricefold.schema import ARCHIVE_SCHEMA, QUOTE_COLUMNS, RAW_QUOTE_SCHEMA
-from pricefold.sources.files import write_dataset
+from pricefold.sources.files import cluster_by_partition, write_dataset
 
 PRICES_BY_DATE = "prices_by_date"
 YEARLY_STATS = "yearly_stats"
@@ -80,21 +88,28 @@ def ingest_archives(archives: DataFrame, sink: str, checkpoint: str,
     return _run(writer, once)
 
 
-def refresh_year_rollups(spark: SparkSession, master_location: str, rollup_root: str,
-                         years: list) -> None:
-    """Recompute the per-year rollups for ``years`` from the stored master."""
-    if not years:
+def refresh_rollups(spark: SparkSession, master_location: str, rollup_root: str,
+                    months: list) -> None:
+    """Recompute the rollups a merge touched, from the stored master.
+
+    The daily rollup is partitioned by quote month like master, so only
+    ``months`` are rewritten.  Yearly statistics are partitioned by year and
+    rewritten for the years containing those months.
+    """
+    if not months:
         return
-    master = read_master(spark, master_location).withColumn(YEAR, F.year("date"))
-    master = master.where(year_filter(years))
-    daily = prices_by_date(master.drop(YEAR)).withColumn(YEAR, F.year("date"))
-    write_dataset(daily, f"{rollup_root}/{PRICES_BY_DATE}", partition_by=[YEAR],
+    stored = spark.read.parquet(master_location)
+    in_months = stored.where(partition_filter(MONTH, months)).select(*QUOTE_COLUMNS)
+    daily = prices_by_date(in_months).withColumn(MONTH, quote_month())
+    daily = cluster_by_partition(daily, MONTH)
+    write_dataset(daily, f"{rollup_root}/{PRICES_BY_DATE}", partition_by=[MONTH],
                   only_present_partitions=True)
-    dated = [y for y in years if y is not None]
-    if dated:
-        stats = yearly_trends(master.where(F.col(YEAR).isNotNull()).drop(YEAR))
-        write_dataset(stats, f"{rollup_root}/{YEARLY_STATS}", partition_by=[YEAR],
-                      only_present_partitions=True)
+    years = sorted({m // 100 for m in months if m is not None})
+    if years:
+        in_years = stored.where(F.floor(F.col(MONTH) / 100).isin(years)).select(*QUOTE_COLUMNS)
+        stats = cluster_by_partition(yearly_trends(in_years), YEAR)
+        write_dataset(stats, f"{rollup_root}/{YEARLY_STATS}",
+                      partition_by=[YEAR], only_present_partitions=True)
 
 
 def maintain_master(spark: SparkSession, quotes: DataFrame, master_location: str,
@@ -103,16 +118,16 @@ def maintain_master(spark: SparkSession, quotes: DataFrame, master_location: str
     """Keyed upsert of a quote stream into the stored master (and its rollups).
 
     Each micro-batch is reduced by the master rule and merged with the
-    touched year partitions under the keep-first rule.  Replaying a batch
+    touched month partitions under the keep-first rule.  Replaying a batch
     after a failure merges the same rows again, which changes nothing.
     """
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.select(*QUOTE_COLUMNS).persist()
         try:
-            years = merge_into_master(spark, batch, master_location, rule="keep_first")
+            months = merge_into_master(spark, batch, master_location, rule="keep_first")
             if rollup_root:
-                refresh_year_rollups(spark, master_location, rollup_root, years)
+                refresh_rollups(spark, master_location, rollup_root, months)
         finally:
             batch.unpersist()
 
@@ -130,7 +145,7 @@ def maintain_master_from_archives(spark: SparkSession, archives: DataFrame, mast
 
 def current_prices_by_date(spark: SparkSession, rollup_root: str) -> DataFrame:
     """The maintained daily rollup (``date, name, avg_price, avg_max, avg_min``)."""
-    return spark.read.parquet(f"{rollup_root}/{PRICES_BY_DATE}").drop(YEAR)
+    return spark.read.parquet(f"{rollup_root}/{PRICES_BY_DATE}").drop(MONTH)
 
 
 def current_watchlist_trends(spark: SparkSession, master_location: str, rollup_root: str,

@@ -48,8 +48,8 @@ def test_partitioned_master_reads_one_year(spark, tmp_path):
 
     m = q.master(spark, tables("sf0.001"))
     location = str(tmp_path / "by_year")
-    merge.write_master(m, location)
-    merge.write_master(m, location)
+    merge.write_master_by_year(m, location)
+    merge.write_master_by_year(m, location)
     back = spark.read.parquet(location)
     assert back.count() == m.count()
     one = back.where(F.col("year") == 2020).drop("year")
