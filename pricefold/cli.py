@@ -94,11 +94,11 @@ def parser() -> argparse.ArgumentParser:
                     help="keep running instead of stopping once the landed files are done")
 
     sm = sub.add_parser("stream-master",
-                        help="keep master (and per-year rollups) current from landed quote files")
+                        help="keep master (and its rollups) current from landed quote files")
     sm.add_argument("landing")
     sm.add_argument("master")
     sm.add_argument("checkpoint")
-    sm.add_argument("--rollups", help="folder for the per-year daily and yearly rollups")
+    sm.add_argument("--rollups", help="folder for the daily and yearly rollups")
     sm.add_argument("--archives", action="store_true",
                     help="the landing folder holds zip archives rather than Parquet quotes")
     sm.add_argument("--continuous", action="store_true")
