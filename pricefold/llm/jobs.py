@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefold.llm import contamination, line_rules, near_duplicates
+from pricefold.llm import contamination, line_rules, near_duplicates, personal_data
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-copies among the documents, by two-word shingles."""
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"), width=2)
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data and secrets in every document: counts and a digest of the strict formats, all spans."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", personal_data.find_private(F.col("text")).alias("found"))
+    strict = F.filter("found", lambda span: span["strict"])
+    kinds = F.transform(strict, lambda span: span["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    ]
+    digest = F.sha2(personal_data.span_list(strict), 256).alias("base_sha256")
+    return docs.select("doc_id", *counts, digest, personal_data.span_list(F.col("found")).alias("spans"))

@@ -25,7 +25,8 @@ from pricefold.llm.shingles import WordHashes, shingles, universal_hashes
 BANDS, ROWS = 24, 4
 # Signatures further below the threshold than five standard deviations rule a pair out.
 MARGIN = 0.2
-LEADER_PASSES = 3
+# Leaders per bucket in each pass; the last pass compares all that is left.
+PASSES = (1, 8, None)
 
 
 def shingle_set(words: WordHashes, text: bytes | None, width: int) -> np.ndarray:
@@ -68,11 +69,20 @@ def signer(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return sign
 
 
-def linker(width: int, percent: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
+def linker(width: int, percent: int) -> Callable[[pa.Array, pa.Array, pa.Array, pa.Array], pa.Array]:
+    """Compare pairs of texts: first their signatures, then their whole shingle sets."""
+    enough = (percent / 100 - MARGIN) * BANDS * ROWS
+
+    def linked(left: pa.Array, right: pa.Array, minima: pa.Array, others: pa.Array) -> pa.Array:
         words, result = WordHashes(), []
-        for a, b in zip(left.cast(pa.binary()).to_pylist(), right.cast(pa.binary()).to_pylist()):
-            a, b = shingle_set(words, a, width), shingle_set(words, b, width)
+        signatures = [x.flatten().to_numpy().reshape(-1, BANDS * ROWS) for x in (minima, others)]
+        near = (signatures[0] == signatures[1]).sum(axis=1) >= enough if len(left) else []
+        texts = zip(near, left.cast(pa.binary()), right.cast(pa.binary()))
+        for close, a, b in texts:
+            if not close:
+                result.append(False)
+                continue
+            a, b = shingle_set(words, a.as_py(), width), shingle_set(words, b.as_py(), width)
             shared = len(np.intersect1d(a, b, assume_unique=True))
             result.append(100 * shared >= percent * (len(a) + len(b) - shared))
         return pa.array(result, pa.bool_())
@@ -96,38 +106,29 @@ def shared_buckets(classes: DataFrame) -> DataFrame:
     return members.select("bucket", "id").join(crowds, "id").checkpoint()
 
 
-def open_pairs(members: DataFrame, labels: DataFrame, number: int) -> DataFrame:
+def open_pairs(members: DataFrame, labels: DataFrame, leaders: int | None) -> DataFrame:
     """Pairs of members of a bucket that are not in one component yet.
 
-    The first passes pair each member with one leader of the bucket: the most
-    crowded member, then others by a hash.  The last gives every pair left.
+    Each member is paired with ``leaders`` members of its bucket: one is the most
+    crowded, more are drawn by a hash.  None gives every pair that is left.
     """
     placed = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    order = F.col("crowd") if number == 0 else F.xxhash64("id", F.lit(number))
-    leaders = (
+    orders = [F.struct("crowd", "id"), *[F.xxhash64("id", F.lit(k)) for k in range(1, leaders or 1)]]
+    chosen = (
         placed.groupBy("bucket")
         .agg(
-            F.max_by(F.struct("id", "component"), F.struct(order, "id")).alias("leader"),
+            F.array_distinct(F.array(*[F.max_by(F.struct("id", "component"), order) for order in orders])).alias("chosen"),
             F.min("component").alias("least"),
             F.max("component").alias("most"),
         )
         .where("least <> most")
-        .select("bucket", F.col("leader.id").alias("other"), F.col("leader.component").alias("its"))
     )
-    if number >= LEADER_PASSES:
-        others = placed.select("bucket", F.col("id").alias("other"), F.col("component").alias("its"))
-        leaders = others.join(leaders.select("bucket"), "bucket", "left_semi")
-    pairs = placed.join(leaders, "bucket").where("component <> its")
-    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-
-
-def alike(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose signatures agree in about as many places as the threshold asks for."""
-    left = signatures.select(F.col("id").alias("a"), F.col("minima").alias("left"))
-    right = signatures.select(F.col("id").alias("b"), F.col("minima").alias("right"))
-    same = F.size(F.filter(F.zip_with("left", "right", lambda x, y: x == y), lambda equal: equal))
-    enough = same >= (percent / 100 - MARGIN) * BANDS * ROWS
-    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
+    if leaders:
+        others = chosen.select("bucket", F.explode("chosen").alias("other"))
+    else:
+        others = placed.join(chosen, "bucket", "left_semi").select("bucket", F.struct("id", "component").alias("other"))
+    pairs = placed.join(others, "bucket").where("component <> other.component")
+    return pairs.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -149,27 +150,22 @@ def near_duplicates(
     copies = filled.groupBy("set_key", "n_shingles").agg(F.min("id").alias("first"))
     firsts = filled.join(copies, ["set_key", "n_shingles"]).where("id = first").select("id", "minima")
     members = shared_buckets(firsts)
-    suspects = members.select("id").distinct()
-    signatures = firsts.join(suspects, "id", "left_semi").checkpoint()
-    texts = texts.join(suspects, "id", "left_semi").checkpoint()
+    suspects = members.select("id").distinct().join(firsts, "id")
+    texts = texts.join(suspects, "id").checkpoint()
+    left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"), F.col("minima").alias("minima"))
+    right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"), F.col("minima").alias("others"))
+    linked = F.arrow_udf(linker(width, percent), "boolean").asNondeterministic()
 
     spark = docs.sparkSession
-    links = tested = spark.createDataFrame([], "a bigint, b bigint")
+    links = spark.createDataFrame([], "a bigint, b bigint")
     labels = spark.createDataFrame([], "id bigint, component bigint")
-    linked = F.arrow_udf(linker(width, percent), "boolean").asNondeterministic()
-    for number in range(LEADER_PASSES + 1):
-        pairs = open_pairs(members, labels, number).join(tested, ["a", "b"], "left_anti").checkpoint()
-        if pairs.isEmpty():
-            continue
-        tested = tested.union(pairs)
-        both = (
-            alike(pairs, signatures, percent)
-            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
-        )
-        confirmed = both.select("a", "b", linked("left", "right").alias("linked")).where("linked").select("a", "b")
-        links = links.union(confirmed.checkpoint())
-        labels = connected_components(links).select(F.col("node").alias("id"), "component").checkpoint()
+    for leaders in PASSES:
+        pairs = open_pairs(members, labels, leaders).join(left, "a").join(right, "b")
+        judged = pairs.select("a", "b", linked("left", "right", "minima", "others").alias("linked"))
+        found = judged.where("linked").select("a", "b").checkpoint()
+        if not found.isEmpty():
+            links = links.union(found)
+            labels = connected_components(links).select(F.col("node").alias("id"), "component")
 
     known = copies.join(labels.withColumnRenamed("id", "first"), "first", "left")
     known = known.select("set_key", "n_shingles", F.coalesce("component", "first").alias("component"))
