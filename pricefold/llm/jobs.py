@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefold.llm import contamination, line_rules, near_duplicates, personal_data
+from pricefold.llm import (
+    bpe,
+    contamination,
+    grading,
+    line_rules,
+    near_duplicates,
+    personal_data,
+    shards,
+    token_counts,
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of the line rules for every document."""
     judged = line_rules.judge_lines(table(spark, tables_dir, "documents"))
@@ -42,3 +58,40 @@ def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     digest = F.sha2(personal_data.span_list(strict), 256).alias("base_sha256")
     return docs.select("doc_id", *counts, digest, personal_data.span_list(F.col("found")).alias("spans"))
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded and decoded again, as digests."""
+    return bpe.token_digests(table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def token_counts_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 2048 tokens."""
+    docs = table(spark, tables_dir, "documents")
+    counted = docs.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.count_tokens(F.col("text"), tokenizer_path("word_bpe_49k.json")).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes."""
+    dealt = shards.shard(table(spark, tables_dir, "documents"))
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document: 0 toxic, 1 of low quality, 2 good; good ones are kept."""
+    docs = table(spark, tables_dir, "documents")
+    grade = F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality"))
+    model = grading.train(docs, table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade")), grades=3)
+    graded = docs.select("doc_id", grading.tail_chances(F.col("text"), model, docs).alias("tails"))
+    low, good = F.col("tails")[0], F.col("tails")[1]
+    return graded.select(
+        "doc_id", (low + good).alias("expected_grade"), low.alias("p_not_toxic"), good.alias("p_good"), (good >= 0.5).alias("kept")
+    )
