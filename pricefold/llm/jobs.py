@@ -13,6 +13,7 @@ from pricefold.llm import (
     grading,
     line_rules,
     near_duplicates,
+    page_text,
     personal_data,
     shards,
     token_counts,
@@ -95,3 +96,9 @@ def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graded.select(
         "doc_id", (low + good).alias("expected_grade"), low.alias("p_not_toxic"), good.alias("p_good"), (good >= 0.5).alias("kept")
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", page_text.main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
