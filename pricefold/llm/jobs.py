@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricefold.llm import (
     bpe,
     contamination,
+    context_mixing,
     grading,
     line_rules,
     near_duplicates,
@@ -102,3 +103,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = table(spark, tables_dir, "pages").select("page_id", "url", page_text.main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model learnt from four fifths of them."""
+    return context_mixing.score_texts(table(spark, tables_dir, "documents"))
