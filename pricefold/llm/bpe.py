@@ -22,9 +22,17 @@ from pricefold.llm.word_table import Block, fold_answers, place, words_asked
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
+WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+ASCII_WORD = re.compile(rb"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
+# White space beyond ASCII, in UTF-8; few texts have any.
+WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2(?:\x80[\x80-\x8a\xa8\xa9\xaf]|\x81\x9f)|\xe3\x80\x80")
+
+
 def split_before_space(text: bytes) -> list[bytes]:
     """Words with the white space before them; encoded apart, they give the text's tokens."""
-    return [word.encode() for word in re.findall(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+", text.decode())]
+    if WIDE_SPACE.search(text):
+        return [word.encode() for word in WORD.findall(text.decode())]
+    return ASCII_WORD.findall(text)
 
 
 def piece_bytes(tokenizer: dict) -> list[bytes]:
@@ -43,6 +51,10 @@ def piece_bytes(tokenizer: dict) -> list[bytes]:
     return pieces
 
 
+# Words whose ids are in memory together.
+WORDS_AT_ONCE = 1_000_000
+
+
 def sliced(values: pa.Array, ends: np.ndarray) -> list[memoryview]:
     """The joined bytes of the values up to each end, from the one before."""
     if not len(values):
@@ -94,22 +106,36 @@ def tokenized(docs: DataFrame, tokenizer_file: str, doc_id: str, text: str, dige
     placed = place(docs, doc_id, text)
     answers = encoded_words(words_asked(placed, split_before_space), content)
 
-    def fold(rows: pa.Table, block: Block, found: pa.Array) -> pa.Table:
-        lengths = np.array([len(a) // 4 for a in found.to_pylist()], np.int64)
-        joined = found.cast(pa.large_binary()).take(pa.array(block.codes))
+    numbers = pa.array([b"%d," % k for k in range(len(pieces.value))], pa.large_binary()) if digests else None
+
+    def join(found: pa.Array, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[memoryview]]:
+        """Ids of some texts in a row, where each text ends, and the bytes each decodes to."""
+        joined = found.take(pa.array(codes))
         ids = np.frombuffer(b"".join(sliced(joined, np.array([len(joined)]))), np.int32)
-        counts = np.concatenate([[0], np.cumsum(lengths[block.codes])])
-        ends = counts[np.cumsum(block.counts)]
-        texts = sliced(pa.array(pieces.value, pa.large_binary()).take(pa.array(ids)), ends)
-        sizes = np.diff(ends, prepend=0)
-        if not digests:
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
-            decoded = [bytes(t).decode("utf-8", "replace") for t in texts]
-            return pa.table({"id": rows.column("id"), "ids": lists, "decoded": pa.array(decoded, pa.string())})
-        numbers = pa.array([b"%d," % k for k in range(len(pieces.value))], pa.large_binary())
-        listed = [hashlib.sha256(t[:-1]).hexdigest() for t in sliced(numbers.take(pa.array(ids)), ends)]
-        decoded = [hashlib.sha256(t).hexdigest() for t in texts]
-        return pa.table({"id": rows.column("id"), "n": sizes, "ids": listed, "decoded": decoded})
+        lengths = np.diff(np.frombuffer(joined.buffers()[1], np.int64)[: len(joined) + 1]) // 4
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)]
+        return ids, ends, sliced(pa.array(pieces.value, pa.large_binary()).take(pa.array(ids)), ends)
+
+    def fold(rows: pa.Table, block: Block, found: pa.Array) -> pa.Table:
+        found = found.cast(pa.large_binary())
+        ends = np.cumsum(block.counts)
+        sizes, listed, decoded = [], [], []
+        # A part of the block at a time, to hold its ids in memory but once.
+        cuts = np.searchsorted(ends, range(WORDS_AT_ONCE, int(ends[-1]), WORDS_AT_ONCE)).tolist()
+        cuts = sorted({0, *cuts, len(ends)})
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            codes = block.codes[ends[first] - block.counts[first] : ends[last - 1]]
+            ids, stops, texts = join(found, codes, block.counts[first:last])
+            sizes.append(np.diff(stops, prepend=0))
+            if digests:
+                listed += [hashlib.sha256(t[:-1]).hexdigest() for t in sliced(numbers.take(pa.array(ids)), stops)]
+                decoded += [hashlib.sha256(t).hexdigest() for t in texts]
+            else:
+                listed += np.split(ids, stops[:-1])
+                decoded += [bytes(t).decode("utf-8", "replace") for t in texts]
+        ids = pa.array(listed, pa.string() if digests else pa.list_(pa.int32()))
+        columns = {"id": rows.column("id"), "n": np.concatenate(sizes), "ids": ids, "decoded": pa.array(decoded, pa.string())}
+        return pa.table(columns if digests else {k: v for k, v in columns.items() if k != "n"})
 
     schema = "id bigint, n bigint, ids string, decoded string" if digests else "id bigint, ids array<int>, decoded string"
     result = fold_answers(placed, answers, split_before_space, fold, schema)

@@ -31,6 +31,11 @@ def fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), total).first())
 
 
+def save_links(links: DataFrame) -> DataFrame:
+    """Save a table of ids to the checkpoint folder, in no more files than there are cores."""
+    return links.coalesce(links.sparkSession.sparkContext.defaultParallelism).checkpoint()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links(a, b)``; a component is named by its least node.
 
@@ -39,10 +44,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint folder after each pair of steps; the number of passes grows with
     the logarithm of the number of nodes.  Loops are ignored.
     """
-    links = links.where("a <> b").checkpoint()
+    links = save_links(links.where("a <> b"))
     before, now = None, fingerprint(links)
     while now != before:
-        links = small_star(large_star(links)).checkpoint()
+        links = save_links(small_star(large_star(links)))
         before, now = now, fingerprint(links)
     nodes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.union(links.select("b", "b")).distinct()

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricefold.llm.components import connected_components
+from pricefold.llm.components import connected_components, save_links
 from pricefold.llm.shingles import WordHashes, shingles, universal_hashes
 
 # Two sets of similarity 0.8 share no band with a probability of 3 in a million.
@@ -26,7 +26,7 @@ BANDS, ROWS = 24, 4
 # Signatures further below the threshold than five standard deviations rule a pair out.
 MARGIN = 0.2
 # Leaders per bucket in each pass; the last pass compares all that is left.
-PASSES = (1, 8, None)
+PASSES = (1, 16, None)
 
 
 def shingle_set(words: WordHashes, text: bytes | None, width: int) -> np.ndarray:
@@ -101,9 +101,9 @@ def shared_buckets(classes: DataFrame) -> DataFrame:
     ]
     placed = classes.select("id", F.explode(F.array(*bands)).alias("bucket"))
     filled = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = placed.join(filled, "bucket").checkpoint()
+    members = save_links(placed.join(filled, "bucket"))
     crowds = members.groupBy("id").agg(F.sum("n").alias("crowd"))
-    return members.select("bucket", "id").join(crowds, "id").checkpoint()
+    return save_links(members.select("bucket", "id").join(crowds, "id"))
 
 
 def open_pairs(members: DataFrame, labels: DataFrame, leaders: int | None) -> DataFrame:
@@ -162,10 +162,10 @@ def near_duplicates(
     for leaders in PASSES:
         pairs = open_pairs(members, labels, leaders).join(left, "a").join(right, "b")
         judged = pairs.select("a", "b", linked("left", "right", "minima", "others").alias("linked"))
-        found = judged.where("linked").select("a", "b").checkpoint()
+        found = save_links(judged.where("linked").select("a", "b"))
         if not found.isEmpty():
             links = links.union(found)
-            labels = connected_components(links).select(F.col("node").alias("id"), "component")
+            labels = save_links(connected_components(links)).select(F.col("node").alias("id"), "component")
 
     known = copies.join(labels.withColumnRenamed("id", "first"), "first", "left")
     known = known.select("set_key", "n_shingles", F.coalesce("component", "first").alias("component"))
