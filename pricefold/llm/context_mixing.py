@@ -27,7 +27,7 @@ from pricefold.llm.word_table import Block, fold_answers, place, words_asked
 
 WORD = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
 # Bits of the slot number of each context's table, from the shortest context to the longest.
-SLOT_BITS = (12, 17, 20, 21, 22)
+SLOT_BITS = (12, 16, 18, 19, 20)
 CONTEXTS = len(SLOT_BITS)
 GATES = 64
 PRIOR = 0.4
@@ -75,12 +75,13 @@ def bits_of(words: list[bytes]) -> Bits:
 
     shifts = np.arange(7, -1, -1, dtype=np.uint64)
     sent = (data[:, None] >> shifts) & np.uint64(1)
-    node = (data[:, None] | np.uint64(256)) >> (shifts + np.uint64(1))
-    slots = (contexts[:, :, None] + node * np.uint64(0xD6E8FEB86659FD93)) * np.uint64(0xBF58476D1CE4E5B9)
+    node = ((data[:, None] | np.uint64(256)) >> (shifts + np.uint64(1))).astype(np.uint32)
+    short = (contexts >> np.uint64(32)).astype(np.uint32)
+    slots = (short[:, :, None] ^ (node * np.uint32(0x9E3779B1))) * np.uint32(0x85EBCA6B)
     gates = near[:, None] * np.uint64(8) + np.arange(8, dtype=np.uint64)
     return Bits(
         sent.ravel().astype(bool),
-        (slots >> (64 - np.array(SLOT_BITS, np.uint64))[:, None, None]).reshape(CONTEXTS, -1).astype(np.int32),
+        (slots >> (32 - np.array(SLOT_BITS, np.uint32))[:, None, None]).reshape(CONTEXTS, -1).astype(np.int32),
         gates.ravel().astype(np.int32),
         np.repeat(word, 8),
     )
@@ -100,18 +101,16 @@ def chunks(words: list[bytes]) -> Iterator[slice]:
 
 def count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often a 0 and a 1 was sent in each slot, as one row for each context and bit."""
-    counts = [[np.zeros(2**size, np.float32) for _ in range(2)] for size in SLOT_BITS]
+    counts = [np.zeros(2 * 2**size) for size in SLOT_BITS]
     for batch in batches:
         words, uses = batch.column("word").to_pylist(), batch.column("uses").to_numpy().astype(float)
         for part in chunks(words):
             bits = bits_of(words[part])
             weights = uses[part][bits.word]
-            for k in range(CONTEXTS):
-                for bit in (0, 1):
-                    chosen = bits.sent == bit
-                    np.add.at(counts[k][bit], bits.slots[k][chosen], weights[chosen].astype(np.float32))
+            for slots, table in zip(bits.slots, counts):
+                table += np.bincount(2 * slots + bits.sent, weights, len(table))
     keys = [2 * k + bit for k in range(CONTEXTS) for bit in (0, 1)]
-    rows = [table.tobytes() for tables in counts for table in tables]
+    rows = [table[bit::2].astype(np.float32).tobytes() for table in counts for bit in (0, 1)]
     yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), pa.array(rows, pa.binary())], ["key", "counts"])
 
 
