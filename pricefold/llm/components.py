@@ -32,8 +32,8 @@ def fingerprint(links: DataFrame) -> tuple:
 
 
 def save_links(links: DataFrame) -> DataFrame:
-    """Save a table of ids to the checkpoint folder, in no more files than there are cores."""
-    return links.coalesce(links.sparkSession.sparkContext.defaultParallelism).checkpoint()
+    """Save a table of ids to the checkpoint folder; it is read again by no more tasks than there are cores."""
+    return links.checkpoint().coalesce(links.sparkSession.sparkContext.defaultParallelism)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

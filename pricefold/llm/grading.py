@@ -20,8 +20,9 @@ from pricefold.llm.shingles import WordHashes, letters_and_digits
 SLOTS = 2**18
 # Rated documents that the driver fits the weights on.
 SAMPLE = 8_000
-# Least slope, as a part of all examples, that moves a weight away from zero.
-PRUNED = 0.003
+# Least slope that moves a weight away from zero, times the root of the number of
+# examples: what a word without any bearing on the grade shows by chance.
+PRUNED = 0.2
 
 
 def marks(word: bytes) -> bytes:
@@ -50,7 +51,7 @@ class OrdinalRegression:
         self.weights = np.zeros(SLOTS)
         self.thresholds = np.linspace(-1, 1, grades - 1)
 
-    def fit(self, traits: list[np.ndarray], grades: np.ndarray, steps: int = 300, rate: float = 0.1) -> OrdinalRegression:
+    def fit(self, traits: list[np.ndarray], grades: np.ndarray, steps: int = 300, rate: float = 0.5) -> OrdinalRegression:
         """Full-batch descent with a step of its own for each weight (Adagrad).
 
         In the first half of the steps, weights whose slope stays under ``PRUNED``
@@ -68,7 +69,7 @@ class OrdinalRegression:
         squares, moved = np.full(SLOTS, 1e-12), np.full(len(self.thresholds), 1e-12)
         for number in range(steps):
             held = self.weights == 0 if number >= steps // 2 else np.zeros(SLOTS, bool)
-            pruned = PRUNED if number < steps // 2 else 0
+            pruned = PRUNED / len(traits) ** 0.5 if number < steps // 2 else 0
             score = np.bincount(row, self.weights[slots], len(traits))
             error = (logistic(score[:, None] - self.thresholds) - passed) * balance[:, None]
             slope = np.bincount(slots, error.sum(axis=1)[row], SLOTS)
