@@ -15,7 +15,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from pricefold.plans import pipelines
-from pricefold.schema import DEFAULT_KEYWORDS, RAW_QUOTE_COLUMNS
+from pricefold.schema import RAW_QUOTE_COLUMNS
 from pricefold.session import build_session
 from pricefold.sources.archives import read_archive_files, stream_archive_files
 from pricefold.sources.csv import read_quote_csv
@@ -32,12 +32,6 @@ def _raw_quotes(spark: SparkSession, location: str, fmt: str) -> DataFrame:
     raise ValueError(f"unknown input format {fmt!r}")
 
 
-def _keywords(spark: SparkSession, location: str | None) -> DataFrame:
-    if location:
-        return read_dataset(spark, location)
-    return spark.createDataFrame([(k,) for k in DEFAULT_KEYWORDS], "keyword string")
-
-
 def _connection(args) -> dict[str, str]:
     props = {}
     if args.user:
@@ -83,7 +77,7 @@ def parser() -> argparse.ArgumentParser:
     r = sub.add_parser("reports", help="master + keywords -> report tables")
     r.add_argument("master")
     r.add_argument("output")
-    r.add_argument("--keywords", help="Parquet dataset with a keyword column")
+    r.add_argument("--keywords", required=True, help="Parquet dataset with a keyword column")
 
     si = sub.add_parser("stream-archives",
                         help="append parsed rows of newly landed archives to a Parquet sink")
@@ -107,7 +101,7 @@ def parser() -> argparse.ArgumentParser:
     e.add_argument("archives")
     e.add_argument("staged")
     e.add_argument("reports")
-    e.add_argument("--keywords")
+    e.add_argument("--keywords", required=True, help="Parquet dataset with a keyword column")
     db(e)
     return p
 
@@ -126,7 +120,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
                                      args.table_prefix, args.nan_as_null))
     elif args.job == "reports":
         _print(pipelines.run_reports(spark, read_dataset(spark, args.master),
-                                     _keywords(spark, args.keywords), args.output))
+                                     read_dataset(spark, args.keywords), args.output))
     elif args.job == "stream-archives":
         query = streams.ingest_archives(stream_archive_files(spark, args.landing), args.sink,
                                         args.checkpoint, once=not args.continuous)
@@ -144,7 +138,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         query.awaitTermination()
     elif args.job == "refresh":
         _print(pipelines.run_refresh(spark, read_archive_files(spark, args.archives),
-                                     _keywords(spark, args.keywords), args.staged, args.reports,
+                                     read_dataset(spark, args.keywords), args.staged, args.reports,
                                      args.url, _connection(args), args.table_prefix,
                                      args.nan_as_null))
     return 0

@@ -61,10 +61,10 @@ def title_case(c: Column | str) -> Column:
     at word starts, each piece's first character is title-cased, and the
     pieces are joined again, all in the JVM.
     """
-    pieces = F.split(F.lower(_col(c)), _WORD_START)
+    pieces = F.split(_col(c), _WORD_START)
     titled = F.transform(
         pieces,
-        lambda p: F.concat(F.initcap(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30)),
+        lambda p: F.concat(F.initcap(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
     )
     return F.array_join(titled, "")
 

@@ -8,20 +8,12 @@ request table is never joined or shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefold.functions import fill_template
 
-DEFAULT_PROMPT_TEMPLATE = (
-    "Suggest one practical home recipe that fits a budget of {budget}. "
-    "Prefer ingredients from this list of commodities on today's price board: "
-    "{commodities}. Give the recipe name, the main ingredients with rough costs, "
-    "short cooking steps and the estimated total cost."
-)
+DEFAULT_PROMPT_TEMPLATE = "Budget: {budget}. On sale: {commodities}. What can I cook?"
 
 
 def budget_prompts(requests: DataFrame, summary: DataFrame,
@@ -52,29 +44,6 @@ def budget_rejects(requests: DataFrame) -> DataFrame:
     )
 
 
-def recipe_suggestions(prompts: DataFrame,
-                       generate: Callable[[list[str]], list[str]]) -> DataFrame:
-    """Ask a text-generation client for one suggestion per prompt, on the executors.
-
-    ``generate`` receives a batch of prompts and returns one text per prompt;
-    it must be picklable (it runs inside the tasks) and should handle its
-    own retries and rate limits.  Failures give a null suggestion for that
-    batch's rows rather than failing the job.
-    """
-
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            try:
-                texts = list(generate(pdf["prompt"].tolist()))
-            except Exception:
-                texts = [None] * len(pdf)
-            yield pd.DataFrame({"request_id": pdf["request_id"], "recommendation": texts})
-
-    return prompts.select("request_id", "prompt").mapInPandas(
-        call, "request_id long, recommendation string"
-    )
-
-
 # Equivalent SQL (DuckDB dialect, over a ``budget_requests`` view).
 
 BUDGET_REJECTS_SQL = """

@@ -1,11 +1,8 @@
 """Selections over master: the keyword watchlist, the latest year and name search.
 
-Keyword matching is a theta join (``lower(name)`` contains ``lower(keyword)``)
-between the distinct commodity names and the keyword table, so the nested
-loop only ever sees names, never quote rows.  The keyword table is counted
-before it is broadcast; a keyword list beyond the limit is matched exactly
-by an equi-join on the substrings of each name instead, which shuffles but
-never broadcasts an unbounded table.
+Keyword matching works on the distinct commodity names, never on quote rows:
+each name's substrings of the lengths that keywords have are equi-joined with the
+keyword table, which neither compares all pairs nor relies on a small table.
 """
 
 from __future__ import annotations
@@ -17,8 +14,6 @@ from pricefold.operators.cleaning import with_master
 from pricefold.operators.ranking import global_rank
 from pricefold.schema import QUOTE_COLUMNS
 
-MAX_BROADCAST_KEYWORDS = 100_000
-
 
 def usable_keywords(keywords: DataFrame, column: str = "keyword") -> DataFrame:
     """Keyword values that are neither null nor empty, with their lower case."""
@@ -36,60 +31,31 @@ def catalog_names(master: DataFrame) -> DataFrame:
 def _substring_pairs(names: DataFrame, kw: DataFrame) -> DataFrame:
     """Exact (name, keyword) matches via substrings of each lower-cased name.
 
-    Only substring lengths that some keyword has are generated, so each name
-    yields at most ``len(name) * (max_len - min_len + 1)`` candidates.
+    Only substring lengths that some keyword has are generated.
     """
-    bounds = kw.agg(
-        F.min(F.length("keyword_lower")).alias("lo"), F.max(F.length("keyword_lower")).alias("hi")
-    ).first()
-    if bounds is None or bounds["lo"] is None:
-        return names.select("name", F.lit(None).cast("string").alias("keyword")).where(F.lit(False))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    lengths = kw.agg(F.collect_set(F.length("keyword_lower"))).scalar()
     subs = F.expr(
-        "array_distinct(flatten(transform(sequence(1, length(__ln)), i -> "
-        f"transform(filter(sequence({lo}, {hi}), l -> i + l - 1 <= length(__ln)), "
-        "l -> substring(__ln, i, l)))))"
+        "array_distinct(flatten(transform(filter(__lengths, l -> l <= length(__ln)), "
+        "l -> transform(sequence(1, length(__ln) - l + 1), i -> substring(__ln, i, l)))))"
     )
-    exploded = names.select("name", F.lower("name").alias("__ln")).where(
-        F.length("__ln") >= lo
-    ).select("name", F.explode(subs).alias("keyword_lower"))
+    lowered = names.select("name", F.lower("name").alias("__ln"), lengths.alias("__lengths"))
+    exploded = lowered.select("name", F.explode(subs).alias("keyword_lower"))
     return exploded.join(kw, "keyword_lower").select("name", "keyword")
 
 
-def keyword_pairs(master: DataFrame, keywords: DataFrame,
-                  max_broadcast_keywords: int = MAX_BROADCAST_KEYWORDS) -> DataFrame:
+def keyword_pairs(master: DataFrame, keywords: DataFrame) -> DataFrame:
     """Every distinct (keyword, name) pair where the name contains the keyword, ignoring case.
 
     Keywords are literal substrings: no wildcards, no trimming.  Keywords that
     differ in case or spaces stay separate rows.
     """
-    names = catalog_names(master)
-    kw = usable_keywords(keywords).distinct()
-    n_kw = kw.limit(max_broadcast_keywords + 1).count()
-    if n_kw <= max_broadcast_keywords:
-        pairs = names.join(
-            F.broadcast(kw), F.lower(names["name"]).contains(kw["keyword_lower"]), "inner"
-        ).select("keyword", "name")
-    else:
-        pairs = _substring_pairs(names, kw)
+    pairs = _substring_pairs(catalog_names(master), usable_keywords(keywords).distinct())
     return pairs.select("keyword", "name").distinct()
 
 
-def matched_names(master: DataFrame, keywords: DataFrame,
-                  max_broadcast_keywords: int = MAX_BROADCAST_KEYWORDS) -> DataFrame:
+def matched_names(master: DataFrame, keywords: DataFrame) -> DataFrame:
     """Distinct commodity names containing any keyword, ignoring case (no rank)."""
-    names = catalog_names(master)
-    kw = usable_keywords(keywords).select("keyword_lower").distinct()
-    n_kw = kw.limit(max_broadcast_keywords + 1).count()
-    if n_kw <= max_broadcast_keywords:
-        # Broadcast nested-loop semi join: each name is kept once, however
-        # many keywords it matches.
-        return names.join(
-            F.broadcast(kw), F.lower(names["name"]).contains(kw["keyword_lower"]), "left_semi"
-        )
-    return _substring_pairs(names, kw.withColumn("keyword", F.col("keyword_lower"))).select(
-        "name"
-    ).distinct()
+    return keyword_pairs(master, keywords).select("name").distinct()
 
 
 def keyword_match(master: DataFrame, keywords: DataFrame) -> DataFrame:

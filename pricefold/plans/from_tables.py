@@ -415,17 +415,18 @@ def end_to_end_refresh(spark, tables_dir):
 
 
 # Streams ------------------------------------------------------------------
+# A path with a pattern is read alike whether the table is one file or a folder of files.
 
 def incremental_archive_ingest(spark, tables_dir):
     sink = scratch_location(spark, "parsed-quotes")
-    stream = streams.stream_archive_table_files(spark, tables_dir, "quote_archives.parquet")
+    stream = streams.stream_archive_table_files(spark, f"{tables_dir}/quote_archives.parque[t]")
     streams.ingest_archives(stream, sink, f"{sink}-checkpoint")
     return files.read_dataset(spark, sink)
 
 
 def streaming_archive_master(spark, tables_dir):
     location = scratch_location(spark, "master")
-    stream = streams.stream_archive_table_files(spark, tables_dir, "quote_archives.parquet")
+    stream = streams.stream_archive_table_files(spark, f"{tables_dir}/quote_archives.parque[t]")
     streams.maintain_master_from_archives(spark, stream, location, f"{location}-checkpoint")
     return merge.read_master(spark, location)
 
@@ -433,7 +434,7 @@ def streaming_archive_master(spark, tables_dir):
 def _maintained(spark, tables_dir):
     location = scratch_location(spark, "master")
     rollup_root = f"{location}-rollups"
-    stream = streams.stream_quote_files(spark, tables_dir, "price_quotes.parquet")
+    stream = streams.stream_quote_files(spark, f"{tables_dir}/price_quotes.parque[t]")
     streams.maintain_master(spark, stream, location, f"{location}-checkpoint", rollup_root)
     return location, rollup_root
 

@@ -138,26 +138,6 @@ def run_publish(spark: SparkSession, staged_root: str, url: str,
     return status_rows(counts).select(F.col("report").alias("dataset"), "n_rows")
 
 
-def build_reports(master: DataFrame, keywords: DataFrame) -> dict[str, DataFrame]:
-    """The six dashboard reports as frames over one master and keyword table.
-
-    Ranked reports (watchlist, catalog) are computed and saved when built,
-    since their size is checked before ranking; the others stay lazy.
-    """
-    watch = keyword_match(master, keywords)
-    rows = watchlist_rows(master, watch)
-    trends = yearly_trends(rows)
-    season = monthly_seasonality(latest_year_rows(rows, latest_year(master)))
-    return {
-        "watchlist": watch,
-        "yearly_trends": trends,
-        "price_volatility": price_volatility(yearly_spread(trends)),
-        "monthly_seasonality": season,
-        "commodity_catalog": commodity_catalog(master),
-        "watchlist_summary": watchlist_summary(watch),
-    }
-
-
 def run_reports(spark: SparkSession, master: DataFrame, keywords: DataFrame,
                 output: str) -> DataFrame:
     """Write every report table (empty ones keep their schema); one status row each.

@@ -31,11 +31,6 @@ def read_dataset(spark: SparkSession, location: str, schema=None) -> DataFrame:
     return reader.parquet(location)
 
 
-def with_quote_year(df: DataFrame, column: str = "year") -> DataFrame:
-    """Add the calendar year of ``date`` as a partition column (null for null dates)."""
-    return df.withColumn(column, F.year("date"))
-
-
 def cluster_by_partition(df: DataFrame, column: str) -> DataFrame:
     """Group rows by a partition column before a partitioned write.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from support import tables
 
@@ -12,6 +13,7 @@ from pricefold.functions import delay_days, title_case
 from pricefold.operators import cleaning, prompts, ranking, reports, selection
 from pricefold.plans import from_tables as q
 from pricefold.sources import jdbc
+from pricefold.sources.csv import parse_price_text
 
 
 @pytest.fixture(scope="module")
@@ -29,18 +31,23 @@ def keywords(spark):
 def test_distributed_rank_equals_window_rank(spark, master):
     hist = q.history_all_commodities(spark, tables("sf0.01"))
     order = [F.col("average").desc_nulls_last(), F.col("name_key"), F.col("year")]
-    a = ranking.global_rank(hist, order)
-    b = ranking.global_rank(hist.repartition(5), order, max_single_task_rows=0)
-    assert sorted(a.collect()) == sorted(b.collect())
-
-
-def test_substring_join_equals_broadcast_loop(master, keywords):
-    small = selection.keyword_pairs(master, keywords)
-    large = selection.keyword_pairs(master, keywords, max_broadcast_keywords=0)
-    assert sorted(small.collect()) == sorted(large.collect())
-    a = selection.matched_names(master, keywords)
-    b = selection.matched_names(master, keywords, max_broadcast_keywords=0)
-    assert sorted(a.collect()) == sorted(b.collect())
+    plain = hist.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    assert sorted(ranking.global_rank(hist.repartition(5), order).collect()) == sorted(plain.collect())
+
+
+def test_substring_join_equals_comparing_all_pairs(master, keywords):
+    names = [r["name"] for r in selection.catalog_names(master).collect()]
+    words = {r["keyword"] for r in keywords.collect() if r["keyword"]}
+    expected = sorted((k, n) for k in words for n in names if k.lower() in n.lower())
+    assert sorted(map(tuple, selection.keyword_pairs(master, keywords).collect())) == expected
+
+
+def test_prices_with_a_type_suffix_are_no_numbers(spark):
+    texts = ["30", " 4.5", "30f", "30d", "NaN", "Rs 40", "1,250", ".5", "1e2", "", None]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    found = [r[0] for r in rows.orderBy("k").select(parse_price_text(F.col("t"))).collect()]
+    assert [None if v is None else str(v) for v in found] == [
+        "30.0", "4.5", None, None, "nan", None, None, "0.5", "100.0", None, None]
 
 
 def test_repeated_and_case_variant_keywords_change_nothing(spark, master, keywords):

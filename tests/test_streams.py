@@ -114,3 +114,10 @@ def test_keep_first_merge_equals_rebuild(spark, quotes, tmp_path):
     for part in halves + halves[:1]:
         merge.merge_into_master(spark, part, location, rule="keep_first")
     assert same(merge.read_master(spark, location), cleaning.master_table(quotes).select(*QUOTE_COLUMNS))
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
+    quotes = spark.read.parquet(f"{tables('sf0.001')}/price_quotes.parquet")
+    quotes.repartition(3).write.parquet(str(tmp_path / "price_quotes.parquet"))
+    whole = q.streaming_prices_by_date(spark, str(tmp_path)).collect()
+    assert whole and len(whole) == q.prices_by_date(spark, tables("sf0.001")).count()
