@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from pricefold.llm.bpe import SPACE
 
-CHUNK, OVERLAP = 16_384, 256
+CHUNK, OVERLAP = 32_768, 256
 REMEMBERED_WORDS = 1_000_000
 
 
