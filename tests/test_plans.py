@@ -31,10 +31,10 @@ def test_dedupe_limits_rows_before_the_shuffle(spark):
     assert "PushedFilters: [IsNotNull(name_original)]" in plan
 
 
-def test_keyword_match_broadcasts_keywords(spark):
+def test_keyword_match_compares_no_pairs_of_all_rows(spark):
     m = q.stored_master(spark, tables("sf0.001"))
     plan = executed_plan(selection.matched_names(m, q.keywords(spark, tables("sf0.001"))))
-    assert "BroadcastNestedLoopJoin" in plan
+    assert "NestedLoopJoin" not in plan
     assert "CartesianProduct" not in plan
 
 
