@@ -5,8 +5,9 @@ of copies cost one row.  Classes that agree in a band of universal hash minima
 share a bucket.  A bucket is never expanded into all its pairs: each pass
 compares its members with one leader, links are joined into connected
 components, and only buckets that still hold several components are looked at
-again.  What little is left after those passes is compared across components,
-so no link between different texts is lost within a bucket.
+again.  Members of those are compared by how they differ from the leader: texts
+that are too far from it can only be linked with texts that share some of their
+differences, so no link is lost and no bucket needs all its pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricefold.llm.components import connected_components, save_links
@@ -25,8 +26,8 @@ from pricefold.llm.shingles import WordHashes, shingles, universal_hashes
 BANDS, ROWS = 24, 4
 # Signatures further below the threshold than five standard deviations rule a pair out.
 MARGIN = 0.2
-# Leaders per bucket in each pass; the last pass compares all that is left.
-PASSES = (1, 16, None)
+# Leaders per bucket in each pass.
+PASSES = (1, 16)
 
 
 def shingle_set(words: WordHashes, text: bytes | None, width: int) -> np.ndarray:
@@ -90,6 +91,43 @@ def linker(width: int, percent: int) -> Callable[[pa.Array, pa.Array, pa.Array,
     return linked
 
 
+def editor(width: int, percent: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """How texts differ from their leader, in as few shingles as linked texts must share one of.
+
+    Let D(x) be the shingles that only one of x and the leader has.  Linked texts
+    differ from each other in at most r = (100 - percent) / (100 + percent) of their
+    joint size.  If x is not linked with the leader, D(x) is larger than that, and y
+    can be linked with x only if D(y) has more than half of its shingles, give or
+    take the sizes, in common with D(x).  Two sets with so much in common share
+    one of their first shingles in any fixed order, here the added ones first:
+    other members rarely have them.
+
+    ``far`` lists those first shingles for a text that is not linked with the
+    leader (none if it is), ``any`` those it is found by.
+    """
+    apart, joint = 100 - percent, 100 + percent
+
+    def edits(leaders: pa.Array, members: pa.Array) -> pa.Array:
+        words, rows = WordHashes(), []
+        for leader, member in zip(leaders.cast(pa.binary()), members.cast(pa.binary())):
+            a, b = shingle_set(words, leader.as_py(), width), shingle_set(words, member.as_py(), width)
+            added, missing = np.setdiff1d(b, a, assume_unique=True), np.setdiff1d(a, b, assume_unique=True)
+            found = np.concatenate([added, missing]).view(np.int64)
+            # A linked text is at most 100 / percent times as large, and differs in at most that part of both.
+            shared = max(1, len(found) - apart * len(b) // percent)
+            shared_with_far = (joint * len(found) - apart * (len(b) - len(a))) // (2 * joint) + 1
+            is_far = joint * len(found) > apart * (len(a) + len(b))
+            rows.append(
+                {
+                    "far": found[: len(found) - shared + 1] if is_far else [],
+                    "any": found[: max(0, len(found) - max(shared, shared_with_far) + 1)],
+                }
+            )
+        return pa.array(rows, pa.struct([("far", pa.list_(pa.int64())), ("any", pa.list_(pa.int64()))]))
+
+    return edits
+
+
 def shared_buckets(classes: DataFrame) -> DataFrame:
     """``bucket, id, crowd``: members of buckets that hold two classes or more.
 
@@ -106,29 +144,36 @@ def shared_buckets(classes: DataFrame) -> DataFrame:
     return save_links(members.select("bucket", "id").join(crowds, "id"))
 
 
-def open_pairs(members: DataFrame, labels: DataFrame, leaders: int | None) -> DataFrame:
-    """Pairs of members of a bucket that are not in one component yet.
+def led(members: DataFrame, labels: DataFrame, leaders: int, least_members: int) -> DataFrame:
+    """``id, component, leader``: members of buckets that hold several components, with each leader.
 
-    Each member is paired with ``leaders`` members of its bucket: one is the most
-    crowded, more are drawn by a hash.  None gives every pair that is left.
+    The first leader is the most crowded member of the bucket, more are drawn by a hash.
     """
     placed = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    orders = [F.struct("crowd", "id"), *[F.xxhash64("id", F.lit(k)) for k in range(1, leaders or 1)]]
+    orders = [F.struct("crowd", "id"), *[F.xxhash64("id", F.lit(k)) for k in range(1, leaders)]]
     chosen = (
         placed.groupBy("bucket")
         .agg(
             F.array_distinct(F.array(*[F.max_by(F.struct("id", "component"), order) for order in orders])).alias("chosen"),
             F.min("component").alias("least"),
             F.max("component").alias("most"),
+            F.count("*").alias("n"),
         )
         .where("least <> most")
+        .where(F.col("n") >= least_members)
     )
-    if leaders:
-        others = chosen.select("bucket", F.explode("chosen").alias("other"))
-    else:
-        others = placed.join(chosen, "bucket", "left_semi").select("bucket", F.struct("id", "component").alias("other"))
-    pairs = placed.join(others, "bucket").where("component <> other.component")
-    return pairs.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
+    return placed.join(chosen.select("bucket", F.explode("chosen").alias("leader")), "bucket").drop("bucket", "crowd")
+
+
+def pairs_of(first: str, second: str) -> list[Column]:
+    return [F.least(first, second).alias("a"), F.greatest(first, second).alias("b")]
+
+
+def pairs_by_edits(edited: DataFrame) -> DataFrame:
+    """Pairs of different components that share a difference from a leader they were both compared with."""
+    far = edited.select("a", F.col("b").alias("id"), "component", F.explode("edits.far").alias("edit"))
+    every = edited.select("a", F.col("b").alias("other"), F.col("component").alias("elsewhere"), F.explode("edits.any").alias("edit"))
+    return far.join(every, ["a", "edit"]).where("component <> elsewhere").select(*pairs_of("id", "other")).distinct()
 
 
 def near_duplicates(
@@ -159,14 +204,25 @@ def near_duplicates(
     spark = docs.sparkSession
     links = spark.createDataFrame([], "a bigint, b bigint")
     labels = spark.createDataFrame([], "id bigint, component bigint")
-    for leaders in PASSES:
-        pairs = open_pairs(members, labels, leaders).join(left, "a").join(right, "b")
+
+    def judge(pairs: DataFrame) -> None:
+        nonlocal links, labels
+        pairs = pairs.join(left, "a").join(right, "b")
         judged = pairs.select("a", "b", linked("left", "right", "minima", "others").alias("linked"))
         found = save_links(judged.where("linked").select("a", "b"))
         if not found.isEmpty():
             links = links.union(found)
             labels = save_links(connected_components(links)).select(F.col("node").alias("id"), "component")
 
+    for leaders in PASSES:
+        # The first pass settles buckets of two.
+        followers = led(members, labels, leaders, 2 if leaders == 1 else 3)
+        judge(followers.where("component <> leader.component").select(*pairs_of("id", "leader.id")).distinct())
+    followers = led(members, labels, 1, 3).select(F.col("leader.id").alias("a"), F.col("id").alias("b"), "component")
+    compared = followers.where("a <> b").distinct().join(left, "a").join(right, "b")
+    edits = F.arrow_udf(editor(width, percent), "far array<bigint>, any array<bigint>").asNondeterministic()
+    judge(pairs_by_edits(compared.select("a", "b", "component", edits("left", "right").alias("edits")).checkpoint()))
+
     known = copies.join(labels.withColumnRenamed("id", "first"), "first", "left")
     known = known.select("set_key", "n_shingles", F.coalesce("component", "first").alias("component"))
     named = signed.drop("minima").join(known, ["set_key", "n_shingles"], "left")

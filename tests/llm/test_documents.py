@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 from math import log10
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -116,6 +117,25 @@ def test_duplicate_groups_match_all_pairs(docs, width):
         assert (row["n_shingles"], row["component_id"], row["kept"]) == (len(sets[k]), component[k], component[k] == k)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 93])
+def test_linked_texts_share_a_listed_difference_from_any_leader(percent):
+    linked = 0
+    for _ in range(60):
+        leader = set(draw.sample(VOCABULARY, draw.randint(5, 60)))
+        family = [leader ^ set(draw.sample(VOCABULARY, draw.randint(0, 12))) for _ in range(4)]
+        sets = [s ^ set(draw.sample(VOCABULARY, draw.randint(0, 4))) or leader for s in family for _ in range(8)]
+        texts = pa.array([" ".join(s) for s in sets])
+        edits = near_duplicates.editor(1, percent)(pa.array([" ".join(leader)] * len(sets)), texts).to_pylist()
+        for x, edit in zip(sets, edits):
+            is_far = 100 * len(x & leader) < percent * len(x | leader)
+            assert is_far == bool(edit["far"])
+            for y, other in zip(sets, edits):
+                if is_far and y != leader and 100 * len(x & y) >= percent * len(x | y):
+                    linked += 1
+                    assert set(edit["far"]) & set(other["any"])
+    assert linked > 100
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (130, 129), (130, 129)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
