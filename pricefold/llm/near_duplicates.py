@@ -99,14 +99,18 @@ def editor(width: int, percent: int) -> Callable[[pa.Array, pa.Array], pa.Array]
     joint size.  If x is not linked with the leader, D(x) is larger than that, and y
     can be linked with x only if D(y) has more than half of its shingles, give or
     take the sizes, in common with D(x).  Two sets with so much in common share
-    one of their first shingles in any fixed order, here the added ones first:
-    other members rarely have them.
+    several of their first shingles in any fixed order, here the added ones first:
+    other members rarely have them.  The more they must have in common, the more
+    of the first ones must agree, so a passage that many texts hold is not enough.
 
     ``far`` lists those first shingles for a text that is not linked with the
-    leader (none if it is), ``any`` those it is found by.
+    leader (none if it is), ``any`` those it is found by if ``needed`` of them agree.
     """
     apart, joint = 100 - percent, 100 + percent
 
+    def agreeing(shared: int) -> int:
+        return min(shared, max(2, shared // 8))
+
     def edits(leaders: pa.Array, members: pa.Array) -> pa.Array:
         words, rows = WordHashes(), []
         for leader, member in zip(leaders.cast(pa.binary()), members.cast(pa.binary())):
@@ -116,14 +120,17 @@ def editor(width: int, percent: int) -> Callable[[pa.Array, pa.Array], pa.Array]
             # A linked text is at most 100 / percent times as large, and differs in at most that part of both.
             shared = max(1, len(found) - apart * len(b) // percent)
             shared_with_far = (joint * len(found) - apart * (len(b) - len(a))) // (2 * joint) + 1
+            shared_by_any = max(shared, shared_with_far)
             is_far = joint * len(found) > apart * (len(a) + len(b))
             rows.append(
                 {
-                    "far": found[: len(found) - shared + 1] if is_far else [],
-                    "any": found[: max(0, len(found) - max(shared, shared_with_far) + 1)],
+                    "far": found[: len(found) - shared + agreeing(shared)] if is_far else [],
+                    "any": found[: len(found) - shared_by_any + agreeing(shared_by_any)],
+                    "needed": agreeing(shared_by_any),
                 }
             )
-        return pa.array(rows, pa.struct([("far", pa.list_(pa.int64())), ("any", pa.list_(pa.int64()))]))
+        listed = pa.list_(pa.int64())
+        return pa.array(rows, pa.struct([("far", listed), ("any", listed), ("needed", pa.int32())]))
 
     return edits
 
@@ -144,12 +151,11 @@ def shared_buckets(classes: DataFrame) -> DataFrame:
     return save_links(members.select("bucket", "id").join(crowds, "id"))
 
 
-def led(members: DataFrame, labels: DataFrame, leaders: int, least_members: int) -> DataFrame:
+def led(placed: DataFrame, leaders: int, least_members: int) -> DataFrame:
     """``id, component, leader``: members of buckets that hold several components, with each leader.
 
     The first leader is the most crowded member of the bucket, more are drawn by a hash.
     """
-    placed = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     orders = [F.struct("crowd", "id"), *[F.xxhash64("id", F.lit(k)) for k in range(1, leaders)]]
     chosen = (
         placed.groupBy("bucket")
@@ -169,11 +175,25 @@ def pairs_of(first: str, second: str) -> list[Column]:
     return [F.least(first, second).alias("a"), F.greatest(first, second).alias("b")]
 
 
+def led_by_heads(placed: DataFrame) -> DataFrame:
+    """``a, b, component, head_component``: as ``led``, with the most crowded text of the leader's component as ``a``.
+
+    So the buckets of a large group share one leader.
+    """
+    heads = placed.groupBy(F.col("component").alias("head_component")).agg(F.max_by("id", F.struct("crowd", "id")).alias("a"))
+    followers = led(placed, 1, 3).select(F.col("id").alias("b"), "component", F.col("leader.component").alias("head_component"))
+    return followers.distinct().join(heads, "head_component").where("a <> b")
+
+
 def pairs_by_edits(edited: DataFrame) -> DataFrame:
-    """Pairs of different components that share a difference from a leader they were both compared with."""
+    """Pairs of different components that may be linked, by their differences from a leader of both."""
     far = edited.select("a", F.col("b").alias("id"), "component", F.explode("edits.far").alias("edit"))
-    every = edited.select("a", F.col("b").alias("other"), F.col("component").alias("elsewhere"), F.explode("edits.any").alias("edit"))
-    return far.join(every, ["a", "edit"]).where("component <> elsewhere").select(*pairs_of("id", "other")).distinct()
+    every = edited.select(
+        "a", F.col("b").alias("other"), F.col("component").alias("elsewhere"), "edits.needed", F.explode("edits.any").alias("edit")
+    )
+    shared = far.join(every, ["a", "edit"]).where("component <> elsewhere").groupBy("a", "id", "other", "needed").count()
+    near_leader = edited.where("component <> head_component AND size(edits.far) = 0")
+    return shared.where("count >= needed").select(*pairs_of("id", "other")).union(near_leader.select(*pairs_of("a", "b"))).distinct()
 
 
 def near_duplicates(
@@ -214,14 +234,17 @@ def near_duplicates(
             links = links.union(found)
             labels = save_links(connected_components(links)).select(F.col("node").alias("id"), "component")
 
+    def placed() -> DataFrame:
+        return members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
     for leaders in PASSES:
         # The first pass settles buckets of two.
-        followers = led(members, labels, leaders, 2 if leaders == 1 else 3)
+        followers = led(placed(), leaders, 2 if leaders == 1 else 3)
         judge(followers.where("component <> leader.component").select(*pairs_of("id", "leader.id")).distinct())
-    followers = led(members, labels, 1, 3).select(F.col("leader.id").alias("a"), F.col("id").alias("b"), "component")
-    compared = followers.where("a <> b").distinct().join(left, "a").join(right, "b")
-    edits = F.arrow_udf(editor(width, percent), "far array<bigint>, any array<bigint>").asNondeterministic()
-    judge(pairs_by_edits(compared.select("a", "b", "component", edits("left", "right").alias("edits")).checkpoint()))
+    edits = F.arrow_udf(editor(width, percent), "far array<bigint>, any array<bigint>, needed int").asNondeterministic()
+    compared = led_by_heads(placed()).join(left, "a").join(right, "b")
+    edited = compared.select("a", "b", "component", "head_component", edits("left", "right").alias("edits"))
+    judge(pairs_by_edits(edited.checkpoint()))
 
     known = copies.join(labels.withColumnRenamed("id", "first"), "first", "left")
     known = known.select("set_key", "n_shingles", F.coalesce("component", "first").alias("component"))

@@ -132,7 +132,7 @@ def test_linked_texts_share_a_listed_difference_from_any_leader(percent):
             for y, other in zip(sets, edits):
                 if is_far and y != leader and 100 * len(x & y) >= percent * len(x | y):
                     linked += 1
-                    assert set(edit["far"]) & set(other["any"])
+                    assert len(set(edit["far"]) & set(other["any"])) >= other["needed"]
     assert linked > 100
 
 
