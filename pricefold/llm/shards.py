@@ -3,7 +3,8 @@
 Texts are ordered by a hash, and all texts of one hash prefix form an atomic
 group.  The shards are runs of neighbouring groups; the smallest capacity at
 which a greedy pass over the group sizes needs no more than the given number of
-shards is found by binary search, and the runs are cut there.
+shards is found by binary search, and the runs are cut there.  A group above the
+capacity is a shard of its own, so that one large group leaves the others even.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ PARTS = 1_024
 
 
 def greedy_cuts(sizes: list[int], capacity: int) -> list[int]:
-    """Places before which a new shard starts if none may exceed the capacity."""
+    """Places before which a new shard starts if only a single group may exceed the capacity."""
     cuts, filled = [], 0
     for place, size in enumerate(sizes):
         if filled and filled + size > capacity:
@@ -31,15 +32,26 @@ def greedy_cuts(sizes: list[int], capacity: int) -> list[int]:
 
 
 def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
-    """Cuts of the ordered sizes into runs whose largest sum is as small as can be."""
-    low, high = max([1, *sizes, -(-sum(sizes) // shards)]), max(1, sum(sizes))
+    """Cuts of the ordered sizes into runs whose largest sum is as small as can be.
+
+    So is the largest sum of several groups.  Cuts that are left then halve the
+    largest runs, so that no shard stays empty while another has several groups.
+    """
+    low, high = 1, max(1, sum(sizes))
     while low < high:
         middle = (low + high) // 2
         if len(greedy_cuts(sizes, middle)) < shards:
             high = middle
         else:
             low = middle + 1
-    return greedy_cuts(sizes, low)
+    cuts = greedy_cuts(sizes, low)
+    while len(cuts) < shards - 1:
+        bounds = [0, *cuts, len(sizes)]
+        size, start, end = max((sum(sizes[a:b]) if b - a > 1 else 0, a, b) for a, b in zip(bounds, bounds[1:]))
+        if not size:
+            break
+        cuts = sorted([*cuts, *(start + cut for cut in minimax_cuts(sizes[start:end], 2))])
+    return cuts
 
 
 def shard(docs: DataFrame, shards: int = 8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -227,6 +227,21 @@ def test_minimax_cuts_are_optimal():
         assert len(cuts) <= 4 and max(sum(sizes[a:b]) for a, b in zip(cuts, cuts[1:])) == best(sizes, 3)
 
 
+@pytest.mark.parametrize("place", [0, 700, 1999])
+def test_a_large_group_leaves_the_other_shards_even(place):
+    sizes = [draw.randint(1, 9) for _ in range(2000)]
+    sizes[place] = sum(sizes) // 2
+    bounds = [0, *shards.minimax_cuts(sizes, 8), len(sizes)]
+    found = sorted(sum(sizes[a:b]) for a, b in zip(bounds, bounds[1:]))
+    assert len(found) == 8 and found[-1] == sizes[place]
+    assert found[-2] < 1.2 * sum(found[:-1]) / 7
+
+
+def test_no_shard_stays_empty_while_another_has_several_groups():
+    assert len(shards.minimax_cuts([10] * 9, 8)) == 7
+    assert shards.minimax_cuts([5, 5], 8) == [1]
+
+
 def test_scores_match_the_baseline_and_tell_text_from_noise(docs, spark):
     noise = "".join(draw.choice("bcdfghjklmnpqrstvwxz") for _ in range(len(BASE)))
     scored = docs.select("doc_id", "text").union(spark.createDataFrame([(1000, noise)], "doc_id bigint, text string"))
