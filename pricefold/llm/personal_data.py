@@ -29,6 +29,7 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 MARKS = re.compile(r"[0-9@]")
+SPELT_AT = re.compile(r"\(at\)|\[at\]")
 # Generous patterns; each may propose a span at every place, whatever the others take.
 CANDIDATES = {
     "email": re.compile(r"(?<![\w.%+-])(?=([\w.%+-]{1,64}\x20?(?:@|\(at\)|\[at\])\x20?[\w-]{1,63}(?:\.[\w-]{2,63}){1,4}))"),
@@ -166,7 +167,7 @@ def examples(count: int = 4000, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
 
 def added_spans(model: BoostedTrees, text: str, strict: list[Span]) -> list[Span]:
     """Candidates above the threshold, likeliest first, that overlap nothing chosen before."""
-    if not MARKS.search(text):
+    if not MARKS.search(text) and not SPELT_AT.search(text):
         return []
     found = list(proposed(text))
     if not found:

@@ -178,6 +178,18 @@ def test_strict_private_spans_match_the_plain_patterns(docs):
     assert rows[0]["clean"] == BASE and rows[TEXTS.index(None)]["clean"] is None
 
 
+def added(text: str) -> list[tuple[str, str]]:
+    model = personal_data.BoostedTrees().fit(*personal_data.examples())
+    spans = personal_data.added_spans(model, text, personal_data.strict_spans(text))
+    return [(personal_data.KINDS[kind], text[a:b]) for kind, a, b in spans]
+
+
+@pytest.mark.parametrize("address", ["somebody (at) examples.com", "somebody[at]examples.com"])
+def test_spelt_out_addresses_are_found_in_texts_without_digits(address):
+    # The address is made up for the test.
+    assert added(f"please write a mail: {address} thanks") == [("email", address)]
+
+
 def test_encoding_matches_the_library_and_decodes_to_the_text(docs):
     path = tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
