@@ -37,7 +37,7 @@ CANDIDATES = {
     "phone": re.compile(
         r"(?<![0-9+])(?=((?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9])))"
     ),
-    "secret": re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])(?=([A-Za-z0-9+/_-]{16,200}={0,2}))"),
+    "secret": re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])([A-Za-z0-9+/_-]{16,}+={0,2})"),
 }
 CONTEXT = 24
 HINTS = {

@@ -190,6 +190,14 @@ def test_spelt_out_addresses_are_found_in_texts_without_digits(address):
     assert added(f"please write a mail: {address} thanks") == [("email", address)]
 
 
+@pytest.mark.parametrize("letters", [0, 250])
+def test_long_tokens_are_found_whole(letters):
+    # The token is made up for the test.
+    token = "".join(draw.choice("ABCDEFGHijklmnop") for _ in range(letters))
+    token += "".join(draw.choice("ABCDEFGHijklmnop0123456789") for _ in range(342)) + "=="
+    assert added(f"the token = {token} thanks") == [("secret", token)]
+
+
 def test_encoding_matches_the_library_and_decodes_to_the_text(docs):
     path = tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
