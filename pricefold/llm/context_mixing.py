@@ -1,57 +1,71 @@
-"""A language model that predicts texts bit by bit, mixing several hashed contexts.
-
-A text is read as words with the white space before them, each closed by a zero
-byte; the empty word ends the text.  Within a word, each bit is predicted from
-the bytes before it at several ranges.  Every context has its own table of how
-often a 0 or a 1 followed, gathered from all training words; a logistic mixer,
-whose weights depend on the place in the byte and in the word, joins the
-predictions, and a last table corrects the mixed chance by what happened when it
-was given before.
+"""A language model that mixes what followed several contexts, within a word and across words.
+
+A text is read as words with the white space before them; the empty word ends it.
+How a word is spelt is predicted bit by bit from the bytes before it at several
+ranges, each word closed by a zero byte: a logistic mixer, whose weights depend on
+the place in the byte and in the word, joins the predictions, and a last table
+corrects the mixed chance by what happened when it was given before.  The chance of
+a word in a text mixes its spelling with how often it followed the previous word
+and the previous two; the more often these occurred, the more they count.
+
+All counts are kept by the full hash of their context, in tables that grow with
+the corpus (see ``context_counts``).
 """
 
 from __future__ import annotations
 
+import gc
+import random
 import re
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefold.llm.boosting import logistic
+from pricefold.llm.context_counts import ASKED, add_up, ask, counts_of, distinct
 from pricefold.llm.shingles import mixed
 from pricefold.llm.word_table import Block, fold_answers, place, words_asked
 
 WORD = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
-# Bits of the slot number of each context's table, from the shortest context to the longest.
-SLOT_BITS = (12, 16, 18, 19, 20)
-CONTEXTS = len(SLOT_BITS)
+# Contexts within a word: its length so far, the last one, two and three bytes, all of it so far.
+CONTEXTS = 5
 GATES = 64
 PRIOR = 0.4
 # Steps of the table that corrects mixed chances, over log-odds from -12 to 12.
 STEPS = 33
 # Bytes that are worked on at once.
 CHUNK_BYTES = 200_000
+TEXT_BLOCK_BYTES = 16 * 1024 * 1024
+WORDS_PER_PART = 100_000
+RUNS_PER_BUCKET = 500_000
+# What a shorter context counts for beside the previous word and the previous two, in occurrences.
+PULLS = list(product((1.0, 8.0, 64.0), repeat=2))
+START = np.uint64(0x9E3779B97F4A7C15)
+# Answers about runs of words come after those about single words.
+RUNS_RANK = 1 << 30
 
 
 def split(text: bytes) -> list[bytes]:
-    return WORD.findall(text)
+    return [*WORD.findall(text), b""]
 
 
 @dataclass
-class Bits:
-    """The bits of some words: what was sent, and the slot of each context."""
+class Letters:
+    """The bytes of some words, and for each context a key of it with the byte that follows."""
 
-    sent: np.ndarray
-    slots: np.ndarray
-    gates: np.ndarray
+    data: np.ndarray
     word: np.ndarray
+    near: np.ndarray
+    keys: np.ndarray
 
 
-def bits_of(words: list[bytes]) -> Bits:
+def letters_of(words: list[bytes]) -> Letters:
     lengths = np.array([len(w) + 1 for w in words])
     data = np.frombuffer(b"\0".join(words) + b"\0", np.uint8).astype(np.uint64)
     word = np.repeat(np.arange(len(words)), lengths)
@@ -72,56 +86,39 @@ def bits_of(words: list[bytes]) -> Bits:
     whole = sums[:-1] - sums[first][word]
     contexts = np.stack([near, one, two, three, whole])
     contexts = mixed(contexts + np.arange(CONTEXTS, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15))
+    return Letters(data.astype(np.uint8), word, near.astype(np.int32), contexts & ~np.uint64(255) | data)
 
-    shifts = np.arange(7, -1, -1, dtype=np.uint64)
-    sent = (data[:, None] >> shifts) & np.uint64(1)
-    node = ((data[:, None] | np.uint64(256)) >> (shifts + np.uint64(1))).astype(np.uint32)
-    short = (contexts >> np.uint64(32)).astype(np.uint32)
-    slots = (short[:, :, None] ^ (node * np.uint32(0x9E3779B1))) * np.uint32(0x85EBCA6B)
-    gates = near[:, None] * np.uint64(8) + np.arange(8, dtype=np.uint64)
-    return Bits(
-        sent.ravel().astype(bool),
-        (slots >> (32 - np.array(SLOT_BITS, np.uint32))[:, None, None]).reshape(CONTEXTS, -1).astype(np.int32),
-        gates.ravel().astype(np.int32),
-        np.repeat(word, 8),
-    )
 
+def paths(keys: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """Uses of each byte after its context, then of the bytes that part from it at its last bit, up to its first."""
+    rows, below = [uses], uses
+    for bit in range(1, 9):
+        branch = keys >> np.uint64(bit)
+        starts = np.flatnonzero(np.concatenate([[True], branch[1:] != branch[:-1]]))
+        total = np.repeat(np.add.reduceat(uses, starts), np.diff(starts, append=len(keys)))
+        rows.append(total - below)
+        below = total
+    return np.stack(rows)
 
-def chunks(words: list[bytes]) -> Iterator[slice]:
-    """Runs of words of bounded total length; a very long word is a run of its own."""
-    start, size = 0, 0
-    for k, word in enumerate(words):
-        if size and size + len(word) >= CHUNK_BYTES:
-            yield slice(start, k)
-            start, size = k, 0
-        size += len(word) + 1
-    if size:
-        yield slice(start, len(words))
-
-
-def count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often a 0 and a 1 was sent in each slot, as one row for each context and bit."""
-    counts = [np.zeros(2 * 2**size) for size in SLOT_BITS]
-    for batch in batches:
-        words, uses = batch.column("word").to_pylist(), batch.column("uses").to_numpy().astype(float)
-        for part in chunks(words):
-            bits = bits_of(words[part])
-            weights = uses[part][bits.word]
-            for slots, table in zip(bits.slots, counts):
-                table += np.bincount(2 * slots + bits.sent, weights, len(table))
-    keys = [2 * k + bit for k in range(CONTEXTS) for bit in (0, 1)]
-    rows = [table[bit::2].astype(np.float32).tobytes() for table in counts for bit in (0, 1)]
-    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), pa.array(rows, pa.binary())], ["key", "counts"])
-
-
-def add_counts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, key = np.zeros(1), None
-    for batch in rows:
-        key = batch.column("key")[0]
-        for counts in batch.column("counts"):
-            total = total + np.frombuffer(counts.as_buffer(), np.float32)
-    out = pa.array([total.astype(np.float32).tobytes()], pa.binary())
-    yield pa.RecordBatch.from_arrays([pa.array([key.as_py()], pa.int32()), out], ["key", "counts"])
+
+@dataclass
+class Bits:
+    """The bits of some bytes: what was sent, and the log-odds of a 1 in each context."""
+
+    sent: np.ndarray
+    odds: np.ndarray
+    gates: np.ndarray
+    word: np.ndarray
+
+
+def bits_of(letters: Letters, part: slice, counts: np.ndarray, own: int = 0) -> Bits:
+    """Bits of a part of the letters; ``own`` uses of each byte are left out of its counts."""
+    same = np.maximum(np.cumsum(counts[:-1], axis=0)[::-1] - np.float32(own), 0)
+    odds = np.log((same + np.float32(PRIOR)) / (counts[:0:-1] + np.float32(PRIOR)))
+    sent = np.unpackbits(letters.data[part]).astype(bool)
+    odds = odds.transpose(1, 2, 0).reshape(CONTEXTS, -1)
+    gates = letters.near[part][:, None] * 8 + np.arange(8, dtype=np.int32)
+    return Bits(sent, np.where(sent, odds, -odds), gates.ravel(), np.repeat(letters.word[part], 8))
 
 
 @dataclass
@@ -145,7 +142,26 @@ def steps_of(odds: np.ndarray) -> np.ndarray:
     return np.rint((np.clip(odds, -12, 12) + 12) * (STEPS - 1) / 24).astype(np.int32)
 
 
-def learn_mixing(counts: list[list[np.ndarray]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def ask_letters(parts: int):
+    def asked(rows: pa.Table) -> pa.Table:
+        letters = letters_of(rows.column("word").to_pylist())
+        uses = rows.column("uses").to_numpy().astype(float)[letters.word]
+        return ask(letters.keys.ravel(), np.tile(uses, CONTEXTS), rows.column("part")[0].as_py(), parts)
+
+    return asked
+
+
+def answered(words: list[bytes], found: pa.Table, own: int = 0):
+    """The bits of the words, in chunks of bounded size."""
+    letters = letters_of(words)
+    counts = counts_of(found.sort_by("bucket").column("counts").to_pylist(), 9)
+    at = distinct(letters.keys.ravel())[1].reshape(CONTEXTS, -1)
+    for start in range(0, len(letters.data), CHUNK_BYTES):
+        part = slice(start, start + CHUNK_BYTES)
+        yield bits_of(letters, part, counts[:, at[:, part]], own)
+
+
+def learn_mixing(rows: pa.Table, found: pa.Table) -> pa.Table:
     """Run the mixer over words, correcting its weights after each chunk.
 
     A word is left out of the counts it is predicted from, so that contexts seen
@@ -154,68 +170,92 @@ def learn_mixing(counts: list[list[np.ndarray]], batches: Iterator[pa.RecordBatc
     weights = np.full((GATES, CONTEXTS), 0.3)
     squares = np.full((GATES, CONTEXTS), 1e-6)
     seen = np.zeros((2, GATES * STEPS))
-    for batch in batches:
-        words, uses = batch.column("word").to_pylist(), batch.column("uses").to_numpy().astype(float)
-        for part in chunks(words):
-            bits = bits_of(words[part])
-            amount = uses[part][bits.word]
-            zeros, ones = (np.stack([counts[k][bit][bits.slots[k]] for k in range(CONTEXTS)]) for bit in (0, 1))
-            odds = np.log((np.maximum(ones - bits.sent, 0) + PRIOR) / (np.maximum(zeros - ~bits.sent, 0) + PRIOR))
-            plain = Mixer(weights, seen).mix(odds, bits.gates)
-            error = (bits.sent - logistic(plain)) * amount
-            sums = np.bincount(bits.gates, amount, GATES) + 1
-            for k in range(CONTEXTS):
-                slope = np.bincount(bits.gates, error * odds[k], GATES) / sums
-                squares[:, k] += slope**2
-                weights[:, k] += 0.05 * slope / np.sqrt(squares[:, k])
-            place_of = bits.gates * STEPS + steps_of(plain)
-            seen[0] += np.bincount(place_of, amount, GATES * STEPS)
-            seen[1] += np.bincount(place_of, amount * bits.sent, GATES * STEPS)
-    row = [pa.array([x.astype(float).tobytes()], pa.binary()) for x in (weights * seen[0].sum(), seen)]
-    yield pa.RecordBatch.from_arrays([pa.array([float(seen[0].sum())]), *row], ["amount", "weights", "seen"])
+    known = sorted(zip(rows.column("word").to_pylist(), rows.column("uses").to_pylist()))
+    random.Random(0).shuffle(known)
+    uses = np.array([n for _, n in known], float)
+    for bits in answered([word for word, _ in known], found, own=1):
+        amount = uses[bits.word]
+        plain = Mixer(weights, seen).mix(bits.odds, bits.gates)
+        error = (bits.sent - logistic(plain)) * amount
+        sums = np.bincount(bits.gates, amount, GATES) + 1
+        for k in range(CONTEXTS):
+            slope = np.bincount(bits.gates, error * bits.odds[k], GATES) / sums
+            squares[:, k] += slope**2
+            weights[:, k] += 0.05 * slope / np.sqrt(squares[:, k])
+        place_of = bits.gates * STEPS + steps_of(plain)
+        seen[0] += np.bincount(place_of, amount, GATES * STEPS)
+        seen[1] += np.bincount(place_of, amount * bits.sent, GATES * STEPS)
+    values = np.concatenate([(weights * seen[0].sum()).ravel(), seen.ravel()])
+    return pa.table({"place": pa.array(np.arange(len(values), dtype=np.int32)), "value": values})
+
+
+def train(words: DataFrame, found: DataFrame) -> Mixer:
+    """The mixer learnt from ``part, word, uses`` and the counts found for each part."""
+    learnt = words.groupBy("part").cogroup(found.groupBy("block")).applyInArrow(learn_mixing, "place int, value double")
+    values = np.zeros(GATES * (CONTEXTS + 2 * STEPS))
+    for row in learnt.groupBy("place").agg(F.sum("value").alias("value")).collect():
+        values[row["place"]] = row["value"]
+    weights, seen = np.split(values, [GATES * CONTEXTS])
+    given, sent = seen.reshape(2, GATES, STEPS)
+    # A step that was rarely given keeps close to its own chance.
+    own = logistic(np.linspace(-12, 12, STEPS))
+    weights = weights.reshape(GATES, CONTEXTS) / max(given.sum(), 1)
+    return Mixer(np.round(weights, 9), np.round((sent + 20 * own) / (given + 20), 9))
 
 
 @dataclass
-class Model:
-    odds: list[np.ndarray]
-    mixer: Mixer
-
-    def log10_chances(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word with its closing byte."""
-        result = np.zeros(len(words))
-        for part in chunks(words):
-            bits = bits_of(words[part])
-            odds = np.stack([self.odds[k][bits.slots[k]] for k in range(CONTEXTS)])
-            ones = self.mixer.chances(odds, bits.gates)
-            bit_scores = np.log10(np.where(bits.sent, ones, 1 - ones))
-            result[part] = np.bincount(bits.word, bit_scores, len(words[part]))
-        return result
-
-
-def train(words: DataFrame) -> Model:
-    """Learn from ``word, uses``: counts of all words, then the mixer's weights.
-
-    Only tables of fixed size reach the driver: the counts of each context, added
-    up on the executors, and one row of weights per task.
+class Runs:
+    """The words of a block's texts in order, each text after a start, with keys of runs of one to three words."""
+
+    keys: np.ndarray
+    row: np.ndarray
+    second: np.ndarray
+    third: np.ndarray
+
+    def rows_of_keys(self) -> np.ndarray:
+        return np.concatenate([self.row, self.row[self.second], self.row[self.third]])
+
+
+def runs_of(block: Block) -> Runs:
+    hashes = np.array([xxhash.xxh64_intdigest(word) for word in block.words], np.uint64)[block.codes]
+    one = np.insert(hashes, np.cumsum(block.counts) - block.counts, START)
+    row = np.repeat(np.arange(len(block.counts)), block.counts + 1)
+    two = mixed(mixed(one[:-1]) + one[1:])
+    three = mixed(mixed(two[:-1]) + one[2:])
+    second = np.flatnonzero(row[1:] == row[:-1]) + 1
+    third = np.flatnonzero(row[2:] == row[:-2]) + 2
+    return Runs(np.concatenate([one, two[second - 1], three[third - 2]]), row, second, third)
+
+
+def run_scores(runs: Runs, counts: np.ndarray, spelt: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Log10 probability of each text for each of ``PULLS``.
+
+    ``spelt`` has the log10 probability of each word's spelling; ``own`` is 1 for
+    texts that are left out of the counts they are predicted from.
     """
-    context = words.sparkSession.sparkContext
-    spread = words.coalesce(context.defaultParallelism)
-    counted = spread.mapInArrow(count_bits, "key int, counts binary").groupBy("key")
-    rows = counted.applyInArrow(add_counts, "key int, counts binary").collect()
-    counts = [[np.zeros(2**size, np.float32) for _ in range(2)] for size in SLOT_BITS]
-    for row in rows:
-        counts[row["key"] // 2][row["key"] % 2] = np.frombuffer(row["counts"], np.float32)
-    shared = context.broadcast(counts)
-    learnt = spread.mapInArrow(
-        lambda batches: learn_mixing(shared.value, batches), "amount double, weights binary, seen binary"
-    ).collect()
-    amount = sum(row["amount"] for row in learnt)
-    weights = sum(np.frombuffer(row["weights"]) for row in learnt).reshape(GATES, CONTEXTS) / max(amount, 1)
-    given, sent = sum(np.frombuffer(row["seen"]) for row in learnt).reshape(2, GATES, STEPS)
-    # A step that was rarely given keeps close to its own chance.
-    own = logistic(np.linspace(-12, 12, STEPS))
-    odds = [np.log((ones + PRIOR) / (zeros + PRIOR)).astype(np.float32) for zeros, ones in counts]
-    return Model(odds, Mixer(weights, (sent + 20 * own) / (given + 20)))
+    counts = np.maximum(counts - own[runs.rows_of_keys()], 0)
+    one, two, three = np.split(counts, np.cumsum([len(runs.row), len(runs.second)]))
+    pairs = np.zeros(len(runs.row))
+    pairs[runs.second] = two
+    later = np.isin(runs.second, runs.third, assume_unique=True)
+    row, result = runs.row[runs.second], []
+
+    def mix(count: np.ndarray, total: np.ndarray, pull: float, lower: np.ndarray) -> np.ndarray:
+        return np.logaddexp(np.log(count), np.log(pull) + lower) - np.log(total + pull)
+
+    with np.errstate(divide="ignore"):
+        spelt = spelt * np.log(10)
+        for near, far in PULLS:
+            chances = mix(two, one[runs.second - 1], near, spelt)
+            chances[later] = mix(three, pairs[runs.third - 1], far, chances[later])
+            result.append(np.bincount(row, chances, len(own)) / np.log(10))
+    return np.stack(result, axis=1)
+
+
+def free_shuffles(docs: DataFrame) -> None:
+    """Let Spark delete the shuffle files of steps whose results are saved: it does when their plans are collected."""
+    gc.collect()
+    docs.sparkSession.sparkContext._jvm.System.gc()
 
 
 def is_training(doc_id: int | None) -> bool:
@@ -229,11 +269,12 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     Columns: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score``.  Tokens of the baseline are words with A-Z in lower case and one end
     for each text; ``n_known`` of them occur in training texts.  Both scores are
-    log10 probabilities of the whole text.  A null text counts as empty; rows
-    without an id are held out.
+    log10 probabilities of the whole text; ``score`` leaves a training text's own
+    runs of words out of the counts, so that it isn't likely for having been learnt.
+    A null text counts as empty; rows without an id are held out.
     """
     context = docs.sparkSession.sparkContext
-    placed = place(docs, doc_id, text)
+    placed = place(docs, doc_id, text, TEXT_BLOCK_BYTES)
 
     def counted(ids: pa.Array) -> np.ndarray:
         return np.array([is_training(k) for k in ids.to_pylist()], bool)
@@ -255,33 +296,55 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     texts = docs.where(in_training).count()
     totals = tokens.agg(F.coalesce(F.sum("known"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     n, v = totals["n"] + texts, totals["v"] + (texts > 0)
-    ends = docs.sparkSession.createDataFrame([(bytearray(), texts)], "word binary, uses bigint")
-    model = train(learnt.select("word", "uses").union(ends.where("uses > 0")))
-    end_score = float(model.log10_chances([b""])[0])
-    shared = context.broadcast(model)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = shared.value.log10_chances(batch.column("word").to_pylist())
-            both = np.stack([scores, batch.column("known").to_numpy().astype(float)], axis=1)
-            rows = pa.array([row.tobytes() for row in both], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("asked"), rows], ["asked", "answer"])
-
-    # Trailing white space is no token: it is marked by a count of -1.
+    free_shuffles(docs)
+    parts = max(context.defaultParallelism, -(-words.count() // WORDS_PER_PART))
+    words = words.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(parts)).cast("int"))
+    spelling = words.select("part", "word", "uses")
+    found = add_up(spelling.groupBy("part").applyInArrow(ask_letters(parts), ASKED), paths).checkpoint()
+    mixer = train(spelling, found)
+    free_shuffles(docs)
+
+    def answer(rows: pa.Table, found: pa.Table) -> pa.Table:
+        scores = np.zeros(len(rows))
+        for bits in answered(rows.column("word").to_pylist(), found):
+            ones = mixer.chances(bits.odds, bits.gates)
+            scores += np.bincount(bits.word, np.log10(np.where(bits.sent, ones, 1 - ones)), len(rows))
+        both = np.stack([scores, rows.column("known").to_numpy().astype(float)], axis=1)
+        places = pa.list_(pa.struct([("block", pa.int32()), ("rank", pa.int32())]))
+        rows_of_bytes = pa.array([row.tobytes() for row in both], pa.binary())
+        return pa.table({"asked": rows.column("asked").cast(places), "answer": rows_of_bytes})
+
+    buckets = max(context.defaultParallelism, -(-n // RUNS_PER_BUCKET))
+
+    def ask_runs(rows: pa.Table) -> pa.Table:
+        block = Block(rows.column("packed"), split)
+        runs = runs_of(block)
+        uses = np.array([is_training(k) for k in rows.column("id").to_pylist()], float)
+        return ask(runs.keys, uses[runs.rows_of_keys()], rows.column("block")[0].as_py(), buckets)
+
+    followed = add_up(placed.groupBy("block").applyInArrow(ask_runs, ASKED), lambda keys, uses: uses[None])
+    followed = followed.select("block", (F.col("bucket") + RUNS_RANK).alias("rank"), F.col("counts").alias("answer")).checkpoint()
+    free_shuffles(docs)
+
+    # Trailing white space and the end are no tokens here: they are marked by a count of -1.
     known = F.when(F.col("token") == "", -1).otherwise(F.coalesce("known", F.lit(0))).cast("long").alias("known")
     answers = (
         words.join(tokens, "token", "left")
-        .select("word", "asked", known)
-        .mapInArrow(answer, "asked array<struct<block:int,rank:int>>, answer binary")
+        .select("part", "word", "asked", known)
+        .groupBy("part")
+        .cogroup(found.groupBy("block"))
+        .applyInArrow(answer, "asked array<struct<block:int,rank:int>>, answer binary")
         .select(F.explode("asked").alias("at"), "answer")
         .select("at.*", "answer")
+        .union(followed)
     )
 
     def level(counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.5) / (n + 0.5 * (v + 1)))
 
     def fold(rows: pa.Table, block: Block, found: pa.Array) -> pa.Table:
-        values = np.frombuffer(b"".join(found.to_pylist()), float).reshape(-1, 2)
+        about_words, about_runs = found[: len(block.words)], found[len(block.words) :]
+        values = np.frombuffer(b"".join(about_words.to_pylist()), float).reshape(-1, 2)
         scores, counts = values[block.codes].T
         row = np.repeat(np.arange(len(rows)), block.counts)
         is_token = counts >= 0
@@ -290,20 +353,31 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             return np.bincount(row, amounts, len(rows))
 
         ids = rows.column("id").to_pylist()
+        learnt_from = np.array([is_training(k) for k in ids], np.float32)
+        runs = runs_of(block)
+        followers = counts_of(about_runs.to_pylist(), 1)[0][distinct(runs.keys)[1]]
         return pa.table(
             {
                 "id": rows.column("id"),
-                "held_out": [not is_training(k) for k in ids],
+                "held_out": learnt_from == 0,
                 "n_tokens": add(is_token).astype(np.int64) + 1,
                 "n_known": add(counts > 0).astype(np.int64) + int(texts > 0),
                 "train_tokens": np.full(len(rows), n, np.int64),
                 "base_score": add(np.where(is_token, level(np.maximum(counts, 0)), 0)) + level(np.array(texts)),
-                "score": add(scores) + end_score,
+                "scores": list(run_scores(runs, followers, scores, learnt_from)),
             }
         )
 
     schema = (
         "id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
-        "base_score double, score double"
+        "base_score double, scores array<double>"
+    )
+    scored = fold_answers(placed, answers, split, fold, schema).checkpoint()
+    # Texts that were learnt from are scored without their own runs, and so show which pulls suit new texts.
+    totals_of = [F.coalesce(F.sum(F.col("scores")[k]), F.lit(0.0)) for k in range(len(PULLS))]
+    sums = scored.where("not held_out").agg(*totals_of).first()
+    best = max(range(len(PULLS)), key=lambda k: sums[k])
+    return scored.select(
+        F.col("id").alias(doc_id), "held_out", "n_tokens", "n_known", "train_tokens", "base_score",
+        F.col("scores")[best].alias("score"),
     )
-    return fold_answers(placed, answers, split, fold, schema).withColumnRenamed("id", doc_id)

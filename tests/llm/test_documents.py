@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 from math import log10
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tokenizers import Tokenizer
 from pricefold.llm import (
     bpe,
     contamination,
+    context_counts,
     context_mixing,
     grading,
     line_rules,
@@ -278,6 +280,29 @@ def test_scores_match_the_baseline_and_tell_text_from_noise(docs, spark):
     assert rows[0]["score"] > 2 * rows[1000]["score"] / 3
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    # Made-up texts that repeat one order of words; two held-out ones have it, or the reverse.
+    words = [f" {word}" for word in sorted(set(VOCABULARY))[:60]]
+    held_out = [k for k in range(100) if not context_mixing.is_training(k)][:2]
+    rows = [(k, "".join(words)) for k in range(100) if k != held_out[1]] + [(held_out[1], "".join(words[::-1]))]
+    scored = context_mixing.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    scores = {row["doc_id"]: row["score"] for row in scored.collect()}
+    assert scores[held_out[0]] > scores[held_out[1]] / 2
+
+
+def test_counts_of_contexts_stay_apart_however_many_there_are(spark):
+    keys = context_mixing.mixed(np.arange(3_000_000, dtype=np.uint64))
+
+    def asked(rows: pa.Table) -> pa.Table:
+        block = rows.column("id")[0].as_py()
+        return context_counts.ask(keys, np.arange(len(keys)) % 7 + block, block, 5)
+
+    asked = spark.range(2).groupBy("id").applyInArrow(asked, context_counts.ASKED)
+    found = context_counts.add_up(asked, lambda keys, uses: uses[None]).where("block = 1").orderBy("bucket").collect()
+    counts = context_counts.counts_of([row["counts"] for row in found], 1)[0]
+    assert (counts[context_counts.distinct(keys)[1]] == np.arange(len(keys)) % 7 * 2 + 1).all()
+
+
 def test_grades_generalise_to_texts_not_rated(spark):
     # Made-up ratings: texts with a rude word are 0, noisy ones 1, others 2.
     def made(k: int) -> tuple[int, str, int]:
