@@ -5,7 +5,8 @@ overlapping windows about as long as the class's items, so that a passage
 always lies whole in a window of its own size and MinHash can see it however
 long the document is.  A window that shares a minimum with an item makes the
 pair a candidate; it counts if the document has enough of the item's five-word
-shingles.  Documents are never shuffled: the items go to them in blocks of
+shingles.  Items of up to four shingles, which minima could miss, are looked up by
+the shingles themselves.  Documents are never shuffled: the items go to them in blocks of
 bounded size.
 """
 
@@ -25,6 +26,8 @@ from pricefold.llm.shingles import WordHashes, letters_and_digits, shingles, uni
 SHINGLE = 5
 HASHES = 48
 SMALLEST_CLASS = 8
+# Items of so many shingles at most are looked up by each of them.
+SHORT = 4
 ITEMS_PER_BLOCK = 20_000
 # Width of the quick test for minima that some item has.
 FILTER_BITS = 16
@@ -39,14 +42,21 @@ class ItemIndex:
         self.factors, self.offsets = universal_hashes(HASHES)
         self.sets: list[tuple[int, np.ndarray]] = []
         self.minima: dict[int, dict[tuple[int, int], list[int]]] = defaultdict(lambda: defaultdict(list))
+        self.short: dict[int, list[int]] = defaultdict(list)
         for item_id, text in items:
             found = np.unique(shingles(self.words.of((text or "").encode()), SHINGLE))
-            if len(found):
+            if 0 < len(found) <= SHORT:
+                for value in found.tolist():
+                    self.short[value].append(len(self.sets))
+                self.sets.append((item_id, found))
+            elif len(found):
                 size = max(SMALLEST_CLASS, 1 << (len(found) - 1).bit_length())
                 for k, least in enumerate(self.hashed(found).min(axis=1).tolist()):
                     self.minima[size][k, least].append(len(self.sets))
                 self.sets.append((item_id, found))
         self.minima = {size: dict(table) for size, table in sorted(self.minima.items())}
+        self.short = dict(self.short)
+        self.short_values = np.array(sorted(self.short), np.uint64)
         self.filters = {}
         for size, table in self.minima.items():
             seen = np.zeros((HASHES, 1 << FILTER_BITS), bool)
@@ -58,8 +68,11 @@ class ItemIndex:
         return self.factors * (values >> np.uint64(32)).astype(np.uint32) + self.offsets
 
     def candidates(self, found: np.ndarray) -> set[int]:
-        """Items that share a minimum with a window of their own size class."""
+        """Items that share a minimum with a window of their own size class, and short ones that share a shingle."""
         result: set[int] = set()
+        if self.short:
+            for value in np.intersect1d(found, self.short_values).tolist():
+                result.update(self.short[value])
         if not len(found) or not self.minima:
             return result
         size = SMALLEST_CLASS

@@ -153,6 +153,13 @@ def test_items_are_found_inside_long_documents(spark, docs):
         assert len(holders) == 2 and pairs == [(k, item) for k in holders for item in (1, 2)]
 
 
+def test_items_of_few_words_are_always_found():
+    words = prose(4000).split(" ")
+    items = [(k, " ".join(words[9 * k : 9 * k + 5 + k % 4])) for k in range(400)]
+    found = contamination.ItemIndex(items).found_in(" ".join(words).encode(), 0.8)
+    assert [leak["item_id"] for leak in found] == list(range(400))
+
+
 def test_strict_private_spans_match_the_plain_patterns(docs):
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
