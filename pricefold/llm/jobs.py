@@ -11,12 +11,15 @@ from pricefold.llm import (
     bpe,
     contamination,
     context_mixing,
+    exact_copies,
     grading,
     line_rules,
     near_duplicates,
     page_text,
     personal_data,
+    phrases,
     shards,
+    spelling,
     token_counts,
 )
 
@@ -108,3 +111,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a model learnt from four fifths of them."""
     return context_mixing.score_texts(table(spark, tables_dir, "documents"))
+
+
+def text_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are exact copies of others, and which of them stay."""
+    return exact_copies.exact_copies(table(spark, tables_dir, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 2000 collocations of each language among the documents."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
+
+
+def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spelling variants among the words of the documents."""
+    return spelling.spelling_variants(table(spark, tables_dir, "documents"))
