@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,40 +108,86 @@ def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, int, S
     yield from mined()
 
 
-def candidates(texts: DataFrame, min_uses: int) -> DataFrame:
-    """``hash`` of every phrase that may have ``min_uses`` uses, and of few that have not."""
+def packed(lang: str, shard: Shard, runs: Iterable[Runs], marker: int, unlisted: int, parts: int) -> pa.RecordBatch:
+    """The runs of a shard with their uses, dealt into parts of all phrases and pressed together.
+
+    An empty phrase in the first part holds ``marker``.
+    """
+    phrases, uses, part = [b""], [np.array([marker])], [np.zeros(1, np.int64)]
+    for length, places, counts in runs:
+        phrases += shard.phrases(length, places)
+        uses.append(counts)
+        part.append((shard.run_hashes(length, places) % np.uint64(parts)).astype(np.int64))
+    table = pa.table({"phrase": pa.array(phrases, pa.binary()), "uses": np.concatenate(uses), "part": np.concatenate(part)})
+    table = table.sort_by([("part", "ascending"), ("phrase", "ascending")])
+    part = table.column("part").to_numpy()
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])).tolist()
+    phrases, uses = table.column("phrase").to_pylist(), table.column("uses").to_numpy()
+    press = zstandard.ZstdCompressor(3).compress
+    slices = [slice(start, end) for start, end in zip(starts, [*starts[1:], len(part)])]
+    columns = {
+        "lang": pa.array([lang] * len(slices), pa.string()),
+        "part": pa.array(part[starts]),
+        "phrases": pa.array([press(b"\n".join(phrases[s])) for s in slices], pa.binary()),
+        "uses": pa.array([press(uses[s].tobytes()) for s in slices], pa.binary()),
+        "unlisted": pa.array([unlisted] * len(slices), pa.int64()),
+    }
+    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
+PACKED = "lang string, part bigint, phrases binary, uses binary, unlisted bigint"
+
+
+def add_up(rows: pa.Table) -> pa.Table:
+    """Each phrase of one part with its uses in all shards, and with ``unlisted`` summed over those that list it."""
+    opened = zstandard.ZstdDecompressor().decompress
+    phrases = [opened(p.as_py()).split(b"\n") for p in rows.column("phrases")]
+    table = pa.table(
+        {
+            "phrase": pa.chunked_array([pa.array(p, pa.binary()) for p in phrases]),
+            "uses": np.concatenate([np.frombuffer(opened(u.as_py()), np.int64) for u in rows.column("uses")]),
+            "unlisted": np.repeat(rows.column("unlisted").to_numpy(), [len(p) for p in phrases]),
+        }
+    )
+    sums = table.group_by("phrase").aggregate([("uses", "sum"), ("unlisted", "sum")])
+    lang = pa.repeat(rows.column("lang")[0], len(sums))
+    phrase = sums.column("phrase").cast(pa.string())
+    return pa.table({"lang": lang, "phrase": phrase, "uses": sums.column("uses_sum"), "unlisted": sums.column("unlisted_sum")})
+
+
+def sums_of(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("lang", "part").applyInArrow(add_up, "lang string, phrase string, uses bigint, unlisted bigint")
+
+
+def candidates(texts: DataFrame, min_uses: int, parts: int) -> DataFrame:
+    """Every ``phrase`` that may have ``min_uses`` uses in its language, and few that have not."""
 
     def mine(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for lang, total, size, shard in shards(batches):
             support = max(1, -(-min_uses * size // max(total, 1)))
-            # What a phrase that this shard does not list can have here at most.
-            yield rows(lang, [None], np.zeros(1, np.uint64), np.zeros(1, np.int64), support - 1)
-            for length, places, counts in shard.runs(lambda length, places, counts: counts >= support):
-                yield rows(lang, shard.phrases(length, places), shard.run_hashes(length, places), counts, support - 1)
-
-    def rows(lang: str, phrases: list, hashes: np.ndarray, uses: np.ndarray, unlisted: int) -> pa.RecordBatch:
-        columns = {
-            "lang": pa.array([lang] * len(phrases), pa.string()),
-            "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-            "hash": pa.array(hashes.view(np.int64)),
-            "uses": pa.array(uses),
-            "unlisted": pa.array(np.full(len(phrases), unlisted)),
-        }
-        return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+            # A phrase that a shard does not list has fewer uses there than its support.
+            yield packed(lang, shard, shard.runs(lambda length, places, counts: counts >= support), 0, support - 1, parts)
 
-    listed = texts.mapInArrow(mine, "lang string, phrase string, hash bigint, uses bigint, unlisted bigint")
-    sums = saved(
-        listed.groupBy("lang", "phrase", "hash").agg(F.sum("uses").alias("uses"), F.sum("unlisted").alias("unlisted")),
-        "phrases",
-    )
-    all_shards = sums.where("phrase IS NULL").select("lang", F.col("unlisted").alias("everywhere"))
-    possible = sums.where("phrase IS NOT NULL").join(all_shards, "lang")
-    return possible.where(F.col("uses") + F.col("everywhere") - F.col("unlisted") >= min_uses).select("hash")
+    sums = saved(sums_of(texts.mapInArrow(mine, PACKED)), "phrases")
+    everywhere = sums.where("phrase = ''").select("lang", F.col("unlisted").alias("everywhere"))
+    possible = sums.where("phrase <> ''").join(everywhere, "lang")
+    return possible.where(F.col("uses") + F.col("everywhere") - F.col("unlisted") >= min_uses).select("phrase")
 
 
-def marks_of(hashes: DataFrame) -> np.ndarray:
-    """One bit for each remainder of a hash by ``MARKS``, in 64-bit numbers."""
-    found = hashes.select((F.col("hash").bitwiseAND(F.lit(MARKS - 1))).alias("mark")).select(
+def marks_of(phrases: DataFrame) -> np.ndarray:
+    """A bit for each phrase, at the remainder of its hash by ``MARKS``, in 64-bit numbers."""
+
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            listed = Shard(batch.column("phrase").cast(pa.binary()).to_pylist())
+            ends = np.flatnonzero(listed.codes == 0)
+            starts = np.append(0, ends[:-1] + 1)[: len(ends)]
+            lengths = ends - starts
+            for length in range(1, LONGEST + 1):
+                places = (listed.run_hashes(length, starts[lengths == length]) & np.uint64(MARKS - 1)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([places], ["mark"])
+
+    found = phrases.mapInArrow(mark, "mark bigint").select(
         F.expr("mark div 64").alias("place"), F.expr("shiftleft(1L, cast(mark % 64 AS int))").alias("bit")
     )
     table = found.groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
@@ -152,13 +199,14 @@ def marks_of(hashes: DataFrame) -> np.ndarray:
 def phrase_counts(docs: DataFrame, lang: str, text: str, min_uses: int) -> DataFrame:
     """``lang, phrase, uses`` of every run of up to five words with ``min_uses`` uses.
 
-    A row without a phrase holds the number of all words of the language.
+    The row of the empty phrase holds the number of all words of the language.
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     totals = saved(texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("total")), "languages")
     texts = texts.join(totals, "lang")
-    spark = docs.sparkSession
-    marks = spark.sparkContext.broadcast(marks_of(candidates(texts, min_uses)))
+    context = docs.sparkSession.sparkContext
+    parts = max(context.defaultParallelism, (totals.agg(F.sum("total")).first()[0] or 0) // SHARD_BYTES)
+    marks = context.broadcast(marks_of(candidates(texts, min_uses, parts)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for lang, _, _, shard in shards(batches):
@@ -167,17 +215,10 @@ def phrase_counts(docs: DataFrame, lang: str, text: str, min_uses: int) -> DataF
                 mark = shard.run_hashes(length, places) & np.uint64(MARKS - 1)
                 return (marks.value[mark >> np.uint64(6)] >> (mark & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-            yield rows(lang, [None], np.array([np.count_nonzero(shard.codes)]))
-            for length, places, counts in shard.runs(marked):
-                yield rows(lang, shard.phrases(length, places), counts)
-
-    def rows(lang: str, phrases: list, uses: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(uses)]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "uses"])
+            yield packed(lang, shard, shard.runs(marked), np.count_nonzero(shard.codes), 0, parts)
 
-    counted = texts.mapInArrow(count, "lang string, phrase string, uses bigint")
-    sums = counted.groupBy("lang", "phrase").agg(F.sum("uses").alias("uses"))
-    return sums.where((F.col("uses") >= min_uses) | F.col("phrase").isNull())
+    sums = sums_of(texts.mapInArrow(count, PACKED)).select("lang", "phrase", "uses")
+    return sums.where((F.col("uses") >= min_uses) | (F.col("phrase") == ""))
 
 
 def joined(words: Column, start: int | Column, length: int | Column) -> Column:
@@ -204,8 +245,8 @@ def collocations(docs: DataFrame, min_uses: int = 100, top: int = 2000, lang: st
     rows count each time.  Ties go to the more frequent phrase, then by code points.
     """
     counts = saved(phrase_counts(docs, lang, text, min_uses), "phrase-counts")
-    phrases = counts.where("phrase IS NOT NULL")
-    totals = counts.where("phrase IS NULL").select("lang", F.col("uses").alias("n"))
+    phrases = counts.where("phrase <> ''")
+    totals = counts.where("phrase = ''").select("lang", F.col("uses").alias("n"))
     words = phrases.withColumn("words", F.split("phrase", " ", -1)).withColumn("size", F.size("words"))
 
     longer = words.where("size > 2").select(

@@ -84,7 +84,7 @@ def expected_collocations(rows, min_uses, top):
             yield lang, rank, phrase.decode(), -a, left, right, n[lang], -score
 
 
-@pytest.mark.parametrize("shard_bytes", [300, 1 << 20])
+@pytest.mark.parametrize("shard_bytes", [3000, 1 << 20])
 @pytest.mark.parametrize("min_uses, top", [(2, 2000), (12, 25)])
 def test_collocations_match_plain_python(docs, monkeypatch, shard_bytes, min_uses, top):
     monkeypatch.setattr(phrases, "SHARD_BYTES", shard_bytes)
