@@ -23,9 +23,9 @@ from pricefold.sources.files import read_dataset
 from pricefold.streaming import jobs as streams
 
 
-def _raw_quotes(spark: SparkSession, location: str, fmt: str) -> DataFrame:
+def _raw_quotes(spark: SparkSession, location: str, fmt: str, csv_options: dict[str, str]) -> DataFrame:
     if fmt == "csv":
-        return read_quote_csv(spark, location)
+        return read_quote_csv(spark, location, csv_options)
     if fmt == "parquet":
         df = read_dataset(spark, location)
         return df.select(*[c for c in RAW_QUOTE_COLUMNS if c in df.columns])
@@ -43,6 +43,10 @@ def _connection(args) -> dict[str, str]:
     return props
 
 
+def _csv_options(args) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in args.csv_option)
+
+
 def _print(df: DataFrame) -> None:
     for row in df.collect():
         print("\t".join("" if v is None else str(v) for v in row))
@@ -52,14 +56,20 @@ def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="pricefold", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="job", required=True)
 
+    def csv(sp):
+        sp.add_argument("--csv-option", action="append", default=[], metavar="NAME=VALUE",
+                        help="option for Spark's CSV reader; may be given several times")
+
     t = sub.add_parser("transform", help="raw quotes -> cleaned, master and rollup datasets")
     t.add_argument("input")
     t.add_argument("output")
     t.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    csv(t)
 
     a = sub.add_parser("archives", help="zip archives in storage -> staged datasets")
     a.add_argument("input")
     a.add_argument("output")
+    csv(a)
 
     def db(sp):
         sp.add_argument("url", help="JDBC URL of the target database")
@@ -67,6 +77,8 @@ def parser() -> argparse.ArgumentParser:
         sp.add_argument("--password")
         sp.add_argument("--driver")
         sp.add_argument("--table-prefix", default="")
+        sp.add_argument("--connections", type=int, help="most connections open at a time")
+        sp.add_argument("--batch-size", type=int, default=10_000, help="rows sent at a time")
         sp.add_argument("--nan-as-null", action="store_true",
                         help="load NaN prices as null, for databases that cannot store NaN")
 
@@ -102,6 +114,7 @@ def parser() -> argparse.ArgumentParser:
     e.add_argument("staged")
     e.add_argument("reports")
     e.add_argument("--keywords", required=True, help="Parquet dataset with a keyword column")
+    csv(e)
     db(e)
     return p
 
@@ -110,14 +123,16 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     args = parser().parse_args(argv)
     spark = spark or build_session(f"pricefold-{args.job}")
     if args.job == "transform":
-        pipelines.run_transform(spark, _raw_quotes(spark, args.input, args.format), args.output)
+        pipelines.run_transform(spark, _raw_quotes(spark, args.input, args.format, _csv_options(args)), args.output)
         _print(pipelines.staged_status(spark, args.output))
     elif args.job == "archives":
-        pipelines.run_archive_transform(spark, read_archive_files(spark, args.input), args.output)
+        pipelines.run_archive_transform(spark, read_archive_files(spark, args.input), args.output,
+                                        _csv_options(args))
         _print(pipelines.staged_status(spark, args.output))
     elif args.job == "publish":
         _print(pipelines.run_publish(spark, args.staged, args.url, _connection(args),
-                                     args.table_prefix, args.nan_as_null))
+                                     args.table_prefix, args.nan_as_null, args.connections,
+                                     args.batch_size))
     elif args.job == "reports":
         _print(pipelines.run_reports(spark, read_dataset(spark, args.master),
                                      read_dataset(spark, args.keywords), args.output))
@@ -140,7 +155,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         _print(pipelines.run_refresh(spark, read_archive_files(spark, args.archives),
                                      read_dataset(spark, args.keywords), args.staged, args.reports,
                                      args.url, _connection(args), args.table_prefix,
-                                     args.nan_as_null))
+                                     args.nan_as_null, _csv_options(args), args.connections,
+                                     args.batch_size))
     return 0
 
 

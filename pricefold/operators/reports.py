@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pricefold.functions import month_name, nan_to_null
 from pricefold.operators.ranking import global_rank
 from pricefold.operators.selection import catalog_names, with_master, with_watchlist
+from pricefold.session import materialize
 
 
 def yearly_trends(watch_rows: DataFrame) -> DataFrame:
@@ -62,8 +63,10 @@ def leading_series(report: DataFrame, period: str, k: int = 3) -> DataFrame:
     """Flag the first ``k`` series (names) by first period, then name; others start hidden.
 
     The per-name first period is a small aggregate (one row per name), ranked
-    and joined back to every report row.
+    and joined back to every report row.  The report is saved first, as both
+    steps read it.
     """
+    report = materialize(report)
     firsts = report.groupBy("name").agg(F.min(period).alias("__pf_first"))
     ranks = global_rank(
         firsts, [F.col("__pf_first").asc(), F.col("name").asc()], "series_rank"

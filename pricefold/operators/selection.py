@@ -28,19 +28,18 @@ def catalog_names(master: DataFrame) -> DataFrame:
     return master.select("name").where(F.col("name").isNotNull()).distinct()
 
 
-def _substring_pairs(names: DataFrame, kw: DataFrame) -> DataFrame:
-    """Exact (name, keyword) matches via substrings of each lower-cased name.
+def contained_pairs(texts: DataFrame, text: str, parts: DataFrame, part: str) -> DataFrame:
+    """Each row of ``texts`` beside each row of ``parts`` that its text contains, once.
 
-    Only substring lengths that some keyword has are generated.
+    A text's substrings of the lengths that parts have are equi-joined with the parts.
     """
-    lengths = kw.agg(F.collect_set(F.length("keyword_lower"))).scalar()
+    lengths = parts.agg(F.collect_set(F.length(part))).scalar()
     subs = F.expr(
-        "array_distinct(flatten(transform(filter(__lengths, l -> l <= length(__ln)), "
-        "l -> transform(sequence(1, length(__ln) - l + 1), i -> substring(__ln, i, l)))))"
+        f"array_distinct(flatten(transform(filter(__lengths, l -> l <= length({text})), "
+        f"l -> transform(sequence(1, length({text}) - l + 1), i -> substring({text}, i, l)))))"
     )
-    lowered = names.select("name", F.lower("name").alias("__ln"), lengths.alias("__lengths"))
-    exploded = lowered.select("name", F.explode(subs).alias("keyword_lower"))
-    return exploded.join(kw, "keyword_lower").select("name", "keyword")
+    exploded = texts.withColumn("__lengths", lengths).withColumn(part, F.explode(subs)).drop("__lengths")
+    return exploded.join(parts, part)
 
 
 def keyword_pairs(master: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -49,7 +48,8 @@ def keyword_pairs(master: DataFrame, keywords: DataFrame) -> DataFrame:
     Keywords are literal substrings: no wildcards, no trimming.  Keywords that
     differ in case or spaces stay separate rows.
     """
-    pairs = _substring_pairs(catalog_names(master), usable_keywords(keywords).distinct())
+    names = catalog_names(master).withColumn("name_lower", F.lower("name"))
+    pairs = contained_pairs(names, "name_lower", usable_keywords(keywords).distinct(), "keyword_lower")
     return pairs.select("keyword", "name").distinct()
 
 
@@ -65,13 +65,22 @@ def keyword_match(master: DataFrame, keywords: DataFrame) -> DataFrame:
     )
 
 
+def on_watchlist(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Rows of any table whose ``name`` equals a watchlist name exactly, each once.
+
+    Reports that group by name are best cut down after the grouping, when few rows
+    are left to join.
+    """
+    return rows.join(names.select("name"), "name", "left_semi")
+
+
 def watchlist_rows(master: DataFrame, names: DataFrame) -> DataFrame:
     """Master rows whose name equals a watchlist name exactly.
 
     A left semi join keeps each master row once.  The name list is small
     and AQE turns the join into a broadcast once its real size is known.
     """
-    return master.join(names.select("name"), "name", "left_semi").select(*QUOTE_COLUMNS)
+    return on_watchlist(master, names).select(*QUOTE_COLUMNS)
 
 
 def latest_year(master: DataFrame) -> DataFrame:

@@ -14,19 +14,33 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricefold.functions import calendar_columns
-from pricefold.operators import approx, cleaning, prompts, quality, reports, rollups, search
-from pricefold.operators import selection
+from pricefold.operators import (
+    approx,
+    cleaning,
+    dashboard,
+    outliers,
+    places,
+    prompts,
+    quality,
+    reports,
+    revisions,
+    rollups,
+    search,
+    selection,
+    series,
+    versions,
+)
 from pricefold.plans import merge, pipelines
 from pricefold.plans.checks import stage_consistency
-from pricefold.schema import QUOTE_COLUMNS, RAW_QUOTE_COLUMNS
-from pricefold.session import scratch_location
+from pricefold.schema import PRICE_COLUMNS, QUOTE_COLUMNS, RAW_QUOTE_COLUMNS
+from pricefold.session import materialize, scratch_location
 from pricefold.sources import archives as archive_source
 from pricefold.sources import csv as csv_source
-from pricefold.sources import files, jdbc
+from pricefold.sources import files, jdbc, snapshots
 from pricefold.streaming import jobs as streams
 
 SEARCH_TERM = "Tomato"
@@ -50,18 +64,13 @@ def master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.master_table(raw_quotes(spark, tables_dir))
 
 
-def stored_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Master computed once and written to a fresh folder, then scanned.
+def labelled_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quotes before the dedupe, which keeps a row of every label, day and place.
 
-    Jobs that read master in several branches (names and rows, the latest
-    year and rows, several reports) would otherwise repeat the dedupe in
-    each branch, as the branches push different filters into it.  Reading
-    the written table, as the reports do after the transform job, costs one
-    dedupe and cheap, column-pruned scans.
+    So the days and places of master can be read off them, and every name in master
+    is among theirs.
     """
-    location = scratch_location(spark, "master")
-    files.write_dataset(master(spark, tables_dir), location)
-    return files.read_dataset(spark, location)
+    return cleaning.drop_null_keys(raw_quotes(spark, tables_dir))
 
 
 def keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,25 +81,46 @@ def archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_source.spread_archives(table(spark, tables_dir, "quote_archives"))
 
 
+def _instant(moment: dt.datetime) -> Column:
+    return F.timestamp_seconds(F.lit(int(moment.timestamp())))
+
+
 def private_database() -> tuple[str, dict[str, str]]:
     """URL and properties of a new in-process memory database (no server, no port)."""
     name = f"pricefold_{uuid.uuid4().hex[:12]}"
     return f"jdbc:derby:memory:{name};create=true", {"driver": DERBY_DRIVER}
 
 
-def _watch_rows(m: DataFrame, kw: DataFrame) -> DataFrame:
-    return selection.watchlist_rows(m, selection.matched_names(m, kw))
+def watch_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All quoted names that a keyword matches, to select master's rows or reports by."""
+    return selection.matched_names(labelled_quotes(spark, tables_dir), keywords(spark, tables_dir))
+
+
+def latest_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Master rows of the latest year.
+
+    The day is part of the listing key, so other years are left out before the dedupe.
+    """
+    raw = labelled_quotes(spark, tables_dir)
+    return cleaning.master_table(selection.latest_year_rows(raw, selection.latest_year(raw)))
 
 
 def _trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = stored_master(spark, tables_dir)
-    return reports.yearly_trends(_watch_rows(m, keywords(spark, tables_dir)))
+    trends = reports.yearly_trends(master(spark, tables_dir))
+    return selection.on_watchlist(trends, watch_names(spark, tables_dir)).select(
+        "year", "name", "average", "maximum", "minimum"
+    )
 
 
 def _seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = stored_master(spark, tables_dir)
-    rows = _watch_rows(m, keywords(spark, tables_dir))
-    return reports.monthly_seasonality(selection.latest_year_rows(rows, selection.latest_year(m)))
+    season = reports.monthly_seasonality(latest_master(spark, tables_dir))
+    return selection.on_watchlist(season, watch_names(spark, tables_dir)).select(
+        "month_num", "month", "name", "average"
+    )
+
+
+def _daily_watch_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return selection.on_watchlist(series.daily_prices(master(spark, tables_dir)), watch_names(spark, tables_dir))
 
 
 # Cleaning and rollups ------------------------------------------------------
@@ -130,17 +160,15 @@ def keyword_match_pairs(spark, tables_dir):
 
 
 def watchlist_rows(spark, tables_dir):
-    return _watch_rows(stored_master(spark, tables_dir), keywords(spark, tables_dir))
+    return selection.watchlist_rows(master(spark, tables_dir), watch_names(spark, tables_dir))
 
 
 def latest_year(spark, tables_dir):
-    return selection.latest_year(master(spark, tables_dir))
+    return selection.latest_year(labelled_quotes(spark, tables_dir))
 
 
 def latest_year_rows(spark, tables_dir):
-    m = stored_master(spark, tables_dir)
-    rows = _watch_rows(m, keywords(spark, tables_dir))
-    return selection.latest_year_rows(rows, selection.latest_year(m))
+    return selection.watchlist_rows(latest_master(spark, tables_dir), watch_names(spark, tables_dir))
 
 
 def yearly_trends(spark, tables_dir):
@@ -187,6 +215,32 @@ def place_price_spread(spark, tables_dir):
     return reports.place_price_spread(master(spark, tables_dir))
 
 
+def price_moving_averages(spark, tables_dir):
+    return series.moving_averages(_daily_watch_prices(spark, tables_dir))
+
+
+def monthly_inflation(spark, tables_dir):
+    return series.monthly_inflation(master(spark, tables_dir))
+
+
+def monthly_price_forecast(spark, tables_dir):
+    latest = selection.latest_year(labelled_quotes(spark, tables_dir))
+    forecast = series.monthly_forecast(master(spark, tables_dir), latest)
+    return selection.on_watchlist(forecast, watch_names(spark, tables_dir))
+
+
+def price_co_movement(spark, tables_dir):
+    return series.price_co_movement(watchlist_rows(spark, tables_dir))
+
+
+def place_price_levels(spark, tables_dir):
+    return places.place_price_levels(master(spark, tables_dir))
+
+
+def reporting_gaps(spark, tables_dir):
+    return places.reporting_gaps(labelled_quotes(spark, tables_dir))
+
+
 def commodity_catalog(spark, tables_dir):
     return reports.commodity_catalog(master(spark, tables_dir))
 
@@ -205,22 +259,14 @@ def watchlist_summary(spark, tables_dir):
 
 
 def report_notices(spark, tables_dir):
-    m = stored_master(spark, tables_dir)
-    kw = keywords(spark, tables_dir)
-    watch = selection.matched_names(m, kw)
-    rows = selection.watchlist_rows(m, watch)
-    trends = reports.yearly_trends(rows)
-    return reports.status_rows(
-        {
-            "watchlist": watch,
-            "yearly_trends": trends,
-            "price_volatility": reports.price_volatility(reports.yearly_spread(trends)),
-            "monthly_seasonality": reports.monthly_seasonality(
-                selection.latest_year_rows(rows, selection.latest_year(m))
-            ),
-            "commodity_search": selection.commodity_lookup(m, SEARCH_TERM),
-        }
-    )
+    sums = materialize(dashboard.monthly_sums(master(spark, tables_dir)))
+    return dashboard.report_notices(sums, keywords(spark, tables_dir), SEARCH_TERM)
+
+
+def report_revisions(spark, tables_dir):
+    raw = raw_quotes(spark, tables_dir)
+    old = raw.where(F.col("received_at") < _instant(MERGE_CUTOFF))
+    return revisions.report_revisions(cleaning.master_table(old), cleaning.master_table(raw), keywords(spark, tables_dir))
 
 
 def unnamed_quotes(spark, tables_dir):
@@ -245,6 +291,11 @@ def search_misses(spark, tables_dir):
     return search.search_misses(searches(spark, tables_dir), master(spark, tables_dir))
 
 
+def search_suggestions(spark, tables_dir):
+    names = selection.catalog_names(master(spark, tables_dir))
+    return search.search_suggestions(search_misses(spark, tables_dir), names)
+
+
 def search_report_batch(spark, tables_dir):
     return search.search_report_batch(searches(spark, tables_dir), master(spark, tables_dir))
 
@@ -258,6 +309,10 @@ def budget_prompts(spark, tables_dir):
     return prompts.budget_prompts(table(spark, tables_dir, "budget_requests"), summary)
 
 
+def budget_price_list(spark, tables_dir):
+    return series.budget_price_list(table(spark, tables_dir, "budget_requests"), _daily_watch_prices(spark, tables_dir))
+
+
 def budget_rejects(spark, tables_dir):
     return prompts.budget_rejects(table(spark, tables_dir, "budget_requests"))
 
@@ -280,6 +335,22 @@ def price_range_violations(spark, tables_dir):
     return quality.price_range_violations(master(spark, tables_dir))
 
 
+def price_outliers(spark, tables_dir):
+    return outliers.price_outliers(master(spark, tables_dir))
+
+
+def quote_version_history(spark, tables_dir):
+    location = scratch_location(spark, "quote-versions")
+    history = versions.quote_versions(raw_quotes(spark, tables_dir))
+    snapshots.write_snapshot(history, location)
+    return snapshots.read_snapshot(spark, location, history.schema)
+
+
+def archive_reconciliation(spark, tables_dir):
+    landed = pipelines.parse_archives(archive_rows(spark, tables_dir)).select(*QUOTE_COLUMNS)
+    return revisions.reconcile(cleaning.master_table(landed), master(spark, tables_dir))
+
+
 def multi_unit_labels(spark, tables_dir):
     return quality.multi_unit_labels(master(spark, tables_dir))
 
@@ -293,8 +364,7 @@ def approx_distinct_places(spark, tables_dir):
 
 
 def approx_yearly_price_quantiles(spark, tables_dir):
-    m = stored_master(spark, tables_dir)
-    return approx.approx_yearly_price_quantiles(_watch_rows(m, keywords(spark, tables_dir)))
+    return approx.approx_yearly_price_quantiles(watchlist_rows(spark, tables_dir))
 
 
 # Archives -----------------------------------------------------------------
@@ -318,6 +388,10 @@ def malformed_line_report(spark, tables_dir):
     return files.read_dataset(spark, out)
 
 
+def archive_field_repairs(spark, tables_dir):
+    return csv_source.field_repairs(archive_source.archive_lines(archive_rows(spark, tables_dir)))
+
+
 # Jobs that write ------------------------------------------------------------
 
 def transform_job(spark, tables_dir):
@@ -337,23 +411,22 @@ def stage_consistency_check(spark, tables_dir):
 
 def parquet_sink(spark, tables_dir):
     out = scratch_location(spark, "master")
-    m = stored_master(spark, tables_dir)
-    files.write_dataset(m, out)
-    files.write_dataset(m, out)
+    files.write_dataset(master(spark, tables_dir), out)
     return files.read_dataset(spark, out)
 
 
 def partitioned_master_write(spark, tables_dir):
     out = scratch_location(spark, "master-by-year")
     merge.write_master_by_year(master(spark, tables_dir), out)
-    return files.read_dataset(spark, out).groupBy(F.col("year").cast("int").alias("year")).agg(
+    stored = files.read_dataset(spark, out, merge.BY_YEAR_SCHEMA)
+    return stored.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
 
 
 def master_merge_upsert(spark, tables_dir):
     raw = raw_quotes(spark, tables_dir)
-    cutoff = F.timestamp_seconds(F.lit(int(MERGE_CUTOFF.timestamp())))
+    cutoff = _instant(MERGE_CUTOFF)
     location = scratch_location(spark, "master")
     merge.write_master(cleaning.master_table(raw.where(F.col("received_at") < cutoff)), location)
     batch = raw.where(F.col("received_at") >= cutoff)
@@ -362,26 +435,26 @@ def master_merge_upsert(spark, tables_dir):
 
 
 def report_job(spark, tables_dir):
-    return pipelines.run_reports(
-        spark, stored_master(spark, tables_dir), keywords(spark, tables_dir),
-        scratch_location(spark, "reports"),
-    )
+    # The columns that reports read, saved for as long as the session refers to them.
+    prices = materialize(master(spark, tables_dir).select("name", "date", *PRICE_COLUMNS))
+    return pipelines.run_reports(spark, prices, keywords(spark, tables_dir), scratch_location(spark, "reports"))
 
 
 def jdbc_sink(spark, tables_dir):
     url, props = private_database()
     jdbc.write_table(master(spark, tables_dir), url, "master", props, nan_to_null=True)
-    return jdbc.read_table(spark, url, "master", props).select(*QUOTE_COLUMNS)
+    return jdbc.read_table(spark, url, "master", props, partition_column="date").select(*QUOTE_COLUMNS)
 
 
 def jdbc_typed_sink(spark, tables_dir):
     url, props = private_database()
-    daily = rollups.prices_by_date(stored_master(spark, tables_dir))
+    # Loaded twice, so computed once and saved.
+    daily = materialize(rollups.prices_by_date(master(spark, tables_dir)))
     types = pipelines.PUBLISHED_TABLES["prices_by_date"][1]
     for _ in range(2):
         jdbc.write_table(daily, url, "prices_by_date", props, column_types=types,
                          keep_definition=True, nan_to_null=True)
-    return jdbc.read_table(spark, url, "prices_by_date", props).select(
+    return jdbc.read_table(spark, url, "prices_by_date", props, partition_column="date").select(
         "date", "name", "avg_price", "avg_max", "avg_min"
     )
 
@@ -431,28 +504,27 @@ def streaming_archive_master(spark, tables_dir):
     return merge.read_master(spark, location)
 
 
-def _maintained(spark, tables_dir):
+def _maintained(spark, tables_dir, rollup_root=None):
     location = scratch_location(spark, "master")
-    rollup_root = f"{location}-rollups"
     stream = streams.stream_quote_files(spark, f"{tables_dir}/price_quotes.parque[t]")
     streams.maintain_master(spark, stream, location, f"{location}-checkpoint", rollup_root)
-    return location, rollup_root
+    return location
 
 
 def streaming_master_upsert(spark, tables_dir):
-    location, _ = _maintained(spark, tables_dir)
-    return merge.read_master(spark, location)
+    return merge.read_master(spark, _maintained(spark, tables_dir))
 
 
 def streaming_prices_by_date(spark, tables_dir):
-    _, rollup_root = _maintained(spark, tables_dir)
+    rollup_root = scratch_location(spark, "rollups")
+    _maintained(spark, tables_dir, rollup_root)
     return streams.current_prices_by_date(spark, rollup_root)
 
 
 def streaming_watchlist_trends(spark, tables_dir):
-    location, rollup_root = _maintained(spark, tables_dir)
-    return streams.current_watchlist_trends(spark, location, rollup_root, keywords(spark, tables_dir))
-
+    rollup_root = scratch_location(spark, "rollups")
+    _maintained(spark, tables_dir, rollup_root)
+    return streams.current_watchlist_trends(spark, rollup_root, keywords(spark, tables_dir))
 
 
 # Equivalent SQL (DuckDB dialect) of the database round trips: the database

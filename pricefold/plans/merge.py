@@ -1,13 +1,12 @@
 """Keyed merges into a stored master table laid out by quote month.
 
-The stored master is Parquet partitioned by ``quote_month`` (``yyyymm`` of
-``date``; null dates form their own partition).  A merge touches only the
-months present in the incoming batch: those partitions are read, combined
-with the batch, and replaced with dynamic partition overwrite, so the cost
-follows the batch, not the whole table.  Most quotes arrive the day after
-their date, so a batch mostly rewrites the current month.  The combined
-rows are checkpointed first, which cuts their lineage from the files being
-replaced.
+The stored master is partitioned by ``quote_month`` (``yyyymm`` of ``date``;
+null dates form their own partition).  A merge touches only the months present
+in the incoming batch: those partitions are read, combined with the batch, and
+written beside the old ones, which count until the new ones are complete.  So
+the cost follows the batch, not the whole table, and a merge that is stopped
+at any point loses nothing.  Most quotes arrive the day after their date, so a
+batch mostly rewrites the current month.
 
 Two merge rules exist:
 
@@ -24,15 +23,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from pricefold.operators.cleaning import reduce_to_master, with_master
-from pricefold.schema import LISTING_KEY, QUOTE_COLUMNS
-from pricefold.session import materialize
+from pricefold.schema import LISTING_KEY, QUOTE_COLUMNS, QUOTE_FIELDS
 from pricefold.sources.files import cluster_by_partition, write_dataset
+from pricefold.sources.snapshots import read_snapshot, write_snapshot
 
 MONTH = "quote_month"
 YEAR = "year"
+BY_YEAR_SCHEMA = T.StructType([*QUOTE_FIELDS, T.StructField(YEAR, T.IntegerType(), True)])
+STORED_SCHEMA = T.StructType([*QUOTE_FIELDS, T.StructField(MONTH, T.IntegerType(), True)])
 
 
 def quote_month(date_col: str = "date"):
@@ -44,22 +45,19 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.select(*QUOTE_COLUMNS).withColumn(MONTH, quote_month())
 
 
-def _stored_master(spark: SparkSession, location: str) -> DataFrame | None:
-    """The stored master with its ``quote_month`` column, or None when nothing is stored yet."""
-    try:
-        return spark.read.parquet(location)
-    except AnalysisException:
-        return None
+def stored_master(spark: SparkSession, location: str) -> DataFrame:
+    """The stored master with its ``quote_month`` column; no rows when nothing is stored yet."""
+    return read_snapshot(spark, location, STORED_SCHEMA, MONTH)
 
 
 def read_master(spark: SparkSession, location: str) -> DataFrame:
     """The stored master's ten quote columns."""
-    return spark.read.parquet(location).select(*QUOTE_COLUMNS)
+    return stored_master(spark, location).select(*QUOTE_COLUMNS)
 
 
 def write_master(df: DataFrame, location: str) -> None:
     """Replace the whole stored master (all month partitions)."""
-    write_dataset(cluster_by_partition(with_month(df), MONTH), location, partition_by=[MONTH])
+    write_snapshot(cluster_by_partition(with_month(df), MONTH), location, MONTH)
 
 
 def write_master_by_year(df: DataFrame, location: str) -> None:
@@ -92,10 +90,7 @@ def merge_into_master(spark: SparkSession, batch: DataFrame, location: str,
     if not months:
         return []
     incoming = with_month(reduce_to_master(batch))
-    stored = _stored_master(spark, location)
-    if stored is None:
-        write_dataset(cluster_by_partition(incoming, MONTH), location, partition_by=[MONTH])
-        return months
+    stored = stored_master(spark, location)
     existing = stored.where(partition_filter(MONTH, months)).select(*QUOTE_COLUMNS, MONTH)
     if rule == "replace":
         keys = incoming.select(*LISTING_KEY)
@@ -107,8 +102,7 @@ def merge_into_master(spark: SparkSession, batch: DataFrame, location: str,
         )
     else:
         raise ValueError(f"unknown merge rule {rule!r}")
-    merged = materialize(cluster_by_partition(merged, MONTH))
-    write_dataset(merged, location, partition_by=[MONTH], only_present_partitions=True)
+    write_snapshot(cluster_by_partition(merged, MONTH), location, MONTH, whole=False)
     return months
 
 

@@ -29,13 +29,13 @@ from pricefold.operators.selection import (
     keyword_match,
     latest_year,
     latest_year_rows,
-    watchlist_rows,
+    on_watchlist,
 )
 from pricefold.schema import QUOTE_COLUMNS
 from pricefold.sources.archives import archive_lines
 from pricefold.sources.csv import parse_quote_lines
 from pricefold.sources.files import read_dataset, write_dataset
-from pricefold.sources.jdbc import read_table, write_table
+from pricefold.sources.jdbc import count_rows, write_table
 
 STAGED_DATASETS = {
     "cleaned": "stage1/cleaned",
@@ -121,53 +121,60 @@ def run_archive_transform(spark: SparkSession, archives: DataFrame, output: str,
 
 def run_publish(spark: SparkSession, staged_root: str, url: str,
                 properties: dict[str, str] | None = None, table_prefix: str = "",
-                nan_to_null: bool = False) -> DataFrame:
-    """Load master and the three rollups into database tables; rows read back per table.
+                nan_to_null: bool = False, connections: int | None = None,
+                batch_size: int = 10_000) -> DataFrame:
+    """Load master and the three rollups into database tables; rows per table (``dataset, n_rows``).
 
     Tables are created with declared types when absent and truncated on
     reload, so reruns replace rows without duplicating them.  Any failed
-    write raises and stops the job.
+    write raises and stops the job.  The database counts what it holds
+    afterwards.  ``connections`` caps the connections open at a time.
     """
-    counts = {}
+    counts = []
     for dataset, (table, types) in PUBLISHED_TABLES.items():
         df = read_dataset(spark, staged_path(staged_root, dataset))
         name = f"{table_prefix}{table}"
         write_table(df, url, name, properties, column_types=types, keep_definition=True,
-                    nan_to_null=nan_to_null)
-        counts[dataset] = read_table(spark, url, name, properties)
-    return status_rows(counts).select(F.col("report").alias("dataset"), "n_rows")
+                    nan_to_null=nan_to_null, batch_size=batch_size, num_partitions=connections)
+        counts.append((dataset, count_rows(spark, url, name, properties)))
+    return spark.createDataFrame(counts, "dataset string, n_rows bigint")
 
 
 def run_reports(spark: SparkSession, master: DataFrame, keywords: DataFrame,
                 output: str) -> DataFrame:
     """Write every report table (empty ones keep their schema); one status row each.
 
-    The watchlist is written first and read back, so every later report
-    uses the same name list without matching keywords again.
+    ``master`` needs only the columns name, date and the three prices.  The watchlist
+    and the yearly trends are written first and read back for the reports that
+    build on them.  Master is grouped before names are selected, when few rows
+    are left to join.
     """
     root = output.rstrip("/")
-    watch = keyword_match(master, keywords)
-    write_dataset(watch, f"{root}/watchlist")
-    watch = read_dataset(spark, f"{root}/watchlist")
-    rows = watchlist_rows(master, watch)
-    trends = yearly_trends(rows)
+
+    def written(name: str) -> DataFrame:
+        return read_dataset(spark, f"{root}/{name}")
+
+    write_dataset(keyword_match(master, keywords), f"{root}/watchlist")
+    watch = written("watchlist")
+    write_dataset(on_watchlist(yearly_trends(master), watch).select("year", "name", "average", "maximum", "minimum"),
+                  f"{root}/yearly_trends")
+    season = monthly_seasonality(latest_year_rows(master, latest_year(master)))
     reports = {
-        "yearly_trends": trends,
-        "price_volatility": price_volatility(yearly_spread(trends)),
-        "monthly_seasonality": monthly_seasonality(latest_year_rows(rows, latest_year(master))),
+        "price_volatility": price_volatility(yearly_spread(written("yearly_trends"))),
+        "monthly_seasonality": on_watchlist(season, watch).select("month_num", "month", "name", "average"),
         "commodity_catalog": commodity_catalog(master),
         "watchlist_summary": watchlist_summary(watch),
     }
     write_many({f"{root}/{name}": df for name, df in reports.items()})
-    written = {name: read_dataset(spark, f"{root}/{name}") for name in REPORTS}
-    return status_rows(written)
+    return status_rows({name: written(name) for name in REPORTS})
 
 
 def run_refresh(spark: SparkSession, archives: DataFrame, keywords: DataFrame,
                 staged_root: str, reports_root: str, url: str,
                 properties: dict[str, str] | None = None, table_prefix: str = "",
                 nan_to_null: bool = False,
-                csv_options: dict[str, str] | None = None) -> DataFrame:
+                csv_options: dict[str, str] | None = None, connections: int | None = None,
+                batch_size: int = 10_000) -> DataFrame:
     """Archives to staged datasets, database tables and reports, stage by stage.
 
     A stage starts only after the previous one has written everything; an
@@ -176,9 +183,8 @@ def run_refresh(spark: SparkSession, archives: DataFrame, keywords: DataFrame,
     """
     master = run_archive_transform(spark, archives, staged_root, csv_options)
     transform = staged_status(spark, staged_root)
-    transform.count()
-    publish = run_publish(spark, staged_root, url, properties, table_prefix, nan_to_null)
-    publish.count()
+    publish = run_publish(spark, staged_root, url, properties, table_prefix, nan_to_null,
+                          connections, batch_size)
     report = run_reports(spark, master, keywords, reports_root)
     return (
         transform.select(F.lit("transform").alias("stage"), "output", "n_rows")

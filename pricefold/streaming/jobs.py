@@ -10,8 +10,7 @@ No watermark is used: a quote is never dropped for arriving late.  The
 master rule keeps the first row per key under a fixed order, which makes
 every merge independent of arrival order; a restated quote simply competes
 with the stored row.  Rollups are recomputed from the merged master for
-what a batch touched (daily rollups for its quote months, yearly statistics
-for their years), so they always equal a full rebuild.
+the quote months that a batch touched, so they always equal a full rebuild.
 """
 
 from __future__ import annotations
@@ -20,23 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricefold.operators.reports import yearly_trends
+from pricefold.operators.dashboard import dashboard_tables, monthly_sums
 from pricefold.operators.rollups import prices_by_date
-from pricefold.operators.selection import matched_names
 from pricefold.plans.merge import (
     MONTH,
-    YEAR,
     merge_into_master,
     partition_filter,
     quote_month,
-    read_master,
+    stored_master,
 )
 from pricefold.plans.pipelines import parse_archives
-from pricefold.schema import ARCHIVE_SCHEMA, QUOTE_COLUMNS, RAW_QUOTE_SCHEMA
-from pricefold.sources.files import cluster_by_partition, write_dataset
+from pricefold.schema import ARCHIVE_SCHEMA, QUOTE_COLUMNS, QUOTE_SCHEMA, RAW_QUOTE_SCHEMA
+from pricefold.sources.files import cluster_by_partition
+from pricefold.sources.snapshots import read_snapshot, write_snapshot
 
 PRICES_BY_DATE = "prices_by_date"
-YEARLY_STATS = "yearly_stats"
+MONTHLY_SUMS = "monthly_sums"
 
 
 def stream_quote_files(spark: SparkSession, location: str, pattern: str | None = None,
@@ -92,24 +90,16 @@ def refresh_rollups(spark: SparkSession, master_location: str, rollup_root: str,
                     months: list) -> None:
     """Recompute the rollups a merge touched, from the stored master.
 
-    The daily rollup is partitioned by quote month like master, so only
-    ``months`` are rewritten.  Yearly statistics are partitioned by year and
-    rewritten for the years containing those months.
+    Daily prices and monthly sums are partitioned by quote month like master,
+    so only ``months`` are read and rewritten.
     """
     if not months:
         return
-    stored = spark.read.parquet(master_location)
-    in_months = stored.where(partition_filter(MONTH, months)).select(*QUOTE_COLUMNS)
+    in_months = stored_master(spark, master_location).where(partition_filter(MONTH, months))
     daily = prices_by_date(in_months).withColumn(MONTH, quote_month())
-    daily = cluster_by_partition(daily, MONTH)
-    write_dataset(daily, f"{rollup_root}/{PRICES_BY_DATE}", partition_by=[MONTH],
-                  only_present_partitions=True)
-    years = sorted({m // 100 for m in months if m is not None})
-    if years:
-        in_years = stored.where(F.floor(F.col(MONTH) / 100).isin(years)).select(*QUOTE_COLUMNS)
-        stats = cluster_by_partition(yearly_trends(in_years), YEAR)
-        write_dataset(stats, f"{rollup_root}/{YEARLY_STATS}",
-                      partition_by=[YEAR], only_present_partitions=True)
+    sums = monthly_sums(in_months).withColumn(MONTH, F.col("year") * 100 + F.col("month_num"))
+    for name, rollup in ((PRICES_BY_DATE, daily), (MONTHLY_SUMS, sums)):
+        write_snapshot(cluster_by_partition(rollup, MONTH), f"{rollup_root}/{name}", MONTH, whole=False)
 
 
 def maintain_master(spark: SparkSession, quotes: DataFrame, master_location: str,
@@ -145,18 +135,16 @@ def maintain_master_from_archives(spark: SparkSession, archives: DataFrame, mast
 
 def current_prices_by_date(spark: SparkSession, rollup_root: str) -> DataFrame:
     """The maintained daily rollup (``date, name, avg_price, avg_max, avg_min``)."""
-    return spark.read.parquet(f"{rollup_root}/{PRICES_BY_DATE}").drop(MONTH)
+    schema = prices_by_date(spark.createDataFrame([], QUOTE_SCHEMA)).withColumn(MONTH, quote_month()).schema
+    return read_snapshot(spark, f"{rollup_root}/{PRICES_BY_DATE}", schema, MONTH).drop(MONTH)
 
 
-def current_watchlist_trends(spark: SparkSession, master_location: str, rollup_root: str,
-                             keywords: DataFrame) -> DataFrame:
+def current_watchlist_trends(spark: SparkSession, rollup_root: str, keywords: DataFrame) -> DataFrame:
     """Yearly trends of the names the keywords match in the current master.
 
-    Yearly statistics are kept for every name, so a name that starts
-    matching later shows all its years at once.
+    Monthly sums are kept for every name and added up to years, so a name that
+    starts matching later shows all its years at once.
     """
-    stats = spark.read.parquet(f"{rollup_root}/{YEARLY_STATS}")
-    names = matched_names(read_master(spark, master_location), keywords)
-    return stats.join(names.select("name"), "name", "left_semi").select(
-        YEAR, "name", "average", "maximum", "minimum"
-    )
+    schema = monthly_sums(spark.createDataFrame([], QUOTE_SCHEMA)).withColumn(MONTH, F.lit(0)).schema
+    sums = read_snapshot(spark, f"{rollup_root}/{MONTHLY_SUMS}", schema, MONTH)
+    return dashboard_tables(sums, keywords)["yearly_trends"].select("year", "name", "average", "maximum", "minimum")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
 from support import tables
 
 from pricefold.operators import cleaning, reports, selection
@@ -20,6 +21,13 @@ def executed_plan(df) -> str:
     return out.getvalue()
 
 
+@pytest.fixture(scope="module")
+def written_master(spark, tmp_path_factory):
+    location = str(tmp_path_factory.mktemp("plans") / "master")
+    q.master(spark, tables("sf0.001")).write.parquet(location)
+    return spark.read.parquet(location)
+
+
 def test_dedupe_limits_rows_before_the_shuffle(spark):
     raw = q.raw_quotes(spark, tables("sf0.001"))
     plan = executed_plan(cleaning.master_table(raw))
@@ -31,15 +39,15 @@ def test_dedupe_limits_rows_before_the_shuffle(spark):
     assert "PushedFilters: [IsNotNull(name_original)]" in plan
 
 
-def test_keyword_match_compares_no_pairs_of_all_rows(spark):
-    m = q.stored_master(spark, tables("sf0.001"))
+def test_keyword_match_compares_no_pairs_of_all_rows(spark, written_master):
+    m = written_master
     plan = executed_plan(selection.matched_names(m, q.keywords(spark, tables("sf0.001"))))
     assert "NestedLoopJoin" not in plan
     assert "CartesianProduct" not in plan
 
 
-def test_reports_stay_in_the_jvm(spark):
-    m = q.stored_master(spark, tables("sf0.001"))
+def test_reports_stay_in_the_jvm(spark, written_master):
+    m = written_master
     kw = q.keywords(spark, tables("sf0.001"))
     rows = selection.watchlist_rows(m, selection.matched_names(m, kw))
     for df in (reports.yearly_trends(rows), q.search_report_batch(spark, tables("sf0.001")),
@@ -48,13 +56,14 @@ def test_reports_stay_in_the_jvm(spark):
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_catalog_names_read_only_the_name_column(spark):
-    m = q.stored_master(spark, tables("sf0.001"))
+def test_catalog_names_read_only_the_name_column(written_master):
+    m = written_master
     plan = executed_plan(selection.catalog_names(m))
     assert "ReadSchema: struct<name:string>" in plan
 
 
 def test_latest_year_filter_is_a_broadcast_semi_join(spark):
-    plan = executed_plan(q.latest_year_rows(spark, tables("sf0.001")))
+    quotes = q.labelled_quotes(spark, tables("sf0.001"))
+    plan = executed_plan(selection.latest_year_rows(quotes, selection.latest_year(quotes)))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert "SortMergeJoin" not in plan

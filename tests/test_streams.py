@@ -60,7 +60,7 @@ def test_master_stream_with_restarts(spark, quotes, tmp_path):
     )
     assert joined.count() == 0
     kw = spark.read.parquet(f"{tables('sf0.001')}/watch_keywords.parquet")
-    trends = jobs.current_watchlist_trends(spark, master_loc, rollup, kw)
+    trends = jobs.current_watchlist_trends(spark, rollup, kw)
     want_trends = reports.yearly_trends(
         selection.watchlist_rows(expected, selection.matched_names(expected, kw))
     )
