@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Sequence
 
 
@@ -20,31 +19,41 @@ def least_cost_labels(gains: Sequence[float], edges: Sequence[tuple[int, int, fl
     for a, b, weight in edges:
         room[a][b] = room[a].get(b, 0) + weight
         room[b][a] = room[b].get(a, 0) + weight
+    near = [list(others) for others in room]
     tiny = 1e-9
-    reached = [-1] * len(left)
     while True:
-        # Shortest ways from all nodes with flow left over, until one ends where flow is missing.
-        reached = [k if gain > tiny else -1 for k, gain in enumerate(left)]
-        queue = deque(k for k, gain in enumerate(left) if gain > tiny)
-        end = -1
-        while queue and end < 0:
-            node = queue.popleft()
-            for other, free in room[node].items():
-                if free > tiny and reached[other] < 0:
-                    reached[other] = node
-                    if left[other] < -tiny:
-                        end = other
-                        break
-                    queue.append(other)
-        if end < 0:
-            return [come >= 0 for come in reached]
-        way, node = [], end
-        while reached[node] != node:
-            way.append((reached[node], node))
-            node = reached[node]
-        flow = min(left[node], -left[end], *(room[a][b] for a, b in way))
-        left[node] -= flow
-        left[end] += flow
-        for a, b in way:
-            room[a][b] -= flow
-            room[b][a] += flow
+        # Steps from the nearest node with flow left over, where there is room for flow.
+        steps = [0 if gain > tiny else -1 for gain in left]
+        order = [k for k, gain in enumerate(left) if gain > tiny]
+        starts = order.copy()
+        for node in order:
+            for other in near[node]:
+                if steps[other] < 0 and room[node][other] > tiny:
+                    steps[other] = steps[node] + 1
+                    order.append(other)
+        if not any(left[node] < -tiny for node in order):
+            return [step >= 0 for step in steps]
+        # Send flow by all ways that lead on at each step; what leads nowhere is tried once.
+        tried = [0] * len(left)
+        for start in starts:
+            way = [start]
+            while way:
+                node = way[-1]
+                if left[node] < -tiny:
+                    flow = min(left[start], -left[node], *(room[a][b] for a, b in zip(way, way[1:])))
+                    left[start] -= flow
+                    left[node] += flow
+                    for a, b in zip(way, way[1:]):
+                        room[a][b] -= flow
+                        room[b][a] += flow
+                    way = [start] if left[start] > tiny else []
+                elif tried[node] == len(near[node]):
+                    way.pop()
+                    if way:
+                        tried[way[-1]] += 1
+                else:
+                    other = near[node][tried[node]]
+                    if steps[other] == steps[node] + 1 and room[node][other] > tiny:
+                        way.append(other)
+                    else:
+                        tried[node] += 1

@@ -25,8 +25,10 @@ from pricefold.llm.minimum_cut import least_cost_labels
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|svg|select|button|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(script|style|title|textarea|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
+    # A field that is never closed ends where the next paragraph, heading or list starts.
+    r"|<(?P<field>button|select)\b.*?(?:</(?P=field)\s*>|(?=<(?:p|h[1-6]|ul|ol|table|article|section)\b)|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-z!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
@@ -36,6 +38,9 @@ INLINE = frozenset(
 )
 # Elements that end without an end tag, or whose end tag pages leave out.
 UNCLOSED = frozenset("p br hr img input meta link li dt dd tr td th option".split())
+# Those of them that can hold other blocks, and the elements they stand in.
+ITEMS = frozenset("p li dt dd tr td th".split())
+HOLDERS = frozenset("ul ol menu dl table".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = re.compile(r"\b(article|main|content|post|entry|story|body-?text)", re.I)
 ASIDE = re.compile(
@@ -43,15 +48,36 @@ ASIDE = re.compile(
     r"comments?|replies|respond|related|share|social|subscribe|newsletter|login|breadcrumbs?|widget|popup|modal|hidden)\b",
     re.I,
 )
+# Names for the head of an article, not of the page.
+OWN_HEADER = re.compile(r"\b(article|post|entry|story|content)[-_]+header\b", re.I)
+# What belongs to no article, even if marked as one inside.
+OUTSIDE = re.compile(r"^(nav|aside|footer|form)\b|\b(comments?|replies|respond|related)\b", re.I)
 TIE, KIN = 0.3, 0.3
 
 
 @dataclass
 class Element:
+    """An open element: ``side`` is 1 in an article, 0 not known, -1 beside it and -2 surely outside."""
+
     tag: str
     side: int
     number: int
 
+    def side_of(self, tag: str, attributes: str) -> int:
+        """The side of an element that starts inside this one."""
+        if tag in ("html", "body"):
+            return self.side
+        names = re.findall(r"""(?:class|id|role)\s*=\s*["']?([^"'>]*)""", attributes)
+        label = " ".join([tag, *names])
+        marks = {mark.lower() for mark in ASIDE.findall(OWN_HEADER.sub("", label))}
+        if self.side > 0:
+            marks.discard("header")
+        if marks:
+            return min(self.side, -2 if OUTSIDE.search(label) else -1)
+        if tag == "main" or tag == "article" and self.side > -2:
+            return 1
+        return 1 if self.side == 0 and ARTICLE.search(label) else self.side
+
 
 @dataclass
 class TextBlock:
@@ -62,6 +88,19 @@ class TextBlock:
     text: str = ""
 
 
+def end_item(stack: list[Element], tag: str) -> None:
+    """Close the open paragraph, and the open item that another one of its kind ends."""
+    if stack[-1].tag == "p":
+        stack.pop()
+    if tag in ITEMS:
+        for place in range(len(stack) - 1, 0, -1):
+            if stack[place].tag in HOLDERS:
+                return
+            if stack[place].tag == tag:
+                del stack[place:]
+                return
+
+
 def blocks_of(page: str) -> list[TextBlock]:
     """Blocks of text in page order, each with the element that holds it."""
     stack = [Element("body", 0, 0)]
@@ -75,26 +114,25 @@ def blocks_of(page: str) -> list[TextBlock]:
     for match in MARKUP.finditer(page):
         take(page[last : match.start()])
         last = match.end()
-        closing, tag, attributes = match[2], (match[3] or "").lower(), match[4]
+        closing, tag, attributes = match["end"], (match["tag"] or "").lower(), match["attributes"]
         if tag == "br":
             current.parts.append(" ")
         elif tag == "a":
             links = 0 if closing else 1
         elif tag and tag not in INLINE:
             blocks.append(current)
-            if tag not in UNCLOSED and closing:
+            if closing:
                 if any(e.tag == tag for e in stack[1:]):
                     while stack.pop().tag != tag:
                         pass
-            elif tag not in UNCLOSED:
-                count += 1
-                label = f"{tag} {' '.join(re.findall(r'''(?:class|id|role)\s*=\s*[\"']?([^\"'>]*)''', attributes))}" if attributes else tag
-                side = stack[-1].side
-                if ASIDE.search(label) and not (tag == "header" and side > 0):
-                    side = -1
-                elif ARTICLE.search(label) and side == 0:
-                    side = 1
-                stack.append(Element(tag, side, count))
+            else:
+                end_item(stack, tag)
+                side = stack[-1].side_of(tag, attributes)
+                # Items are followed only where they have a side of their own.
+                held = side != stack[-1].side or any(e.tag == tag for e in stack)
+                if tag not in UNCLOSED or tag in ITEMS and held:
+                    count += 1
+                    stack.append(Element(tag, side, count))
             current = TextBlock(stack[-1], "" if closing else tag)
     take(page[last:])
     blocks.append(current)
@@ -109,7 +147,7 @@ def blocks_of(page: str) -> list[TextBlock]:
 def features(block: TextBlock) -> list[float]:
     text, tag = block.text, block.tag
     return [
-        block.parent.side,
+        max(block.parent.side, -1),
         tag in HEADINGS,
         tag == "li",
         tag == "p",

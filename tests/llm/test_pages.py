@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import random
+import re
+import time
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pricefold.llm import page_text
 from pricefold.llm.minimum_cut import least_cost_labels
 
+MODEL = page_text.trained()
 PAGES = {
     """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><header><h1>Site</h1><a href=/>Home</a></header>
     <div class="cookie-banner">We use cookies. Accept?</div><div id=main-content><h1>Title  of it</h1><p>First para<b>graph</b>, with
@@ -23,6 +27,35 @@ PAGES = {
     "<nav><a href='/'>Home</a></nav><!-- nothing else": "",
 }
 
+STORY = "<h1>Old mill to reopen</h1>" + "".join(f"<p>The mill by the river will grind again from May, said its owner {k}.</p>" for k in range(4))
+# Pages whose article stands in elements that are named like other parts of a page.
+SAME_STORY = [
+    f"<body><div>{STORY}</div></body>",
+    f"<body class='right-sidebar'><div>{STORY}</div></body>",
+    f"<html class='no-ads'><body id=header><article>{STORY}</article></body></html>",
+    f"<div class='has-sidebar'><main>{STORY}</main></div>",
+    f"<div class='with sidebar'><article>{STORY}</article><div class='sidebar'><p>Sign up now</p></div></div>",
+    f"<article><div class='entry-header'>{STORY.replace('</h1>', '</h1></div>', 1)}</article>",
+    f"<article>{STORY.replace('</h1>', '</h1><button>Listen', 1)}</article>",
+    f"<article>{STORY}</article><ul><li class='comment'><p>I used to work there as a child, many years ago.</p><li class=comment>Me too.</ul>",
+    f"<table><tr><td class='sidebar'><p>Weather for today and the coming week.</p><td><div>{STORY}</div></table>",
+    f"<article>{STORY}</article><div class='comments'><article><p>A fine mill, and a fine story about it as well.</p></article></div>",
+]
+
+
+@pytest.mark.parametrize("page", SAME_STORY)
+def test_names_of_elements_around_an_article_do_not_lose_it(page):
+    text = page_text.extractor(MODEL)(pa.array([page])).to_pylist()[0]
+    assert text == "\n\n".join(re.findall(r">([^<]+)</(?:h1|p)>", STORY))
+
+
+def test_long_pages_are_cut_quickly():
+    gains = [1.0 if k % 2 else -1.1 for k in range(8000)]
+    edges = [(k, k + 1, 0.3) for k in range(7999)] + [(k, k + 2, 0.3) for k in range(7998)]
+    start = time.monotonic()
+    assert len(least_cost_labels(gains, edges)) == 8000
+    assert time.monotonic() - start < 5
+
 
 def test_articles_are_told_from_the_rest(spark):
     rows = spark.createDataFrame([(k, page) for k, page in enumerate(PAGES)], "page_id int, html string")
