@@ -332,7 +332,9 @@ def conflicting_quote_keys(spark, tables_dir):
 
 
 def price_range_violations(spark, tables_dir):
-    return quality.price_range_violations(master(spark, tables_dir))
+    out = scratch_location(spark, "checked")
+    pipelines.write_checked_master(raw_quotes(spark, tables_dir), out)
+    return files.read_dataset(spark, f"{out}/price_range_violations")
 
 
 def price_outliers(spark, tables_dir):
@@ -382,10 +384,9 @@ def csv_scan(spark, tables_dir):
 
 
 def malformed_line_report(spark, tables_dir):
-    lines = archive_source.archive_lines(archive_rows(spark, tables_dir))
-    out = scratch_location(spark, "quarantine")
-    files.write_dataset(csv_source.malformed_lines(lines), out)
-    return files.read_dataset(spark, out)
+    out = scratch_location(spark, "parsed")
+    pipelines.write_parsed_archives(archive_rows(spark, tables_dir), out)
+    return files.read_dataset(spark, f"{out}/malformed")
 
 
 def archive_field_repairs(spark, tables_dir):

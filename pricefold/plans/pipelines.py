@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricefold.operators.cleaning import master_table, with_master
+from pricefold.operators.quality import price_range_violations
 from pricefold.operators.reports import (
     commodity_catalog,
     monthly_seasonality,
@@ -31,9 +33,9 @@ from pricefold.operators.selection import (
     latest_year_rows,
     on_watchlist,
 )
-from pricefold.schema import QUOTE_COLUMNS
+from pricefold.schema import QUOTE_COLUMNS, QUOTE_SCHEMA
 from pricefold.sources.archives import archive_lines
-from pricefold.sources.csv import parse_quote_lines
+from pricefold.sources.csv import malformed_lines, parse_quote_lines
 from pricefold.sources.files import read_dataset, write_dataset
 from pricefold.sources.jdbc import count_rows, write_table
 
@@ -112,6 +114,28 @@ def parse_archives(archives: DataFrame, csv_options: dict[str, str] | None = Non
     return parse_quote_lines(archive_lines(archives), csv_options)
 
 
+def write_checked_master(raw: DataFrame, output: str) -> None:
+    """Write master to ``output/master`` and its price faults beside it, to ``output/price_range_violations``."""
+    write_dataset(master_table(raw), f"{output}/master")
+    written = read_dataset(raw.sparkSession, f"{output}/master", QUOTE_SCHEMA)
+    write_dataset(price_range_violations(written), f"{output}/price_range_violations")
+
+
+def write_parsed_archives(archives: DataFrame, output: str, csv_options: dict[str, str] | None = None) -> None:
+    """Write the parsed rows to ``output/quotes`` and the malformed lines beside them, to ``output/malformed``.
+
+    Every line is parsed, a malformed one too.  The archives are unpacked once.
+    """
+    lines = archive_lines(archives).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_many({
+            f"{output}/quotes": parse_quote_lines(lines, csv_options),
+            f"{output}/malformed": malformed_lines(lines, csv_options),
+        })
+    finally:
+        lines.unpersist()
+
+
 def run_archive_transform(spark: SparkSession, archives: DataFrame, output: str,
                           csv_options: dict[str, str] | None = None) -> DataFrame:
     """Archive ingest: zip files to the staged datasets; returns master as written."""
