@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
@@ -111,9 +112,10 @@ def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, int, S
 def packed(lang: str, shard: Shard, runs: Iterable[Runs], marker: int, unlisted: int, parts: int) -> pa.RecordBatch:
     """The runs of a shard with their uses, dealt into parts of all phrases and pressed together.
 
-    An empty phrase in the first part holds ``marker``.
+    Every part also has an empty phrase, so that it hears of each shard; that of the
+    first part holds ``marker``.
     """
-    phrases, uses, part = [b""], [np.array([marker])], [np.zeros(1, np.int64)]
+    phrases, uses, part = [b""] * parts, [np.where(np.arange(parts), 0, marker)], [np.arange(parts)]
     for length, places, counts in runs:
         phrases += shard.phrases(length, places)
         uses.append(counts)
@@ -138,25 +140,32 @@ def packed(lang: str, shard: Shard, runs: Iterable[Runs], marker: int, unlisted:
 PACKED = "lang string, part bigint, phrases binary, uses binary, unlisted bigint"
 
 
-def add_up(rows: pa.Table) -> pa.Table:
-    """Each phrase of one part with its uses in all shards, and with ``unlisted`` summed over those that list it."""
+def add_up(rows: pa.Table, min_uses: int) -> pa.Table:
+    """The phrases of one part that may have ``min_uses`` uses, with those that shards list.
+
+    A shard has at most ``unlisted`` uses of a phrase that it doesn't list.
+    """
     opened = zstandard.ZstdDecompressor().decompress
     phrases = [opened(p.as_py()).split(b"\n") for p in rows.column("phrases")]
+    unlisted = rows.column("unlisted").to_numpy()
     table = pa.table(
         {
             "phrase": pa.chunked_array([pa.array(p, pa.binary()) for p in phrases]),
             "uses": np.concatenate([np.frombuffer(opened(u.as_py()), np.int64) for u in rows.column("uses")]),
-            "unlisted": np.repeat(rows.column("unlisted").to_numpy(), [len(p) for p in phrases]),
+            "unlisted": np.repeat(unlisted, [len(p) for p in phrases]),
         }
     )
     sums = table.group_by("phrase").aggregate([("uses", "sum"), ("unlisted", "sum")])
+    uses = sums.column("uses_sum").to_numpy()
+    marker = pc.equal(sums.column("phrase"), b"").to_numpy()
+    possible = uses + unlisted.sum() - sums.column("unlisted_sum").to_numpy() >= min_uses
+    sums = sums.filter(pa.array(np.where(marker, rows.column("part")[0].as_py() == 0, possible)))
     lang = pa.repeat(rows.column("lang")[0], len(sums))
-    phrase = sums.column("phrase").cast(pa.string())
-    return pa.table({"lang": lang, "phrase": phrase, "uses": sums.column("uses_sum"), "unlisted": sums.column("unlisted_sum")})
+    return pa.table({"lang": lang, "phrase": sums.column("phrase").cast(pa.string()), "uses": sums.column("uses_sum")})
 
 
-def sums_of(pieces: DataFrame) -> DataFrame:
-    return pieces.groupBy("lang", "part").applyInArrow(add_up, "lang string, phrase string, uses bigint, unlisted bigint")
+def sums_of(pieces: DataFrame, min_uses: int) -> DataFrame:
+    return pieces.groupBy("lang", "part").applyInArrow(lambda rows: add_up(rows, min_uses), "lang string, phrase string, uses bigint")
 
 
 def candidates(texts: DataFrame, min_uses: int, parts: int) -> DataFrame:
@@ -165,13 +174,9 @@ def candidates(texts: DataFrame, min_uses: int, parts: int) -> DataFrame:
     def mine(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for lang, total, size, shard in shards(batches):
             support = max(1, -(-min_uses * size // max(total, 1)))
-            # A phrase that a shard does not list has fewer uses there than its support.
             yield packed(lang, shard, shard.runs(lambda length, places, counts: counts >= support), 0, support - 1, parts)
 
-    sums = saved(sums_of(texts.mapInArrow(mine, PACKED)), "phrases")
-    everywhere = sums.where("phrase = ''").select("lang", F.col("unlisted").alias("everywhere"))
-    possible = sums.where("phrase <> ''").join(everywhere, "lang")
-    return possible.where(F.col("uses") + F.col("everywhere") - F.col("unlisted") >= min_uses).select("phrase")
+    return sums_of(texts.mapInArrow(mine, PACKED), min_uses).where("phrase <> ''").select("phrase")
 
 
 def marks_of(phrases: DataFrame) -> np.ndarray:
@@ -217,8 +222,7 @@ def phrase_counts(docs: DataFrame, lang: str, text: str, min_uses: int) -> DataF
 
             yield packed(lang, shard, shard.runs(marked), np.count_nonzero(shard.codes), 0, parts)
 
-    sums = sums_of(texts.mapInArrow(count, PACKED)).select("lang", "phrase", "uses")
-    return sums.where((F.col("uses") >= min_uses) | (F.col("phrase") == ""))
+    return sums_of(texts.mapInArrow(count, PACKED), min_uses)
 
 
 def joined(words: Column, start: int | Column, length: int | Column) -> Column:
