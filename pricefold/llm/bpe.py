@@ -12,10 +12,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricefold.llm.word_table import Block, fold_answers, place, words_asked
+from pricefold.llm.word_table import (
+    Block,
+    count_blocks,
+    fold_packs,
+    pack_values,
+    packs_asked,
+    place,
+    unpack_values,
+)
 
 # White space as the tokenizer's split pattern has it.  A token never goes on from
 # other characters into white space, so texts can be cut before each run of it.
@@ -51,8 +58,14 @@ def piece_bytes(tokenizer: dict) -> list[bytes]:
     return pieces
 
 
+# Texts that are in memory together.
+BLOCK_BYTES = 16 * 1024 * 1024
 # Words whose ids are in memory together.
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 250_000
+# Encoded words that a task remembers at most.
+REMEMBERED_WORDS = 500_000
+# Tasks that encode words, at most; beyond that, packs share a task.
+ENCODING_TASKS = 20_000
 
 
 def sliced(values: pa.Array, ends: np.ndarray) -> list[memoryview]:
@@ -65,24 +78,35 @@ def sliced(values: pa.Array, ends: np.ndarray) -> list[memoryview]:
     return [data[a:b] for a, b in zip(places[:-1], places[1:])]
 
 
-def encoded_words(words: DataFrame, tokenizer: str) -> DataFrame:
-    """Encode each distinct word once; ``block, rank, answer`` for every block that asked."""
-    shared = words.sparkSession.sparkContext.broadcast(tokenizer)
+def encoded_packs(asked: DataFrame, tokenizer: str, packs: int) -> DataFrame:
+    """``pack, block, answers``: the ids of all asked words; each distinct word is encoded once.
+
+    The rows of a pack are read one after another, so no task holds them together.
+    """
+    shared = asked.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Tokenizer.from_str(shared.value)
         encoder.no_truncation()
         encoder.no_padding()
+        known: dict[bytes, bytes] = {}
+        current = None
         for batch in batches:
-            texts = [word.decode() for word in batch.column("word").to_pylist()]
-            found = encoder.encode_batch_fast(texts, add_special_tokens=False)
-            ids = pa.array([np.array(one.ids, np.int32).tobytes() for one in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("asked"), ids], ["asked", "answer"])
-
-    asked = words.groupBy("word").agg(F.collect_list(F.struct("block", "rank")).alias("asked"))
-    answers = asked.mapInArrow(encode, "asked array<struct<block:int,rank:int>>, answer binary")
-    return answers.select(F.explode("asked").alias("at"), "answer").select("at.*", "answer")
+            for pack, block, packed in zip(*batch.to_pydict().values()):
+                if pack != current or len(known) > REMEMBERED_WORDS:
+                    known, current = {}, pack
+                words = unpack_values(packed)
+                new = [word for word in words if word not in known]
+                found = encoder.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+                known.update((word, np.array(one.ids, np.int32).tobytes()) for word, one in zip(new, found))
+                answers = pack_values([known[word] for word in words])
+                yield pa.RecordBatch.from_pydict(
+                    {"pack": pa.array([pack], pa.int32()), "block": pa.array([block], pa.int32()), "answers": [answers]}
+                )
+
+    together = asked.repartition(min(packs, ENCODING_TASKS), "pack").sortWithinPartitions("pack")
+    return together.mapInArrow(encode, "pack int, block int, answers binary")
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -103,8 +127,9 @@ def token_digests(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
 def tokenized(docs: DataFrame, tokenizer_file: str, doc_id: str, text: str, digests: bool) -> DataFrame:
     content = Path(tokenizer_file).read_text(encoding="utf-8")
     pieces = docs.sparkSession.sparkContext.broadcast(piece_bytes(json.loads(content)))
-    placed = place(docs, doc_id, text)
-    answers = encoded_words(words_asked(placed, split_before_space), content)
+    placed = place(docs, doc_id, text, BLOCK_BYTES)
+    packs = count_blocks(docs, text, BLOCK_BYTES)
+    answers = encoded_packs(packs_asked(placed, split_before_space, packs), content, packs)
 
     numbers = pa.array([b"%d," % k for k in range(len(pieces.value))], pa.large_binary()) if digests else None
 
@@ -138,6 +163,6 @@ def tokenized(docs: DataFrame, tokenizer_file: str, doc_id: str, text: str, dige
         return pa.table(columns if digests else {k: v for k, v in columns.items() if k != "n"})
 
     schema = "id bigint, n bigint, ids string, decoded string" if digests else "id bigint, ids array<int>, decoded string"
-    result = fold_answers(placed, answers, split_before_space, fold, schema)
+    result = fold_packs(placed, answers, split_before_space, packs, fold, schema)
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] if digests else ["doc_id", "ids", "decoded"]
     return result.toDF(doc_id, *names[1:])
