@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from pricefold.llm.components import connected_components, save_links
 from pricefold.llm.shingles import WordHashes, shingles, universal_hashes
@@ -28,6 +29,11 @@ BANDS, ROWS = 24, 4
 MARGIN = 0.2
 # Leaders per bucket in each pass.
 PASSES = (1, 16)
+EDITS = pa.struct(
+    [("far", pa.bool_())]
+    + [(name, pa.int64()) for name in ("size", "common", "cut")]
+    + [(name, pa.list_(pa.int64())) for name in ("added", "missing", "lost")]
+)
 
 
 def shingle_set(words: WordHashes, text: bytes | None, width: int) -> np.ndarray:
@@ -92,45 +98,43 @@ def linker(width: int, percent: int) -> Callable[[pa.Array, pa.Array, pa.Array,
 
 
 def editor(width: int, percent: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    """How texts differ from their leader, in as few shingles as linked texts must share one of.
-
-    Let D(x) be the shingles that only one of x and the leader has.  Linked texts
-    differ from each other in at most r = (100 - percent) / (100 + percent) of their
-    joint size.  If x is not linked with the leader, D(x) is larger than that, and y
-    can be linked with x only if D(y) has more than half of its shingles, give or
-    take the sizes, in common with D(x).  Two sets with so much in common share
-    several of their first shingles in any fixed order, here the added ones first:
-    other members rarely have them.  The more they must have in common, the more
-    of the first ones must agree, so a passage that many texts hold is not enough.
-
-    ``far`` lists those first shingles for a text that is not linked with the
-    leader (none if it is), ``any`` those it is found by if ``needed`` of them agree.
+    """How texts differ from their leader, in as few shingles as are needed to find linked texts by.
+
+    Two texts x and y are linked if they share at least f = percent / (100 + percent)
+    of |x| + |y|.  Let x be far from the leader L, that is, not linked with it.
+    What x and y share lies in L or in what both have beyond L, so there are two cases:
+
+    * They share shingles beyond L, at least f (|x| + |y|) less what the smaller
+      overlap with L has.  ``added`` lists the first of those in a fixed order; the
+      ``cut`` last ones can be left out, because any linked text shares more than them.
+    * They share none.  Then y is smaller than L, and of the shingles of L that y
+      lacks, x has fewer than f (|L| - |y|).  So x lacks one of the first so many
+      and one more, which ``lost`` lists; ``missing`` has all that a far x lacks.
     """
-    apart, joint = 100 - percent, 100 + percent
-
-    def agreeing(shared: int) -> int:
-        return min(shared, max(2, shared // 8))
 
     def edits(leaders: pa.Array, members: pa.Array) -> pa.Array:
         words, rows = WordHashes(), []
         for leader, member in zip(leaders.cast(pa.binary()), members.cast(pa.binary())):
             a, b = shingle_set(words, leader.as_py(), width), shingle_set(words, member.as_py(), width)
             added, missing = np.setdiff1d(b, a, assume_unique=True), np.setdiff1d(a, b, assume_unique=True)
-            found = np.concatenate([added, missing]).view(np.int64)
-            # A linked text is at most 100 / percent times as large, and differs in at most that part of both.
-            shared = max(1, len(found) - apart * len(b) // percent)
-            shared_with_far = (joint * len(found) - apart * (len(b) - len(a))) // (2 * joint) + 1
-            shared_by_any = max(shared, shared_with_far)
-            is_far = joint * len(found) > apart * (len(a) + len(b))
+            common = len(b) - len(added)
+            far = (100 + percent) * common < percent * (len(a) + len(b))
+            # A linked text has at least ``percent`` percent of this one's size.
+            least = max(1, -(-percent * len(b) // 100) - common)
+            cut = least - min(least, max(2, least // 8))
+            lost = percent * (len(a) - len(b)) // (100 + percent) + 1 if len(b) < len(a) else 0
             rows.append(
                 {
-                    "far": found[: len(found) - shared + agreeing(shared)] if is_far else [],
-                    "any": found[: len(found) - shared_by_any + agreeing(shared_by_any)],
-                    "needed": agreeing(shared_by_any),
+                    "far": far,
+                    "size": len(b),
+                    "common": common,
+                    "cut": cut,
+                    "added": added[: len(added) - cut].view(np.int64),
+                    "missing": missing.view(np.int64) if far and 100 * common >= percent * len(b) else [],
+                    "lost": missing[:lost].view(np.int64),
                 }
             )
-        listed = pa.list_(pa.int64())
-        return pa.array(rows, pa.struct([("far", listed), ("any", listed), ("needed", pa.int32())]))
+        return pa.array(rows, EDITS)
 
     return edits
 
@@ -185,15 +189,40 @@ def led_by_heads(placed: DataFrame) -> DataFrame:
     return followers.distinct().join(heads, "head_component").where("a <> b")
 
 
-def pairs_by_edits(edited: DataFrame) -> DataFrame:
+def pairs_by_edits(edited: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that may be linked, by their differences from a leader of both."""
-    far = edited.select("a", F.col("b").alias("id"), "component", F.explode("edits.far").alias("edit"))
-    every = edited.select(
-        "a", F.col("b").alias("other"), F.col("component").alias("elsewhere"), "edits.needed", F.explode("edits.any").alias("edit")
+    figures = ["size", "common", "cut"]
+    texts = edited.select("a", F.col("b").alias("id"), "component", "edits.*")
+    far = texts.where("far")
+    others = texts.select(
+        "a", F.col("id").alias("other"), F.col("component").alias("elsewhere"), "added", "lost",
+        *[F.col(name).alias(f"other_{name}") for name in figures],
+    )
+
+    def may_share(most: Column) -> Column:
+        """Whether ``most`` shingles in common are enough to link the two texts."""
+        return (100 + percent) * most >= percent * (F.col("size") + F.col("other_size"))
+
+    apart = F.col("component") != F.col("elsewhere")
+    in_leader = F.least("common", "other_common")
+    beyond = F.least(F.col("size") - F.col("common"), F.col("other_size") - F.col("other_common"))
+    one, two = far.withColumn("edit", F.explode("added")), others.withColumn("edit", F.explode("added"))
+    kept = ["a", "id", "other", *figures, *[f"other_{name}" for name in figures]]
+    shared = (
+        one.drop("added", "missing", "lost")
+        .join(two.drop("added", "lost"), ["a", "edit"])
+        .where(apart & may_share(in_leader + beyond))
+        .groupBy(kept)
+        .agg(F.count("*").alias("found"))
+        .where(may_share(in_leader + F.col("found") + F.greatest("cut", "other_cut")))
+    )
+    one, two = far.withColumn("edit", F.explode("missing")), others.withColumn("edit", F.explode("lost"))
+    within = (
+        one.drop("added", "missing", "lost").join(two.drop("added", "lost"), ["a", "edit"]).where(apart & may_share(in_leader))
     )
-    shared = far.join(every, ["a", "edit"]).where("component <> elsewhere").groupBy("a", "id", "other", "needed").count()
-    near_leader = edited.where("component <> head_component AND size(edits.far) = 0")
-    return shared.where("count >= needed").select(*pairs_of("id", "other")).union(near_leader.select(*pairs_of("a", "b"))).distinct()
+    near_leader = edited.where("component <> head_component AND NOT edits.far").select(*pairs_of("a", "b"))
+    found = [rows.select(*pairs_of("id", "other")) for rows in (shared, within)]
+    return found[0].union(found[1]).union(near_leader).distinct()
 
 
 def near_duplicates(
@@ -241,10 +270,10 @@ def near_duplicates(
         # The first pass settles buckets of two.
         followers = led(placed(), leaders, 2 if leaders == 1 else 3)
         judge(followers.where("component <> leader.component").select(*pairs_of("id", "leader.id")).distinct())
-    edits = F.arrow_udf(editor(width, percent), "far array<bigint>, any array<bigint>, needed int").asNondeterministic()
+    edits = F.arrow_udf(editor(width, percent), from_arrow_type(EDITS)).asNondeterministic()
     compared = led_by_heads(placed()).join(left, "a").join(right, "b")
     edited = compared.select("a", "b", "component", "head_component", edits("left", "right").alias("edits"))
-    judge(pairs_by_edits(edited.checkpoint()))
+    judge(pairs_by_edits(edited.checkpoint(), percent))
 
     known = copies.join(labels.withColumnRenamed("id", "first"), "first", "left")
     known = known.select("set_key", "n_shingles", F.coalesce("component", "first").alias("component"))
