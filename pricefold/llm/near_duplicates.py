@@ -28,7 +28,7 @@ BANDS, ROWS = 24, 4
 # Signatures further below the threshold than five standard deviations rule a pair out.
 MARGIN = 0.2
 # Leaders per bucket in each pass.
-PASSES = (1, 16)
+PASSES = (1, 2)
 EDITS = pa.struct(
     [("far", pa.bool_())]
     + [(name, pa.int64()) for name in ("size", "common", "cut")]
