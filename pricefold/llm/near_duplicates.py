@@ -6,7 +6,7 @@ share a bucket.  A bucket is never expanded into all its pairs: each pass
 compares its members with one leader, links are joined into connected
 components, and only buckets that still hold several components are looked at
 again.  Members of those are compared by how they differ from the leader: texts
-that are too far from it can only be linked with texts that share some of their
+that are too far from it can only be linked with texts that share enough of their
 differences, so no link is lost and no bucket needs all its pairs.
 """
 
@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -29,11 +29,9 @@ BANDS, ROWS = 24, 4
 MARGIN = 0.2
 # Leaders per bucket in each pass.
 PASSES = (1, 2)
-EDITS = pa.struct(
-    [("far", pa.bool_())]
-    + [(name, pa.int64()) for name in ("size", "common", "cut")]
-    + [(name, pa.list_(pa.int64())) for name in ("added", "missing", "lost")]
-)
+# So many of the most frequent edits of a group are put last in the order of its edits.
+USUAL_EDITS = 256
+EDITS = pa.struct([("leader_size", pa.int64()), ("size", pa.int64()), ("edits", pa.list_(pa.int64()))])
 
 
 def shingle_set(words: WordHashes, text: bytes | None, width: int) -> np.ndarray:
@@ -97,43 +95,15 @@ def linker(width: int, percent: int) -> Callable[[pa.Array, pa.Array, pa.Array,
     return linked
 
 
-def editor(width: int, percent: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    """How texts differ from their leader, in as few shingles as are needed to find linked texts by.
-
-    Two texts x and y are linked if they share at least f = percent / (100 + percent)
-    of |x| + |y|.  Let x be far from the leader L, that is, not linked with it.
-    What x and y share lies in L or in what both have beyond L, so there are two cases:
-
-    * They share shingles beyond L, at least f (|x| + |y|) less what the smaller
-      overlap with L has.  ``added`` lists the first of those in a fixed order; the
-      ``cut`` last ones can be left out, because any linked text shares more than them.
-    * They share none.  Then y is smaller than L, and of the shingles of L that y
-      lacks, x has fewer than f (|L| - |y|).  So x lacks one of the first so many
-      and one more, which ``lost`` lists; ``missing`` has all that a far x lacks.
-    """
+def edits_of(width: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """The shingles that only one of two texts has, the leader's or the member's, in a fixed order."""
 
     def edits(leaders: pa.Array, members: pa.Array) -> pa.Array:
         words, rows = WordHashes(), []
         for leader, member in zip(leaders.cast(pa.binary()), members.cast(pa.binary())):
             a, b = shingle_set(words, leader.as_py(), width), shingle_set(words, member.as_py(), width)
-            added, missing = np.setdiff1d(b, a, assume_unique=True), np.setdiff1d(a, b, assume_unique=True)
-            common = len(b) - len(added)
-            far = (100 + percent) * common < percent * (len(a) + len(b))
-            # A linked text has at least ``percent`` percent of this one's size.
-            least = max(1, -(-percent * len(b) // 100) - common)
-            cut = least - min(least, max(2, least // 8))
-            lost = percent * (len(a) - len(b)) // (100 + percent) + 1 if len(b) < len(a) else 0
-            rows.append(
-                {
-                    "far": far,
-                    "size": len(b),
-                    "common": common,
-                    "cut": cut,
-                    "added": added[: len(added) - cut].view(np.int64),
-                    "missing": missing.view(np.int64) if far and 100 * common >= percent * len(b) else [],
-                    "lost": missing[:lost].view(np.int64),
-                }
-            )
+            changed = np.setxor1d(a, b, assume_unique=True)
+            rows.append({"leader_size": len(a), "size": len(b), "edits": changed.view(np.int64)})
         return pa.array(rows, EDITS)
 
     return edits
@@ -189,40 +159,66 @@ def led_by_heads(placed: DataFrame) -> DataFrame:
     return followers.distinct().join(heads, "head_component").where("a <> b")
 
 
-def pairs_by_edits(edited: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that may be linked, by their differences from a leader of both."""
-    figures = ["size", "common", "cut"]
-    texts = edited.select("a", F.col("b").alias("id"), "component", "edits.*")
-    far = texts.where("far")
-    others = texts.select(
-        "a", F.col("id").alias("other"), F.col("component").alias("elsewhere"), "added", "lost",
-        *[F.col(name).alias(f"other_{name}") for name in figures],
-    )
+def rarest_first(edited: DataFrame) -> DataFrame:
+    """``edited`` with the edits that many texts of the group share last, the most frequent one at the end."""
+    counts = edited.select("a", F.explode("edits").alias("edit")).groupBy("a", "edit").agg(F.count("*").alias("n"))
+    places = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("n"), "edit"))
+    usual = counts.where("n > 1").withColumn("place", places).where(F.col("place") <= USUAL_EDITS)
+    usual = usual.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("n", "edit"))).getField("edit").alias("usual"))
+    known = F.coalesce("usual", F.array().cast("array<bigint>"))
+    ordered = F.concat(F.array_except("edits", known), F.array_intersect(known, "edits"))
+    return edited.join(usual, "a", "left").withColumn("edits", ordered).drop("usual")
 
-    def may_share(most: Column) -> Column:
-        """Whether ``most`` shingles in common are enough to link the two texts."""
-        return (100 + percent) * most >= percent * (F.col("size") + F.col("other_size"))
-
-    apart = F.col("component") != F.col("elsewhere")
-    in_leader = F.least("common", "other_common")
-    beyond = F.least(F.col("size") - F.col("common"), F.col("other_size") - F.col("other_common"))
-    one, two = far.withColumn("edit", F.explode("added")), others.withColumn("edit", F.explode("added"))
-    kept = ["a", "id", "other", *figures, *[f"other_{name}" for name in figures]]
-    shared = (
-        one.drop("added", "missing", "lost")
-        .join(two.drop("added", "lost"), ["a", "edit"])
-        .where(apart & may_share(in_leader + beyond))
-        .groupBy(kept)
-        .agg(F.count("*").alias("found"))
-        .where(may_share(in_leader + F.col("found") + F.greatest("cut", "other_cut")))
-    )
-    one, two = far.withColumn("edit", F.explode("missing")), others.withColumn("edit", F.explode("lost"))
-    within = (
-        one.drop("added", "missing", "lost").join(two.drop("added", "lost"), ["a", "edit"]).where(apart & may_share(in_leader))
+
+def links_by_edits(edited: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links between different components, by what texts differ in from a leader L of both.
+
+    Texts x and y have |L| - missing(x) - missing(y) + shared shingles in common,
+    where ``missing`` counts what a text lacks of L and ``shared`` the edits that
+    both have.  So a link needs a number of shared edits that follows from the
+    sizes.  It is positive if x or y is far from L, that is, not linked with it;
+    texts near L are linked through L.  With ``shared`` at least s, the first
+    shared edit stands before the last s - 1 edits of both texts, so only the edits
+    before those are looked up: the rare ones, as the frequent ones stand last.
+    """
+    whole = 100 + percent
+    n_edits = F.size("edits")
+    texts = edited.withColumn("missing", (F.col("leader_size") - F.col("size") + n_edits) / 2)
+    texts = texts.withColumn("missing", F.col("missing").cast("bigint"))
+    # Shared edits that a link needs, times ``whole``: ``excess`` of one text plus ``weight`` of the other.
+    weight = percent * (n_edits - F.col("missing")) + 100 * F.col("missing")
+    texts = texts.withColumn("weight", weight).withColumn("excess", weight - (100 - percent) * F.col("leader_size"))
+    texts = texts.withColumn("far", F.col("excess") > 0)
+    near_leader = texts.where("NOT far AND component <> head_component").select("a", "b")
+    group = F.when(F.col("far"), F.col("component")).otherwise(F.col("head_component"))
+    texts = rarest_first(texts.withColumn("component", group).drop("head_component", "size", "leader_size", "missing"))
+    texts = texts.checkpoint()
+
+    # Any text shares more than its weight with a far one, and a far one at least a hundredth of its excess.
+    by_excess, by_weight = F.ceil(F.col("excess") / 100), F.floor(F.col("weight") / whole) + 1
+    least = F.when(F.col("far"), F.greatest(by_excess, by_weight)).otherwise(by_weight)
+
+    def listed(rows: DataFrame, least: Column, names: list[str]) -> DataFrame:
+        first = F.slice("edits", 1, F.greatest(n_edits - least + 1, F.lit(0)).cast("int"))
+        rows = rows.select("a", "b", "component", "excess", "weight", n_edits.alias("n"), F.posexplode(first))
+        return rows.toDF("a", *names, "edit")
+
+    fields = ["id", "component", "excess", "weight", "n", "place"]
+    others = [f"other_{name}" for name in fields]
+    needed = F.col("excess") + F.col("other_weight")
+    left = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
+    far = listed(texts.where("far"), by_excess, fields)
+    pairs = (
+        far.join(listed(texts, least, others), ["a", "edit"])
+        .where((F.col("component") != F.col("other_component")) & (whole * left >= needed))
+        .select("a", "id", "other_id", needed.alias("needed"))
+        .distinct()
     )
-    near_leader = edited.where("component <> head_component AND NOT edits.far").select(*pairs_of("a", "b"))
-    found = [rows.select(*pairs_of("id", "other")) for rows in (shared, within)]
-    return found[0].union(found[1]).union(near_leader).distinct()
+    sets = texts.select("a", F.col("b").alias("id"), "edits")
+    other_sets = texts.select("a", F.col("b").alias("other_id"), F.col("edits").alias("other_edits"))
+    linked = whole * F.size(F.array_intersect("edits", "other_edits")) >= F.col("needed")
+    found = pairs.join(sets, ["a", "id"]).join(other_sets, ["a", "other_id"]).where(linked)
+    return found.select(*pairs_of("id", "other_id")).union(near_leader).distinct()
 
 
 def near_duplicates(
@@ -254,11 +250,13 @@ def near_duplicates(
     links = spark.createDataFrame([], "a bigint, b bigint")
     labels = spark.createDataFrame([], "id bigint, component bigint")
 
-    def judge(pairs: DataFrame) -> None:
-        nonlocal links, labels
+    def judged(pairs: DataFrame) -> DataFrame:
         pairs = pairs.join(left, "a").join(right, "b")
-        judged = pairs.select("a", "b", linked("left", "right", "minima", "others").alias("linked"))
-        found = save_links(judged.where("linked").select("a", "b"))
+        return pairs.select("a", "b", linked("left", "right", "minima", "others").alias("linked")).where("linked").drop("linked")
+
+    def add(found: DataFrame) -> None:
+        nonlocal links, labels
+        found = save_links(found)
         if not found.isEmpty():
             links = links.union(found)
             labels = save_links(connected_components(links)).select(F.col("node").alias("id"), "component")
@@ -269,11 +267,12 @@ def near_duplicates(
     for leaders in PASSES:
         # The first pass settles buckets of two.
         followers = led(placed(), leaders, 2 if leaders == 1 else 3)
-        judge(followers.where("component <> leader.component").select(*pairs_of("id", "leader.id")).distinct())
-    edits = F.arrow_udf(editor(width, percent), from_arrow_type(EDITS)).asNondeterministic()
+        add(judged(followers.where("component <> leader.component").select(*pairs_of("id", "leader.id")).distinct()))
+    edits = F.arrow_udf(edits_of(width), from_arrow_type(EDITS)).asNondeterministic()
     compared = led_by_heads(placed()).join(left, "a").join(right, "b")
     edited = compared.select("a", "b", "component", "head_component", edits("left", "right").alias("edits"))
-    judge(pairs_by_edits(edited.checkpoint(), percent))
+    edited = edited.select("a", "b", "component", "head_component", "edits.*")
+    add(links_by_edits(edited.checkpoint(), percent))
 
     known = copies.join(labels.withColumnRenamed("id", "first"), "first", "left")
     known = known.select("set_key", "n_shingles", F.coalesce("component", "first").alias("component"))

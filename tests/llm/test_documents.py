@@ -120,26 +120,25 @@ def test_duplicate_groups_match_all_pairs(docs, width):
 
 
 @pytest.mark.parametrize("percent", [50, 80, 93])
-def test_linked_texts_are_found_by_their_differences_from_any_leader(spark, percent):
-    rows, linked, every = [], set(), 0
-    for family in range(60):
+def test_links_by_differences_from_any_leader_match_all_pairs(spark, percent):
+    rows, linked, through_leader = [], set(), set()
+    for family in range(1, 61):
         leader = set(draw.sample(VOCABULARY, draw.randint(5, 60)))
         near = [leader ^ set(draw.sample(VOCABULARY, draw.randint(0, 12))) for _ in range(4)]
         sets = [s ^ set(draw.sample(VOCABULARY, draw.randint(0, 4))) or leader for s in near for _ in range(8)]
         texts = pa.array([" ".join(s) for s in sets])
-        edits = near_duplicates.editor(1, percent)(pa.array([" ".join(leader)] * len(sets)), texts).to_pylist()
-        rows += [(-family, 100 * family + k, 100 * family + k, -family, edit) for k, edit in enumerate(edits)]
-        every += len(sets) * (len(sets) - 1) // 2
+        edits = near_duplicates.edits_of(1)(pa.array([" ".join(leader)] * len(sets)), texts).to_pylist()
+        rows += [(-family, 100 * family + k, 100 * family + k, -family, *edit.values()) for k, edit in enumerate(edits)]
         for k, x in enumerate(sets):
-            is_far = 100 * len(x & leader) < percent * len(x | leader)
-            assert is_far == edits[k]["far"]
+            if 100 * len(x & leader) >= percent * len(x | leader):
+                through_leader.add((-family, 100 * family + k))
+                continue
             for j, y in enumerate(sets):
-                if is_far and k != j and 100 * len(x & y) >= percent * len(x | y):
+                if k != j and 100 * len(x & y) >= percent * len(x | y):
                     linked.add((100 * family + min(j, k), 100 * family + max(j, k)))
-    fields = "far boolean, size bigint, common bigint, cut bigint, added array<bigint>, missing array<bigint>, lost array<bigint>"
-    schema = f"a bigint, b bigint, component bigint, head_component bigint, edits struct<{fields}>"
-    found = {(r["a"], r["b"]) for r in near_duplicates.pairs_by_edits(spark.createDataFrame(rows, schema), percent).collect()}
-    assert len(linked) > 100 and linked <= found and len(found) < every
+    schema = "a bigint, b bigint, component bigint, head_component bigint, leader_size bigint, size bigint, edits array<bigint>"
+    found = near_duplicates.links_by_edits(spark.createDataFrame(rows, schema), percent).collect()
+    assert len(linked) > 100 and {(r["a"], r["b"]) for r in found} == linked | through_leader
 
 
 def test_components_of_a_chain_and_a_star(spark):
