@@ -29,6 +29,8 @@ BANDS, ROWS = 24, 4
 MARGIN = 0.2
 # Leaders per bucket in each pass.
 PASSES = (1, 2)
+# About so many texts are compared with one copy of their leader's text.
+FOLLOWERS = 256
 # So many of the most frequent edits of a group are put last in the order of its edits.
 USUAL_EDITS = 256
 EDITS = pa.struct([("leader_size", pa.int64()), ("size", pa.int64()), ("edits", pa.list_(pa.int64()))])
@@ -134,7 +136,7 @@ def led(placed: DataFrame, leaders: int, least_members: int) -> DataFrame:
     chosen = (
         placed.groupBy("bucket")
         .agg(
-            F.array_distinct(F.array(*[F.max_by(F.struct("id", "component"), order) for order in orders])).alias("chosen"),
+            F.array_distinct(F.array(*[F.max_by(F.struct("id", "component", "crowd"), order) for order in orders])).alias("chosen"),
             F.min("component").alias("least"),
             F.max("component").alias("most"),
             F.count("*").alias("n"),
@@ -150,15 +152,29 @@ def pairs_of(first: str, second: str) -> list[Column]:
 
 
 def led_by_heads(placed: DataFrame) -> DataFrame:
-    """``a, b, component, head_component``: as ``led``, with the most crowded text of the leader's component as ``a``.
+    """``a, b, crowd, component, head_component``: as ``led``, with the most crowded text of the leader's component as ``a``.
 
     So the buckets of a large group share one leader.
     """
-    heads = placed.groupBy(F.col("component").alias("head_component")).agg(F.max_by("id", F.struct("crowd", "id")).alias("a"))
+    heads = placed.groupBy(F.col("component").alias("head_component")).agg(
+        F.max_by("id", F.struct("crowd", "id")).alias("a"), F.max("crowd").alias("crowd")
+    )
     followers = led(placed, 1, 3).select(F.col("id").alias("b"), "component", F.col("leader.component").alias("head_component"))
     return followers.distinct().join(heads, "head_component").where("a <> b")
 
 
+def with_texts(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """``pairs`` of a leader ``a`` and a text ``b`` with both texts.
+
+    ``crowd`` tells how many texts follow the leader, at most; the text of a
+    leader of many is copied, so that they are dealt to many tasks.
+    """
+    copies = F.floor(F.col("crowd") / (BANDS * FOLLOWERS)) + 1
+    pairs = pairs.withColumn("copy", F.pmod(F.xxhash64("b"), copies)).drop("crowd")
+    leaders = pairs.select("a", "copy").distinct().join(left, "a")
+    return pairs.join(leaders, ["a", "copy"]).join(right, "b").drop("copy")
+
+
 def rarest_first(edited: DataFrame) -> DataFrame:
     """``edited`` with the edits that many texts of the group share last, the most frequent one at the end."""
     counts = edited.select("a", F.explode("edits").alias("edit")).groupBy("a", "edit").agg(F.count("*").alias("n"))
@@ -251,7 +267,7 @@ def near_duplicates(
     labels = spark.createDataFrame([], "id bigint, component bigint")
 
     def judged(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(left, "a").join(right, "b")
+        pairs = with_texts(pairs, left, right)
         return pairs.select("a", "b", linked("left", "right", "minima", "others").alias("linked")).where("linked").drop("linked")
 
     def add(found: DataFrame) -> None:
@@ -267,9 +283,10 @@ def near_duplicates(
     for leaders in PASSES:
         # The first pass settles buckets of two.
         followers = led(placed(), leaders, 2 if leaders == 1 else 3)
-        add(judged(followers.where("component <> leader.component").select(*pairs_of("id", "leader.id")).distinct()))
+        followers = followers.where("component <> leader.component")
+        add(judged(followers.select(F.col("leader.id").alias("a"), F.col("id").alias("b"), "leader.crowd").distinct()))
     edits = F.arrow_udf(edits_of(width), from_arrow_type(EDITS)).asNondeterministic()
-    compared = led_by_heads(placed()).join(left, "a").join(right, "b")
+    compared = with_texts(led_by_heads(placed()), left.drop("minima"), right.drop("others"))
     edited = compared.select("a", "b", "component", "head_component", edits("left", "right").alias("edits"))
     edited = edited.select("a", "b", "component", "head_component", "edits.*")
     add(links_by_edits(edited.checkpoint(), percent))
