@@ -42,19 +42,35 @@ def shingle_set(words: WordHashes, text: bytes | None, width: int) -> np.ndarray
     return np.unique(shingles(hashes, min(width, len(hashes)) or 1))
 
 
+def band_keys(minima: np.ndarray) -> np.ndarray:
+    """One hash for each band of a row of minima."""
+    bands = minima.astype(np.uint64).reshape(BANDS, ROWS)
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for column in bands.T:
+        keys = (keys ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
+    return keys.view(np.int64)
+
+
 def signer(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per text: size and key of its shingle set, a key for each band of its minima, and the last byte of each minimum.
+
+    One byte tells two minima apart but for one case in 256, so signatures compared
+    by them never look less alike than they are.
+    """
     factors, offsets = universal_hashes(BANDS * ROWS)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
         for batch in batches:
-            sizes, keys, minima = [], [], []
+            sizes, keys, bands, signatures = [], [], [], []
             for text in batch.column("text").cast(pa.binary()).to_pylist():
                 found = shingle_set(words, text, width)
                 sizes.append(len(found))
                 if not len(found):
                     keys.append(None)
-                    minima.append(None)
+                    bands.append(None)
+                    signatures.append(None)
                     continue
                 keys.append(int(np.bitwise_xor.reduce(found * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(1)))
                 short = (found >> np.uint64(32)).astype(np.uint32)
@@ -62,15 +78,17 @@ def signer(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                 for start in range(0, len(short), 2048):
                     hashed = factors * short[start : start + 2048] + offsets
                     np.minimum(least, hashed.min(axis=1), out=least)
-                minima.append(least.view(np.int32))
+                bands.append(band_keys(least))
+                signatures.append(least.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
                     pa.array(sizes, pa.int64()),
                     pa.array(keys, pa.int64()),
-                    pa.array(minima, pa.list_(pa.int32())),
+                    pa.array(bands, pa.list_(pa.int64())),
+                    pa.array(signatures, pa.binary()),
                 ],
-                ["id", "n_shingles", "set_key", "minima"],
+                ["id", "n_shingles", "set_key", "bands", "signature"],
             )
 
     return sign
@@ -80,10 +98,12 @@ def linker(width: int, percent: int) -> Callable[[pa.Array, pa.Array, pa.Array,
     """Compare pairs of texts: first their signatures, then their whole shingle sets."""
     enough = (percent / 100 - MARGIN) * BANDS * ROWS
 
-    def linked(left: pa.Array, right: pa.Array, minima: pa.Array, others: pa.Array) -> pa.Array:
+    def linked(left: pa.Array, right: pa.Array, signature: pa.Array, other: pa.Array) -> pa.Array:
         words, result = WordHashes(), []
-        signatures = [x.flatten().to_numpy().reshape(-1, BANDS * ROWS) for x in (minima, others)]
-        near = (signatures[0] == signatures[1]).sum(axis=1) >= enough if len(left) else []
+        one, two = (
+            np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for x in (signature, other)
+        )
+        near = (one == two).sum(axis=1) >= enough
         texts = zip(near, left.cast(pa.binary()), right.cast(pa.binary()))
         for close, a, b in texts:
             if not close:
@@ -117,10 +137,7 @@ def shared_buckets(classes: DataFrame) -> DataFrame:
     ``crowd`` counts a member's neighbours over all its buckets: the text that a
     group of edited copies came from has the most.
     """
-    bands = [
-        F.xxhash64(F.lit(k), F.slice("minima", k * ROWS + 1, ROWS)) for k in range(BANDS)
-    ]
-    placed = classes.select("id", F.explode(F.array(*bands)).alias("bucket"))
+    placed = classes.select("id", F.explode("bands").alias("bucket"))
     filled = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = save_links(placed.join(filled, "bucket"))
     crowds = members.groupBy("id").agg(F.sum("n").alias("crowd"))
@@ -250,16 +267,16 @@ def near_duplicates(
     without an id are kept and have no component.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    schema = "id bigint, n_shingles bigint, set_key bigint, minima array<int>"
+    schema = "id bigint, n_shingles bigint, set_key bigint, bands array<bigint>, signature binary"
     signed = texts.mapInArrow(signer(width), schema).checkpoint()
     filled = signed.where("id IS NOT NULL AND set_key IS NOT NULL")
     copies = filled.groupBy("set_key", "n_shingles").agg(F.min("id").alias("first"))
-    firsts = filled.join(copies, ["set_key", "n_shingles"]).where("id = first").select("id", "minima")
-    members = shared_buckets(firsts)
-    suspects = members.select("id").distinct().join(firsts, "id")
+    firsts = filled.join(copies, ["set_key", "n_shingles"]).where("id = first")
+    members = shared_buckets(firsts.select("id", "bands"))
+    suspects = members.select("id").distinct().join(firsts.select("id", "signature"), "id")
     texts = texts.join(suspects, "id").checkpoint()
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"), F.col("minima").alias("minima"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"), F.col("minima").alias("others"))
+    left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"), "signature")
+    right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"), F.col("signature").alias("other"))
     linked = F.arrow_udf(linker(width, percent), "boolean").asNondeterministic()
 
     spark = docs.sparkSession
@@ -268,7 +285,7 @@ def near_duplicates(
 
     def judged(pairs: DataFrame) -> DataFrame:
         pairs = with_texts(pairs, left, right)
-        return pairs.select("a", "b", linked("left", "right", "minima", "others").alias("linked")).where("linked").drop("linked")
+        return pairs.select("a", "b", linked("left", "right", "signature", "other").alias("linked")).where("linked").drop("linked")
 
     def add(found: DataFrame) -> None:
         nonlocal links, labels
@@ -286,14 +303,14 @@ def near_duplicates(
         followers = followers.where("component <> leader.component")
         add(judged(followers.select(F.col("leader.id").alias("a"), F.col("id").alias("b"), "leader.crowd").distinct()))
     edits = F.arrow_udf(edits_of(width), from_arrow_type(EDITS)).asNondeterministic()
-    compared = with_texts(led_by_heads(placed()), left.drop("minima"), right.drop("others"))
+    compared = with_texts(led_by_heads(placed()), left.drop("signature"), right.drop("other"))
     edited = compared.select("a", "b", "component", "head_component", edits("left", "right").alias("edits"))
     edited = edited.select("a", "b", "component", "head_component", "edits.*")
     add(links_by_edits(edited.checkpoint(), percent))
 
     known = copies.join(labels.withColumnRenamed("id", "first"), "first", "left")
     known = known.select("set_key", "n_shingles", F.coalesce("component", "first").alias("component"))
-    named = signed.drop("minima").join(known, ["set_key", "n_shingles"], "left")
+    named = signed.drop("bands", "signature").join(known, ["set_key", "n_shingles"], "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return named.select(
         F.col("id").alias(doc_id),
