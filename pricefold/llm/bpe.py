@@ -60,6 +60,8 @@ def piece_bytes(tokenizer: dict) -> list[bytes]:
 
 # Texts that are in memory together.
 BLOCK_BYTES = 16 * 1024 * 1024
+# The same where the ids and decoded texts of a block are held too, to be returned.
+RESULT_BLOCK_BYTES = 8 * 1024 * 1024
 # Words whose ids are in memory together.
 WORDS_AT_ONCE = 250_000
 # Encoded words that a task remembers at most.
@@ -127,8 +129,9 @@ def token_digests(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
 def tokenized(docs: DataFrame, tokenizer_file: str, doc_id: str, text: str, digests: bool) -> DataFrame:
     content = Path(tokenizer_file).read_text(encoding="utf-8")
     pieces = docs.sparkSession.sparkContext.broadcast(piece_bytes(json.loads(content)))
-    placed = place(docs, doc_id, text, BLOCK_BYTES)
-    packs = count_blocks(docs, text, BLOCK_BYTES)
+    block_bytes = BLOCK_BYTES if digests else RESULT_BLOCK_BYTES
+    placed = place(docs, doc_id, text, block_bytes)
+    packs = count_blocks(docs, text, block_bytes)
     answers = encoded_packs(packs_asked(placed, split_before_space, packs), content, packs)
 
     numbers = pa.array([b"%d," % k for k in range(len(pieces.value))], pa.large_binary()) if digests else None
