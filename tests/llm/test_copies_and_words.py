@@ -9,9 +9,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pricefold.llm import exact_copies, phrases, quotient_filter, spelling
+from pricefold.llm import context_counts, exact_copies, phrases, quotient_filter, spelling
 
 draw = random.Random(5)
 SYLLABLES = "ta ren lo mi shen ar du éto kal iss por ve".split()
@@ -93,6 +94,23 @@ def test_collocations_match_plain_python(docs, monkeypatch, shard_bytes, min_use
     assert sorted(map(tuple, found.collect())) == sorted(expected_collocations(ROWS, min_uses, top))
 
 
+def test_long_phrases_are_listed_only_where_their_pairs_are_frequent():
+    # A shard that is a small part of its corpus, where any phrase may be frequent.
+    text = " ".join(draw.choices(WORDS, k=5000))
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "total": [10**9], "text": [text]})
+
+    def sizes(lengths, marks):
+        rows = pa.Table.from_batches(phrases.list_runs([batch], lengths, marks, 100, 3))
+        return sum(len(context_counts.unpack(k.as_py(), np.int64)) for k in rows.column("keys"))
+
+    words = text.split()
+    runs = {n: {tuple(words[k : k + n]) for k in range(len(words) - n + 1)} for n in range(1, 6)}
+    none = np.zeros(phrases.MARKS // 64, np.uint64)
+    assert sizes((1, 2), none) == len(runs[1]) + len(runs[2])
+    assert sizes((3, 4, 5), none) == 0
+    assert sizes((3, 4, 5), ~none) == sum(len(runs[n]) for n in (3, 4, 5))
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     numbers = [tuple(draw.randint(10**11, 10**16) for _ in range(4)) for _ in range(200)]
     numbers = [(min(a, left, right), n, left, right) for a, n, left, right in numbers]
