@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from support import tables
 
-from pricefold.operators import cleaning, reports, selection
+from pricefold.operators import cleaning, quality, reports, selection, versions
 from pricefold.plans import from_tables as q
+from pricefold.plans import merge
 
 
 def executed_plan(df) -> str:
@@ -21,6 +23,13 @@ def executed_plan(df) -> str:
     return out.getvalue()
 
 
+def before_the_shuffle(plan: str) -> set[str]:
+    """Operators below the only exchange of a final plan."""
+    final = plan.split("== Initial Plan ==")[0]
+    assert len(re.findall(r"\bExchange ", final)) == 1
+    return set(re.findall(r"[A-Z]\w+", re.split(r"\bExchange .*\n", final)[1]))
+
+
 @pytest.fixture(scope="module")
 def written_master(spark, tmp_path_factory):
     location = str(tmp_path_factory.mktemp("plans") / "master")
@@ -31,11 +40,10 @@ def written_master(spark, tmp_path_factory):
 def test_dedupe_limits_rows_before_the_shuffle(spark):
     raw = q.raw_quotes(spark, tables("sf0.001"))
     plan = executed_plan(cleaning.master_table(raw))
-    partial = plan.find("WindowGroupLimit")
-    assert "Partial" in plan and partial >= 0
-    lines = plan.splitlines()
-    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(date" in line)
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange:])
+    assert re.search(r"WindowGroupLimit .*\bFinal\b", plan)
+    # Unlabelled rows are left out before the shuffle; nothing sorts or holds a split of the input there.
+    assert "Exchange hashpartitioning(date" in plan
+    assert before_the_shuffle(plan).isdisjoint({"Sort", "WindowGroupLimit", "Window"})
     assert "PushedFilters: [IsNotNull(name_original)]" in plan
 
 
