@@ -75,3 +75,13 @@ def test_latest_year_filter_is_a_broadcast_semi_join(spark):
     plan = executed_plan(selection.latest_year_rows(quotes, selection.latest_year(quotes)))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_rows_are_never_dealt_by_commodity_name(spark, written_master):
+    conf = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(conf, "-1")
+    try:
+        plan = executed_plan(selection.watchlist_rows(written_master, written_master.select("name").distinct()))
+    finally:
+        spark.conf.unset(conf)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
