@@ -25,13 +25,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricefold.operators.cleaning import reduce_to_master, with_master
+from pricefold.operators.cleaning import (
+    SORT_FRIENDLY_KEY,
+    drop_null_keys,
+    first_rows,
+    reduce_to_master,
+    with_master,
+)
 from pricefold.schema import LISTING_KEY, QUOTE_COLUMNS, QUOTE_FIELDS
 from pricefold.sources.files import cluster_by_partition, write_dataset
 from pricefold.sources.snapshots import read_snapshot, write_snapshot
 
 MONTH = "quote_month"
 YEAR = "year"
+# Rows of one month that a task sorts and writes together.
+ROWS_PER_PIECE = 2_000_000
 BY_YEAR_SCHEMA = T.StructType([*QUOTE_FIELDS, T.StructField(YEAR, T.IntegerType(), True)])
 STORED_SCHEMA = T.StructType([*QUOTE_FIELDS, T.StructField(MONTH, T.IntegerType(), True)])
 
@@ -66,9 +74,23 @@ def write_master_by_year(df: DataFrame, location: str) -> None:
     write_dataset(cluster_by_partition(by_year, YEAR), location, partition_by=[YEAR])
 
 
-def _distinct_values(df: DataFrame, column: str) -> list:
+def rows_by_month(df: DataFrame) -> dict:
+    """Labelled rows of each quote month (null for undated rows)."""
     # One value per calendar month in the batch: bounded by the calendar.
-    return [r[0] for r in df.select(column).distinct().collect()]
+    months = drop_null_keys(df).select(quote_month().alias(MONTH))
+    return {r[0]: r[1] for r in months.groupBy(MONTH).count().collect()}
+
+
+def reduce_by_month(rows: DataFrame, most: int) -> DataFrame:
+    """The master rule over quote rows, with ``quote_month`` and ready to be written by it.
+
+    One shuffle serves both: tasks take whole months, or pieces of them where a month
+    has many rows (``most`` at the largest).
+    """
+    piece = F.pmod(F.xxhash64(*LISTING_KEY), F.lit(-(-most // ROWS_PER_PIECE) or 1))
+    labelled = drop_null_keys(with_month(rows)).withColumn("__pf_piece", piece)
+    spread_by = [MONTH, "__pf_piece"]
+    return first_rows(labelled, [*spread_by, *SORT_FRIENDLY_KEY], spread_by).drop("__pf_piece")
 
 
 def _key_match(left: DataFrame, right: DataFrame):
@@ -79,30 +101,31 @@ def merge_into_master(spark: SparkSession, batch: DataFrame, location: str,
                       rule: str = "replace") -> list:
     """Merge quote rows into the stored master at ``location`` by listing key.
 
-    ``batch`` is reduced by the master rule first (labelled rows only, one
+    ``batch`` is reduced by the master rule (labelled rows only, one
     row per key).  Only the month partitions the batch's rows fall in are
     rewritten; returns those months (``yyyymm``, null standing for undated
     rows).  The months come from a label-and-date scan of the batch: the
     key holds the date, so labelled rows give exactly the months of the
     reduced batch, and the batch's dedupe runs once, inside the write.
     """
-    months = touched_months_of(batch.where(F.col("name_original").isNotNull()))
+    received = rows_by_month(batch)
+    months = list(received)
     if not months:
         return []
-    incoming = with_month(reduce_to_master(batch))
     stored = stored_master(spark, location)
     existing = stored.where(partition_filter(MONTH, months)).select(*QUOTE_COLUMNS, MONTH)
     if rule == "replace":
+        incoming = with_month(reduce_to_master(batch))
         keys = incoming.select(*LISTING_KEY)
         kept = existing.join(keys, _key_match(existing, keys), "left_anti")
-        merged = kept.unionByName(incoming)
+        merged = cluster_by_partition(kept.unionByName(incoming), MONTH)
     elif rule == "keep_first":
-        merged = with_month(
-            reduce_to_master(existing.drop(MONTH).unionByName(incoming.drop(MONTH)))
-        )
+        stored_rows = dict(existing.groupBy(MONTH).count().collect())
+        most = max(n + stored_rows.get(month, 0) for month, n in received.items())
+        merged = reduce_by_month(existing.select(*QUOTE_COLUMNS).unionByName(batch.select(*QUOTE_COLUMNS)), most)
     else:
         raise ValueError(f"unknown merge rule {rule!r}")
-    write_snapshot(cluster_by_partition(merged, MONTH), location, MONTH, whole=False)
+    write_snapshot(merged, location, MONTH, whole=False)
     return months
 
 
@@ -114,11 +137,6 @@ def partition_filter(column: str, values: list):
     return cond
 
 
-def touched_months_of(df: DataFrame) -> list:
-    """Quote months (``yyyymm``) present in a set of quote rows (null for undated rows)."""
-    return _distinct_values(df.select(quote_month().alias(MONTH)), MONTH)
-
-
 # Equivalent SQL (DuckDB dialect, over a ``price_quotes`` view).
 
 MASTER_BY_YEAR_COUNTS_SQL = with_master("""

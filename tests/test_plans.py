@@ -85,3 +85,12 @@ def test_rows_are_never_dealt_by_commodity_name(spark, written_master):
     finally:
         spark.conf.unset(conf)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("most", [5, 9_000_000])
+def test_master_by_month_takes_one_shuffle_however_large_a_month_is(spark, most):
+    raw = q.raw_quotes(spark, tables("sf0.001"))
+    merged = merge.reduce_by_month(raw, most)
+    assert "Sort" not in before_the_shuffle(executed_plan(merged))
+    expected = merge.with_month(cleaning.master_table(raw))
+    assert merged.exceptAll(expected).count() == expected.exceptAll(merged).count() == 0
