@@ -1,9 +1,9 @@
 """Data-quality side tables: what the dedupe discards and what looks wrong.
 
 Each check is an aggregation or a filter; none removes rows from master.
-Counting happens in two steps where possible (distinct variants first, then
-per key), so exact repeats and hot keys are combined map-side before the
-second shuffle.
+Raw rows that are grouped by nearly all their columns hardly get fewer by it, so
+they are dealt to tasks by their listing first and grouped there, not in whole
+splits of the input as well.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ def conflicting_quote_keys(raw: DataFrame) -> DataFrame:
     A variant is a row's (name, type, color, unit, maximum, minimum,
     average).  Grouping compares null with null and NaN with NaN as equal.
     """
-    labelled = raw.where(F.col("name_original").isNotNull())
+    labelled = raw.where(F.col("name_original").isNotNull()).repartition(*LISTING_KEY)
     variants = labelled.groupBy(*LISTING_KEY, *DEDUPE_ORDER).agg(
         F.count(F.lit(1)).alias("__pf_n")
     )
@@ -36,7 +36,8 @@ def conflicting_quote_keys(raw: DataFrame) -> DataFrame:
 def repeated_deliveries(raw: DataFrame) -> DataFrame:
     """Groups of identical raw rows (all eleven columns) with more than one copy."""
     return (
-        raw.groupBy(*RAW_QUOTE_COLUMNS)
+        raw.repartition(*LISTING_KEY, "received_at")
+        .groupBy(*RAW_QUOTE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

@@ -77,6 +77,12 @@ def test_latest_year_filter_is_a_broadcast_semi_join(spark):
     assert "SortMergeJoin" not in plan
 
 
+def test_raw_rows_are_grouped_after_one_shuffle(spark):
+    raw = q.raw_quotes(spark, tables("sf0.001"))
+    for found in (quality.repeated_deliveries(raw), quality.conflicting_quote_keys(raw)):
+        assert "HashAggregate" not in before_the_shuffle(executed_plan(found))
+
+
 def test_rows_are_never_dealt_by_commodity_name(spark, written_master):
     conf = "spark.sql.autoBroadcastJoinThreshold"
     spark.conf.set(conf, "-1")
