@@ -18,14 +18,14 @@ def quote_versions(raw: DataFrame) -> DataFrame:
     arrive together the master's order picks one, so neither the order nor the
     repetition of rows matters.
 
-    Rows repeated at one instant are reduced before the shuffle.  What is left of a
-    key, one row per instant, is put in order by one task.
+    All rows of a key are dealt to one task, which sorts them once for both steps.
     """
     content = F.struct(*DEDUPE_ORDER)
     together = Window.partitionBy(*SORT_FRIENDLY_KEY, "received_at").orderBy(*dedupe_order())
     in_time = Window.partitionBy(*SORT_FRIENDLY_KEY).orderBy("received_at")
     received = (
         drop_null_keys(raw.select(*RAW_QUOTE_COLUMNS))
+        .repartition(*SORT_FRIENDLY_KEY)
         .withColumn("__pf_rn", F.row_number().over(together))
         .where("__pf_rn = 1")
     )

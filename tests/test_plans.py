@@ -83,6 +83,11 @@ def test_raw_rows_are_grouped_after_one_shuffle(spark):
         assert "HashAggregate" not in before_the_shuffle(executed_plan(found))
 
 
+def test_versions_take_one_shuffle(spark):
+    raw = q.raw_quotes(spark, tables("sf0.001"))
+    assert "Sort" not in before_the_shuffle(executed_plan(versions.quote_versions(raw)))
+
+
 def test_rows_are_never_dealt_by_commodity_name(spark, written_master):
     conf = "spark.sql.autoBroadcastJoinThreshold"
     spark.conf.set(conf, "-1")
