@@ -13,6 +13,7 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -300,6 +301,28 @@ def test_scores_depend_on_the_order_of_words(spark):
     assert scores[held_out[0]] > scores[held_out[1]] / 2
 
 
+def test_words_are_cut_before_white_space_in_long_texts_too(monkeypatch):
+    monkeypatch.setattr(context_mixing, "PIECE_BYTES", 40)
+    word = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
+    texts = [(t or "").encode() for t in TEXTS[:50]] + [b"", b" \n", b"a", b"\0", b"  two  words \t", b"x" * 100 + b" y"]
+    packed = pa.chunked_array([pa.array([zstandard.compress(t) for t in texts], pa.binary())])
+    found = context_mixing.RankedTexts(packed)
+    words = found.words()
+    expected = [[*word.findall(text), b""] for text in texts]
+    assert found.counts.tolist() == [len(e) for e in expected]
+    assert [words[code] for code in found.codes.tolist()] == [w for e in expected for w in e]
+
+
+def test_a_shared_beginning_is_predicted_once():
+    words = [b" station", b" stations", b" stationary", b""]
+    letters = context_mixing.letters_of(words)
+    beginnings = {(word + b"\0")[: k + 1] for word in words for k in range(len(word) + 1)}
+    assert len(letters.data) == len(beginnings)
+    assert bytes(letters.data[letters.path]) == b"\0".join(words) + b"\0"
+    uses = context_mixing.uses_of(letters, np.array([3, 2, 1, 7]))
+    assert uses[letters.path].tolist() == [6] * 8 + [3] + [6] * 8 + [2, 2] + [6] * 8 + [1] * 4 + [7]
+
+
 def test_counts_of_contexts_stay_apart_however_many_there_are(spark):
     keys = context_mixing.mixed(np.arange(3_000_000, dtype=np.uint64))
 
