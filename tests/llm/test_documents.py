@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from math import log10
@@ -30,6 +31,7 @@ from pricefold.llm import (
     token_counts,
 )
 from pricefold.llm.components import connected_components
+from pricefold.llm.saved import saved
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 draw = random.Random(3)
@@ -336,6 +338,26 @@ def test_counts_of_contexts_stay_apart_however_many_there_are(spark):
     assert (counts[context_counts.distinct(keys)[1]] == np.arange(len(keys)) % 7 * 2 + 1).all()
 
 
+def test_places_of_hashes_are_those_of_a_whole_sort():
+    for keys in (np.zeros(0, np.uint64), np.array([7], np.uint64), context_mixing.mixed(np.arange(50_000, dtype=np.uint64) % 30_011)):
+        for found, expected in zip(context_counts.distinct_hashes(keys), context_counts.distinct(keys)):
+            assert found.tolist() == expected.tolist()
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    def on_disk() -> set[str]:
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return {name for name in blocks.mkString(" ").split() if name.startswith("shuffle_")}
+
+    before = on_disk()
+    numbers = saved(spark.range(1000).repartition(5, "id"), "numbers")
+    stop = time.monotonic() + 10
+    while on_disk() - before and time.monotonic() < stop:
+        time.sleep(0.2)
+    assert not on_disk() - before
+    assert numbers.count() == 1000
+
+
 def test_grades_generalise_to_texts_not_rated(spark):
     # Made-up ratings: texts with a rude word are 0, noisy ones 1, others 2.
     def made(k: int) -> tuple[int, str, int]:
