@@ -32,6 +32,7 @@ from pricefold.llm import (
 )
 from pricefold.llm.components import connected_components
 from pricefold.llm.saved import saved
+from pricefold.llm.shingles import WordHashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 draw = random.Random(3)
@@ -358,6 +359,14 @@ def test_saved_tables_leave_no_shuffle_files(spark):
     assert numbers.count() == 1000
 
 
+def test_few_words_are_remembered_and_hashes_stay_the_same():
+    words = WordHashes()
+    text = b" ".join(b"%d" % k for k in range(300_000))
+    first = words.of(text)
+    assert len(words) <= 250_000
+    assert (words.of(text) == first).all()
+
+
 def test_grades_generalise_to_texts_not_rated(spark):
     # Made-up ratings: texts with a rude word are 0, noisy ones 1, others 2.
     def made(k: int) -> tuple[int, str, int]:
