@@ -52,9 +52,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data and secrets by their kind."""
-    spans, text = spare_name(docs, "spans"), spare_name(docs, "redacted")
-    marked = docs.withColumn(spans, personal_data.find_private(F.col("text")))
-    marked = marked.withColumn(text, personal_data.redacted(F.col("text"), F.col(spans)))
+    text = spare_name(docs, "redacted")
+    marked = docs.withColumn(text, personal_data.without_private(F.col("text")))
     return with_text(marked, F.col(text)).select(docs.columns)
 
 

@@ -9,9 +9,10 @@ import re
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricefold.llm import jobs
+from pricefold.llm import jobs, personal_data
 
 draw = random.Random(8)
 
@@ -94,3 +95,13 @@ def test_pipeline_keeps_clean_documents_and_acts_on_the_others(spark, folder):
     assert 22 in texts and MAIL not in texts[22]
     tokens = {r.doc_id: r.decoded for r in corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()}
     assert tokens == texts
+
+
+def test_private_data_is_redacted_by_one_python_worker_a_task(spark, folder, capsys):
+    docs = jobs.table(spark, folder, "documents").select("doc_id", "text")
+    clean = corpus_pipeline.redact_private(spark, docs, folder)
+    clean.explain()
+    assert len(re.findall(r"ArrowEvalPython \[", capsys.readouterr().out)) == 1
+    marked = docs.withColumn("found", personal_data.find_private(F.col("text")))
+    expected = marked.select("doc_id", personal_data.redacted(F.col("text"), F.col("found")))
+    assert sorted(clean.collect(), key=str) == sorted(expected.collect(), key=str)
